@@ -210,3 +210,76 @@ def retention_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.retention_by_horizon(_events(spark, data_dir, ["user_id", "event_time"]), ret.HORIZONS)
 
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) -------------------------------
+# Written in the direct shape of each definition (a range self-join for returns), so that
+# tests check the Spark plans against an independent formulation.
+
+_UTC_DATE = "CAST(timezone('UTC', event_time) AS DATE)"
+
+DAILY_EVENT_METRICS_EXACT_SQL = f"""
+SELECT {_UTC_DATE} AS event_date, event_type, count(DISTINCT user_id) AS unique_users,
+       CAST(sum(points_spent) AS BIGINT) AS total_spent, count(*) AS total_actions
+FROM user_events GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+ACTIVE_USER_DAYS_SQL = f"SELECT DISTINCT {_UTC_DATE} AS event_date, user_id FROM user_events"
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_UTC_DATE} AS event_date, count(DISTINCT user_id) AS active_users
+FROM user_events GROUP BY 1 ORDER BY 1
+"""
+
+_USER_DAYS = f"d AS (SELECT DISTINCT {_UTC_DATE} AS day, user_id FROM user_events)"
+
+RETURNING_USERS_SQL = f"""
+WITH {_USER_DAYS}
+SELECT DISTINCT a.day AS day0, a.user_id
+FROM d a JOIN d b ON a.user_id = b.user_id AND b.day > a.day AND b.day <= a.day + 7
+"""
+
+RETURNED_PER_DAY_SQL = f"""
+WITH {_USER_DAYS},
+r AS (SELECT DISTINCT a.day AS day0, a.user_id
+      FROM d a JOIN d b ON a.user_id = b.user_id AND b.day > a.day AND b.day <= a.day + 7)
+SELECT c.day AS day0, CAST(count(r.user_id) AS BIGINT) AS returned_in_7_days
+FROM (SELECT DISTINCT day FROM d) c LEFT JOIN r ON r.day0 = c.day GROUP BY c.day
+"""
+
+RETENTION_7D_SQL = f"""
+WITH {_USER_DAYS},
+r AS (SELECT DISTINCT a.day AS day0, a.user_id
+      FROM d a JOIN d b ON a.user_id = b.user_id AND b.day > a.day AND b.day <= a.day + 7),
+t AS (SELECT day, count(*) AS total FROM d GROUP BY day),
+n AS (SELECT day0, count(*) AS returned FROM r GROUP BY day0)
+SELECT t.day AS total_users_day_0_date, t.total AS total_users_day_0,
+       CAST(coalesce(n.returned, 0) AS BIGINT) AS returned_in_7_days,
+       CASE WHEN t.total > 0 THEN round_even(coalesce(n.returned, 0) * 100.0 / t.total, 0) ELSE 0.0 END
+         AS retention_7d_percent
+FROM t LEFT JOIN n ON n.day0 = t.day ORDER BY 1
+"""
+
+RETENTION_BY_HORIZON_SQL = f"""
+WITH {_USER_DAYS},
+h AS (SELECT * FROM (VALUES (1), (3), (7), (14), (30)) v(horizon_days)),
+r AS (SELECT DISTINCT h.horizon_days, a.day AS day0, a.user_id
+      FROM d a JOIN d b ON a.user_id = b.user_id AND b.day > a.day
+      JOIN h ON b.day <= a.day + h.horizon_days),
+t AS (SELECT day, count(*) AS total FROM d GROUP BY day),
+n AS (SELECT horizon_days, day0, count(*) AS returned FROM r GROUP BY 1, 2)
+SELECT t.day AS day0, CAST(h.horizon_days AS INTEGER) AS horizon_days, t.total AS total_users,
+       CAST(coalesce(n.returned, 0) AS BIGINT) AS returned,
+       CASE WHEN t.total > 0 THEN round_even(coalesce(n.returned, 0) * 100.0 / t.total, 0) ELSE 0.0 END
+         AS retention_percent
+FROM t CROSS JOIN h LEFT JOIN n ON n.day0 = t.day AND n.horizon_days = h.horizon_days ORDER BY 1, 2
+"""
+
+EXPIRE_RAW_EVENTS_SQL = """
+SELECT user_id, event_type, points_spent, event_time, inserted_at FROM user_events
+WHERE event_time + INTERVAL 30 DAY > TIMESTAMPTZ '2024-06-15 00:00:00+00'
+"""
+
+INGEST_USER_EVENTS_SQL = """
+SELECT user_id, event_type, points_spent, date_trunc('second', event_time) AS event_time FROM user_events
+"""

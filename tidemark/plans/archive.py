@@ -136,3 +136,59 @@ def archive_backfill(spark: SparkSession, data_dir: str, first="2024-02-01", las
     files = spark.read.json(f"{report_dir}/{REPORT_PREFIX}*{REPORT_SUFFIX}", schema="archived_users_count BIGINT")
     stamp = F.regexp_extract(F.input_file_name(), REPORT_PREFIX + r"(\d{4}-\d{2}-\d{2})", 1)
     return files.select(stamp.alias("date"), "archived_users_count")
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# Cutoffs for the run at 2024-05-01 00:00:00: registered by 2024-04-01, inactive since 2024-04-17.
+
+_CHOSEN = """
+chosen AS (
+  SELECT user_id, max(event_time) AS last_event FROM activity_docs
+  WHERE user_info.registration_date <= TIMESTAMP '2024-04-01 00:00:00'
+  GROUP BY user_id HAVING max(event_time) <= TIMESTAMP '2024-04-17 00:00:00')"""
+
+_MOVED = f"""WITH {_CHOSEN},
+moved AS (SELECT d.* FROM activity_docs d
+          WHERE EXISTS (SELECT 1 FROM chosen c WHERE c.user_id IS NOT DISTINCT FROM d.user_id))"""
+
+READ_ACTIVITY_DOCS_SQL = "SELECT * FROM activity_docs"
+
+REGISTERED_BEFORE_SQL = """
+SELECT * FROM activity_docs WHERE user_info.registration_date <= TIMESTAMP '2024-04-01 00:00:00'
+"""
+
+LAST_ACTIVITY_SQL = "SELECT user_id, max(event_time) AS last_event FROM activity_docs GROUP BY user_id"
+
+INACTIVE_SINCE_SQL = """
+SELECT user_id, max(event_time) AS last_event FROM activity_docs
+GROUP BY user_id HAVING max(event_time) <= TIMESTAMP '2024-04-17 00:00:00'
+"""
+
+FIND_INACTIVE_USERS_SQL = f"WITH {_CHOSEN} SELECT * FROM chosen"
+
+COLLECT_DOCUMENT_IDS_SQL = f"""WITH {_CHOSEN}
+SELECT c.user_id, list_sort(list(DISTINCT d._id)) AS document_ids
+FROM chosen c JOIN activity_docs d ON d.user_id IS NOT DISTINCT FROM c.user_id
+WHERE d.user_info.registration_date <= TIMESTAMP '2024-04-01 00:00:00'
+GROUP BY c.user_id"""
+
+DOCUMENTS_OF_USERS_SQL = f"{_MOVED} SELECT * FROM moved"
+
+REMAINING_LIVE_DOCS_SQL = f"""{_MOVED}
+SELECT * FROM activity_docs d WHERE NOT EXISTS (SELECT 1 FROM moved m WHERE m._id = d._id)"""
+
+UPSERT_ARCHIVE_SQL = f"""{_MOVED}
+SELECT coalesce(m._id, a._id) AS _id,
+       CASE WHEN m._id IS NOT NULL THEN m.user_id ELSE a.user_id END AS user_id,
+       CASE WHEN m._id IS NOT NULL THEN m.event_type ELSE a.event_type END AS event_type,
+       CASE WHEN m._id IS NOT NULL THEN m.event_time ELSE a.event_time END AS event_time,
+       CASE WHEN m._id IS NOT NULL THEN m.user_info ELSE a.user_info END AS user_info,
+       CASE WHEN m._id IS NOT NULL THEN m.device ELSE a.device END AS device,
+       CASE WHEN m._id IS NOT NULL THEN m.tags ELSE a.tags END AS tags,
+       a.archived_at, a.archive_note
+FROM archived_docs a FULL OUTER JOIN moved m ON m._id = a._id"""
+
+ARCHIVE_INACTIVE_USERS_SQL = UPSERT_ARCHIVE_SQL
+
+ARCHIVE_REPORT_SQL = f"""WITH {_CHOSEN}
+SELECT '2024-05-01' AS date, count(*) AS archived_users_count FROM chosen HAVING count(*) > 0"""

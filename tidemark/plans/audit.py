@@ -152,3 +152,68 @@ def audit_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                              work_path(spark, "stream_audit_ckpt"))
     q.awaitTermination()
     return streams.read_audit(spark, audit_path)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# Pairs by LAG over each id's distinct versions and one UNION ALL branch per field, the
+# direct shape of the definitions; ids are numbered in (seq, field) order.
+
+_PAIRS = """
+v AS (SELECT DISTINCT ON (id, seq) * FROM user_versions),
+p AS (SELECT id, lag(seq) OVER w AS old_seq, seq AS new_seq,
+             lag(name) OVER w AS old_name, name AS new_name,
+             lag(email) OVER w AS old_email, email AS new_email,
+             lag(role) OVER w AS old_role, role AS new_role, updated_at, changed_by
+      FROM v WINDOW w AS (PARTITION BY id ORDER BY seq)),
+pairs AS (SELECT * FROM p WHERE old_seq IS NOT NULL)"""
+
+_CHANGES = _PAIRS + """,
+c AS (
+  SELECT id AS user_id, new_seq AS seq, 0 AS field_rank, 'name' AS field_changed,
+         old_name AS old_value, new_name AS new_value, updated_at, changed_by
+  FROM pairs WHERE old_name IS DISTINCT FROM new_name
+  UNION ALL
+  SELECT id, new_seq, 1, 'email', old_email, new_email, updated_at, changed_by
+  FROM pairs WHERE old_email IS DISTINCT FROM new_email
+  UNION ALL
+  SELECT id, new_seq, 2, 'role', old_role, new_role, updated_at, changed_by
+  FROM pairs WHERE old_role IS DISTINCT FROM new_role),
+a AS (
+  SELECT CAST(row_number() OVER (ORDER BY seq, field_rank) AS BIGINT) AS id, user_id, seq, field_rank,
+         updated_at AS changed_at, changed_by, field_changed, old_value, new_value FROM c)"""
+
+PAIR_VERSIONS_SQL = f"WITH {_PAIRS} SELECT * FROM pairs"
+
+FIELD_CHANGES_SQL = f"""WITH {_CHANGES}
+SELECT user_id, seq, field_changed, old_value, new_value FROM c"""
+
+AUDIT_USER_CHANGES_SQL = f"""WITH {_CHANGES}
+SELECT id, user_id, changed_at, changed_by, field_changed, old_value, new_value FROM a"""
+
+ASSIGN_AUDIT_IDS_SQL = f"""WITH {_CHANGES}
+SELECT id, user_id, seq, field_changed FROM a"""
+
+PREVIOUS_DAY_CHANGES_SQL = f"""WITH {_CHANGES}
+SELECT id, user_id, changed_at, changed_by, field_changed, old_value, new_value FROM a
+WHERE changed_at >= TIMESTAMP '2024-03-14 00:00:00' AND changed_at < TIMESTAMP '2024-03-15 00:00:00'
+ORDER BY changed_at"""
+
+EXPORT_AUDIT_CSV_SQL = PREVIOUS_DAY_CHANGES_SQL
+
+AUDIT_EXPORT_BACKFILL_SQL = f"""WITH {_CHANGES}
+SELECT CAST(changed_at AS DATE) + 1 AS export_date, id, user_id, changed_at, changed_by, field_changed,
+       old_value, new_value FROM a
+WHERE changed_at >= TIMESTAMP '2024-01-01 00:00:00' AND changed_at < TIMESTAMP '2024-07-01 00:00:00'"""
+
+AUDIT_CHANGE_STREAM_SQL = f"""WITH {_CHANGES}
+SELECT CAST(4 * seq + field_rank + 1 AS BIGINT) AS id, user_id, updated_at AS changed_at, changed_by,
+       field_changed, old_value, new_value FROM c"""
+
+CURRENT_USERS_SQL = """
+SELECT id, seq, name, email, role, updated_at, changed_by FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM user_versions) WHERE rn = 1
+"""
+
+DAILY_FIELD_CHANGE_COUNTS_SQL = f"""WITH {_CHANGES}
+SELECT CAST(changed_at AS DATE) AS change_date, field_changed, count(*) AS changes,
+       count(DISTINCT user_id) AS users FROM a GROUP BY 1, 2"""

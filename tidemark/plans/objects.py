@@ -57,3 +57,27 @@ def expire_objects(spark: SparkSession, data_dir: str, as_of="2024-06-01 00:00:0
     root = work_path(spark, "current_objects")
     versioned.publish(marked.where("NOT expired").drop("expired"), root)
     return marked
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+_KEYED = "k AS (SELECT regexp_replace(path, '^.*/', '') AS object_key, * FROM object_puts)"
+
+LOAD_OBJECTS_SQL = f"WITH {_KEYED} SELECT object_key, seq, content, last_modified FROM k"
+
+OBJECT_VERSIONS_SQL = f"""WITH {_KEYED}
+SELECT object_key, seq, CAST(row_number() OVER w AS INTEGER) AS version,
+       seq = max(seq) OVER (PARTITION BY object_key) AS is_current, length, last_modified
+FROM k WINDOW w AS (PARTITION BY object_key ORDER BY seq)"""
+
+CURRENT_OBJECTS_SQL = f"""WITH {_KEYED}
+SELECT object_key, seq, content, length, last_modified FROM k
+WHERE seq = (SELECT max(seq) FROM k k2 WHERE k2.object_key = k.object_key)"""
+
+LIST_OBJECTS_SQL = f"""WITH {_KEYED}
+SELECT DISTINCT object_key FROM k WHERE starts_with(object_key, 're')"""
+
+EXPIRE_OBJECTS_SQL = f"""WITH {_KEYED},
+cur AS (SELECT * FROM k WHERE seq = (SELECT max(seq) FROM k k2 WHERE k2.object_key = k.object_key))
+SELECT object_key, seq, last_modified,
+       last_modified + INTERVAL 3 DAY <= TIMESTAMP '2024-06-01 00:00:00' AS expired FROM cur"""

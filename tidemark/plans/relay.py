@@ -118,3 +118,52 @@ def relay_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Topic("user_events", path=work_path(spark, "login_topic"))
     relay_once(spark, outbox_root, topic)
     return ingest_topic(spark, topic, work_path(spark, "login_sink"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+READ_OUTBOX_SQL = "SELECT username, event_type, event_time, sent_to_kafka FROM login_outbox"
+
+SELECT_UNSENT_SQL = READ_OUTBOX_SQL + " WHERE sent_to_kafka = false"
+
+MARK_SENT_SQL = """
+SELECT o.username, o.event_type, o.event_time,
+       CASE WHEN EXISTS (SELECT 1 FROM login_outbox s WHERE s.sent_to_kafka = false
+                         AND s.username IS NOT DISTINCT FROM o.username
+                         AND s.event_type IS NOT DISTINCT FROM o.event_type
+                         AND s.event_time IS NOT DISTINCT FROM o.event_time)
+            THEN true ELSE o.sent_to_kafka END AS sent_to_kafka
+FROM login_outbox o
+"""
+
+RELAY_OUTBOX_SQL = """
+SELECT username AS "user", event_type AS event, epoch_us(event_time) / 1000000.0 AS "timestamp"
+FROM login_outbox WHERE sent_to_kafka = false
+"""
+
+RELAY_RERUN_SQL = """
+SELECT 1 AS run, count(*) AS messages FROM login_outbox WHERE sent_to_kafka = false
+UNION ALL SELECT 2, 0
+"""
+
+RELAY_ROUNDTRIP_SQL = """
+SELECT username, event_type, to_timestamp(floor(epoch_us(event_time) / 1000000.0)) AS event_time
+FROM login_outbox
+WHERE sent_to_kafka = false AND username IS NOT NULL AND event_type IS NOT NULL AND event_time IS NOT NULL
+"""
+
+_DECODED = """
+WITH t AS (SELECT "partition", "offset", try(decode(value)) AS txt FROM login_messages),
+j AS (SELECT "partition", "offset", CAST(txt AS JSON) AS doc FROM t WHERE txt IS NOT NULL AND json_valid(txt)),
+ok AS (SELECT * FROM j
+       WHERE json_type(doc) = 'OBJECT'
+         AND json_type(doc, '$.user') = 'VARCHAR' AND json_type(doc, '$.event') = 'VARCHAR'
+         AND json_type(doc, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))
+SELECT "partition", "offset", json_extract_string(doc, '$.user') AS username,
+       json_extract_string(doc, '$.event') AS event_type,
+       to_timestamp(floor(CAST(json_extract(doc, '$.timestamp') AS DOUBLE))) AS event_time
+FROM ok"""
+
+DECODE_MESSAGES_SQL = _DECODED
+
+INGEST_LOGIN_MESSAGES_SQL = f"SELECT username, event_type, event_time FROM ({_DECODED})"

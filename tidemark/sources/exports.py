@@ -25,7 +25,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", emptyValue="", mode="FAILFAST")
+# On read, an unquoted empty field comes back NULL by itself; ``nullValue`` is set to a
+# control character so that a quoted empty field stays ``''``.
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", nullValue="\u0001", emptyValue="", mode="FAILFAST")
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
