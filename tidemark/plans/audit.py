@@ -111,13 +111,12 @@ def export_range(audit_rows: DataFrame, out_dir: str, first, last) -> list[str]:
             written[name.split("=", 1)[1]] = f"{staging}/{name}"
     paths = []
     day = first_d
-    empty = spark.createDataFrame([], AUDIT_SCHEMA)
     while day <= last_d:
         target = f"{out_dir}/{dated_name(EXPORT_PREFIX, day, EXPORT_SUFFIX)}"
         if day.isoformat() in written:
             rename(spark, written[day.isoformat()], target)
         else:
-            exports.write_csv(empty, target)
+            exports.write_header_only_csv(spark, target, list(audit.AUDIT_COLUMNS))
         paths.append(target)
         day += _dt.timedelta(days=1)
     return paths

@@ -94,3 +94,13 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not rename {src} to {dst}")
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few bytes of text to ``path`` through the Hadoop FileSystem (no Spark job)."""
+    fs, jpath = hadoop_fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()

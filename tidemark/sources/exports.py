@@ -40,6 +40,14 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> No
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def write_header_only_csv(spark: SparkSession, path: str, columns: list[str]) -> None:
+    """An export with no rows: a folder holding one part with just the header line."""
+    from tidemark.session import write_small_file
+
+    write_small_file(spark, f"{path}/part-00000.csv", ",".join(columns) + "\n")
+    write_small_file(spark, f"{path}/_SUCCESS", "")
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
