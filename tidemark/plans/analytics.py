@@ -96,8 +96,10 @@ def append_events(events: DataFrame, table_root: str) -> str:
     rows = events.select("user_id", "event_type", "points_spent",
                          whole_seconds("event_time").alias("event_time"))
     rows = rows.withColumn("event_date", utc_date("event_time"))
+    # The date leads the sort so the partitioned writer finds its required
+    # ordering already met and keeps ours (it would otherwise re-sort by date).
     ordered = (rows.repartitionByRange("event_time", "user_id")
-               .sortWithinPartitions("event_time", "user_id"))
+               .sortWithinPartitions("event_date", "event_time", "user_id"))
     ordered.write.mode("append").partitionBy("event_date").parquet(table_root)
     return table_root
 
