@@ -1,6 +1,6 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
 
-from tidemark.functions.messages import encode_message, parse_message
+from tidemark.functions.messages import encode_message, parse_messages
 from tidemark.functions.numbers import guarded_percent, value_changed
 from tidemark.functions.text import dated_name, dated_name_col, object_key
 from tidemark.functions.time import (
@@ -24,7 +24,7 @@ __all__ = [
     "instant_epoch_seconds",
     "ntz_date",
     "object_key",
-    "parse_message",
+    "parse_messages",
     "shift_days",
     "to_epoch_seconds",
     "utc_date",

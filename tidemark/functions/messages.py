@@ -8,7 +8,7 @@ Everything stays in JVM expressions; no Python runs per message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -23,37 +23,56 @@ def encode_message(user: Column, event: Column, timestamp: Column) -> Column:
     return F.to_json(payload, {"ignoreNullFields": "false"})
 
 
-def parse_message(value: Column) -> Column:
-    """A struct with the decoded fields and, for an invalid payload, a reject reason.
+def parse_messages(records: DataFrame, value: str = "value") -> DataFrame:
+    """Add a struct column ``m`` with the decoded fields and, for an invalid payload, a reason.
 
-    Fields: ``raw`` (the payload as text), ``username``, ``event_type``,
+    Fields of ``m``: ``raw`` (the payload as text), ``username``, ``event_type``,
     ``event_time`` (``TIMESTAMP`` at the whole second at or before the epoch
     number) and ``reason`` (NULL for a valid message).
+
+    The work is staged over three projections: the payload is parsed once,
+    the three fields are extracted once, and their JSON types are read once;
+    the checks then only compare short type names.  (Written as one
+    expression, the parse would be repeated inside every branch of the
+    checks.)
     """
-    raw = value.cast("string")
-    doc = F.try_parse_json(raw)
-    user = F.variant_get(doc, "$.user", "variant")
-    event = F.variant_get(doc, "$.event", "variant")
-    stamp = F.variant_get(doc, "$.timestamp", "variant")
-    seconds = F.floor(F.try_variant_get(stamp, "$", "decimal(38,18)"))
+    raw = F.col(value).cast("string")
+    parsed = records.withColumns({"_raw": raw, "_doc": F.try_parse_json(raw)})
+    fields = parsed.withColumns({
+        "_doc_type": F.schema_of_variant("_doc"),
+        "_user": F.variant_get("_doc", "$.user", "variant"),
+        "_event": F.variant_get("_doc", "$.event", "variant"),
+        "_stamp": F.variant_get("_doc", "$.timestamp", "variant"),
+    })
+    typed = fields.withColumns({
+        "_user_type": F.schema_of_variant("_user"),
+        "_event_type": F.schema_of_variant("_event"),
+        "_stamp_type": F.schema_of_variant("_stamp"),
+        "_seconds": F.floor(F.try_variant_get("_stamp", "$", "decimal(38,18)")),
+    })
+    seconds = F.col("_seconds")
     reason = (
-        F.when(value.isNull(), F.lit("no payload"))
-        .when(doc.isNull(), F.lit("not valid JSON"))
-        .when(~F.schema_of_variant(doc).startswith("OBJECT<"), F.lit("not a JSON object"))
-        .when(F.schema_of_variant(user).isNull() | (F.schema_of_variant(user) != "STRING"),
+        F.when(F.col(value).isNull(), F.lit("no payload"))
+        .when(F.col("_doc").isNull(), F.lit("not valid JSON"))
+        .when(~F.col("_doc_type").startswith("OBJECT<"), F.lit("not a JSON object"))
+        .when(~F.coalesce(F.col("_user_type") == "STRING", F.lit(False)),
               F.lit("user missing or not a string"))
-        .when(F.schema_of_variant(event).isNull() | (F.schema_of_variant(event) != "STRING"),
+        .when(~F.coalesce(F.col("_event_type") == "STRING", F.lit(False)),
               F.lit("event missing or not a string"))
-        .when(~F.coalesce(F.schema_of_variant(stamp).rlike(_NUMBER_TYPE), F.lit(False)),
+        .when(~F.coalesce(F.col("_stamp_type").rlike(_NUMBER_TYPE), F.lit(False)),
               F.lit("timestamp missing or not a number"))
         .when(seconds.isNull() | (seconds < _MIN_EPOCH) | (seconds > _MAX_EPOCH),
               F.lit("timestamp out of range"))
     )
-    valid = reason.isNull()
-    return F.struct(
-        raw.alias("raw"),
-        F.when(valid, F.variant_get(user, "$", "string")).alias("username"),
-        F.when(valid, F.variant_get(event, "$", "string")).alias("event_type"),
+    checked = typed.withColumn("_reason", reason)
+    valid = F.col("_reason").isNull()
+    decoded = F.struct(
+        F.col("_raw").alias("raw"),
+        F.when(valid, F.variant_get("_user", "$", "string")).alias("username"),
+        F.when(valid, F.variant_get("_event", "$", "string")).alias("event_type"),
         F.when(valid, F.timestamp_seconds(seconds.cast("long"))).alias("event_time"),
-        reason.alias("reason"),
+        F.col("_reason").alias("reason"),
     )
+    helpers = ["_raw", "_doc", "_doc_type", "_user", "_event", "_stamp", "_user_type", "_event_type",
+               "_stamp_type", "_seconds", "_reason"]
+    return checked.withColumn("m", decoded).drop(*helpers)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.messages import encode_message, parse_message
+from tidemark.functions.messages import encode_message, parse_messages
 from tidemark.functions.time import to_epoch_seconds
 
 OUTBOX_COLUMNS = ("username", "event_type", "event_time", "sent_to_kafka")
@@ -59,7 +59,7 @@ def mark_sent_keys(outbox: DataFrame, sent: DataFrame, flag: str = FLAG) -> Data
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Records with the decoded fields and a reject ``reason`` (NULL when valid)."""
-    return records.select("partition", "offset", parse_message(F.col("value")).alias("m"))
+    return parse_messages(records.select("partition", "offset", "value")).select("partition", "offset", "m")
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
