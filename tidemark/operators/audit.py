@@ -33,10 +33,11 @@ def pair_versions(versions: DataFrame, fields: Sequence[str] = FIELDS,
     """Each update with the version it replaced, as ``old_*``/``new_*`` columns.
 
     The previous version is found with :func:`previous_row`, which splits an id
-    with very many versions over several tasks.
+    with very many versions over several tasks.  Repeated deliveries of a
+    version (rows equal in ``seq``) are dropped there, next to their copy.
     """
-    v = distinct_versions(versions)
-    with_prev = previous_row(v, ["id"], "seq", ["seq", *fields], seq_bucket("seq", bucket_width))
+    with_prev = previous_row(versions, ["id"], "seq", ["seq", *fields], seq_bucket("seq", bucket_width),
+                             drop_repeats=True)
     pairs = with_prev.where(F.col("prev").isNotNull())
     cols = [F.col("id"), F.col("prev.seq").alias("old_seq"), F.col("seq").alias("new_seq")]
     for f in fields:

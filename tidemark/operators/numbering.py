@@ -60,21 +60,32 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str],
-                 bucket: Column, name: str = "prev") -> DataFrame:
+                 bucket: Column, name: str = "prev", drop_repeats: bool = False) -> DataFrame:
     """Add ``name``: a struct of ``cols`` from the previous row of the same key along ``order_col``.
 
-    The first row of a key gets NULL.  ``order_col`` must be unique within a key.
+    The first row of a key gets NULL.  Rows are windowed per ``(key, bucket)``;
+    the previous row of a bucket's first row is the last row of the key's
+    nearest earlier bucket, taken from a partial-aggregated ``max_by`` per
+    ``(key, bucket)`` (one row per bucket, so small) and joined back on the
+    partitioning the windowed side already has.
+
+    With ``drop_repeats``, rows whose previous row has the same ``order_col``
+    value are dropped: they are repeated deliveries of that row, which sort
+    next to it, so no separate de-duplication shuffle is needed.  ``cols``
+    must then include ``order_col``.
     """
     keys = list(keys)
     packed = F.struct(*[F.col(c) for c in cols])
     b = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-    lagged = (b.withColumn("_prev", F.lag(packed).over(w))
-              .withColumn("_is_tail", F.lead(F.col(order_col)).over(w).isNull()))
-    tails = lagged.where("_is_tail").select(*keys, "_bucket", packed.alias("_tail"))
+    lagged = b.withColumn("_prev", F.lag(packed).over(w))
+    tails = b.groupBy(*keys, "_bucket").agg(F.max_by(packed, F.col(order_col)).alias("_tail"))
     carry = tails.select(
         *keys, "_bucket",
         F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
     joined = lagged.join(carry, [*keys, "_bucket"])
-    return (joined.withColumn(name, F.coalesce(F.col("_prev"), F.col("_carry")))
-            .drop("_bucket", "_prev", "_is_tail", "_carry"))
+    out = (joined.withColumn(name, F.coalesce(F.col("_prev"), F.col("_carry")))
+           .drop("_bucket", "_prev", "_carry"))
+    if drop_repeats:
+        out = out.where(~F.col(f"{name}.{order_col}").eqNullSafe(F.col(order_col)))
+    return out
