@@ -21,13 +21,7 @@ _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def _iso(value) -> str:
-    if isinstance(value, _dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        return value.isoformat(sep=" ")
-    if isinstance(value, _dt.date):
-        return f"{value.isoformat()} 00:00:00"
-    return str(value)
+    return as_datetime(value).isoformat(sep=" ")
 
 
 def as_datetime(value) -> _dt.datetime:
