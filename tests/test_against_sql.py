@@ -18,6 +18,8 @@ CASES = [
     (analytics.retention_7d, analytics.RETENTION_7D_SQL),
     (analytics.retention_by_horizon, analytics.RETENTION_BY_HORIZON_SQL),
     (analytics.retention_stream, analytics.RETENTION_7D_SQL),
+    (analytics.new_user_retention_7d, analytics.NEW_USER_RETENTION_7D_SQL),
+    (analytics.late_arrivals_per_day, analytics.LATE_ARRIVALS_PER_DAY_SQL),
     (audit.pair_versions, audit.PAIR_VERSIONS_SQL),
     (audit.field_changes, audit.FIELD_CHANGES_SQL),
     (audit.audit_user_changes, audit.AUDIT_USER_CHANGES_SQL),

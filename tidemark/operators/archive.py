@@ -14,8 +14,6 @@ overwrites) and columns only the archive has are kept.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,7 +147,3 @@ def first_archive_dates(docs: DataFrame, start, end, registered_days: int = REGI
               .where(F.col("next_join").isNull() | (F.col("archive_date") < F.col("next_join")))
               .where(F.col("archive_date") <= end_lit))
     return firsts.groupBy("user_id").agg(F.min("archive_date").alias("archive_date"))
-
-
-def with_columns_of(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

@@ -109,3 +109,24 @@ def retention_from_user_days(user_days: DataFrame, horizon_days: int = 7, decima
                      guarded_percent(F.col("returned"), F.col("total"), decimals)
                      .alias(f"retention_{horizon_days}d_percent"))
             .orderBy("total_users_day_0_date"))
+
+
+def new_user_retention(events: DataFrame, horizon_days: int = 7, decimals: int = 0) -> DataFrame:
+    """Retention of first-time users: the cohort of ``day0`` is the users first active that date.
+
+    The first active date is the first row of the same per-user window that
+    finds the next active date, so this costs no more than :func:`retention`.
+    """
+    w = Window.partitionBy("user_id").orderBy("event_date")
+    days = active_user_days(events)
+    firsts = days.select(F.col("event_date").alias("day0"), "user_id",
+                         F.lead("event_date").over(w).alias("next_day"),
+                         F.row_number().over(w).alias("_n")).where(F.col("_n") == 1)
+    c = firsts.groupBy("day0").agg(F.count(F.lit(1)).alias("total"),
+                                   F.count_if(_returned_within(horizon_days)).alias("returned"))
+    return (c.select(F.col("day0").alias("first_day"),
+                     F.col("total").cast("long").alias("new_users"),
+                     F.col("returned").cast("long").alias(f"returned_in_{horizon_days}_days"),
+                     guarded_percent(F.col("returned"), F.col("total"), decimals)
+                     .alias(f"retention_{horizon_days}d_percent"))
+            .orderBy("first_day"))

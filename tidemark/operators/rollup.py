@@ -24,10 +24,6 @@ DEFAULT_LG_K = 14
 STATE_KEYS = ("event_date", "event_type")
 
 
-def with_event_date(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_date", utc_date("event_time"))
-
-
 def rollup_states(events: DataFrame, lg_k: int = DEFAULT_LG_K, extra_keys: Sequence[str | Column] = ()) -> DataFrame:
     """Partial aggregates per UTC ``event_date`` and byte-exact ``event_type``.
 
@@ -100,3 +96,17 @@ def daily_metrics_all_types(states: DataFrame) -> DataFrame:
             .agg(F.hll_sketch_estimate(F.hll_union_agg("user_unique")).cast("long").alias("unique_users"),
                  F.sum("actions_count").cast("long").alias("total_actions"))
             .orderBy("event_date"))
+
+
+def late_arrivals(events: DataFrame) -> DataFrame:
+    """Per UTC event date: rows, rows that arrived on a later UTC date, and the largest delay in days.
+
+    Tells when a day's report is final: a late row lands in its own day's
+    states whenever it arrives.
+    """
+    delay = F.datediff(utc_date("inserted_at"), utc_date("event_time"))
+    return (events.groupBy(utc_date("event_time").alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if(delay > 0).alias("late_rows"),
+                 F.max(F.greatest(delay, F.lit(0))).alias("max_delay_days"))
+            .orderBy("event_date"))

@@ -213,6 +213,16 @@ def retention_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.retention_by_horizon(_events(spark, data_dir, ["user_id", "event_time"]), ret.HORIZONS)
 
 
+def new_user_retention_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day retention of users on their first active date."""
+    return ret.new_user_retention(_events(spark, data_dir, ["user_id", "event_time"]), 7, 0)
+
+
+def late_arrivals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date, how many rows arrived on later dates and how late the latest was."""
+    return rollup.late_arrivals(_events(spark, data_dir, ["event_time", "inserted_at"]))
+
+
 
 # --- reference SQL (DuckDB, tables registered as views by name) -------------------------------
 # Written in the direct shape of each definition (a range self-join for returns), so that
@@ -277,6 +287,26 @@ SELECT t.day AS day0, CAST(h.horizon_days AS INTEGER) AS horizon_days, t.total A
 FROM t CROSS JOIN h LEFT JOIN n ON n.day0 = t.day AND n.horizon_days = h.horizon_days ORDER BY 1, 2
 """
 
+NEW_USER_RETENTION_7D_SQL = f"""
+WITH {_USER_DAYS},
+f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id),
+r AS (SELECT DISTINCT f.first_day, f.user_id FROM f JOIN d ON d.user_id = f.user_id
+      AND d.day > f.first_day AND d.day <= f.first_day + 7),
+t AS (SELECT first_day, count(*) AS total FROM f GROUP BY first_day),
+n AS (SELECT first_day, count(*) AS returned FROM r GROUP BY first_day)
+SELECT t.first_day, t.total AS new_users, CAST(coalesce(n.returned, 0) AS BIGINT) AS returned_in_7_days,
+       CASE WHEN t.total > 0 THEN round_even(coalesce(n.returned, 0) * 100.0 / t.total, 0) ELSE 0.0 END
+         AS retention_7d_percent
+FROM t LEFT JOIN n ON n.first_day = t.first_day ORDER BY 1
+"""
+
+LATE_ARRIVALS_PER_DAY_SQL = f"""
+SELECT {_UTC_DATE} AS event_date, count(*) AS "rows",
+       count(*) FILTER (WHERE CAST(timezone('UTC', inserted_at) AS DATE) > {_UTC_DATE}) AS late_rows,
+       max(greatest(CAST(timezone('UTC', inserted_at) AS DATE) - {_UTC_DATE}, 0)) AS max_delay_days
+FROM user_events GROUP BY 1 ORDER BY 1
+"""
+
 EXPIRE_RAW_EVENTS_SQL = """
 SELECT user_id, event_type, points_spent, event_time, inserted_at FROM user_events
 WHERE event_time + INTERVAL 30 DAY > TIMESTAMPTZ '2024-06-15 00:00:00+00'
