@@ -9,7 +9,7 @@ key is flagged ``true``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.messages import encode_message, parse_messages
@@ -40,13 +40,16 @@ def outbox_messages(outbox: DataFrame) -> DataFrame:
 def mark_sent(outbox: DataFrame, flag: str = FLAG) -> DataFrame:
     """Flag ``true`` every row whose key equals the key of an unsent row of ``outbox``.
 
-    The sent keys come from the same rows, so one window over the key replaces
-    a join with the distinct sent keys; window partitions group NULL keys
-    together, which is the null-safe match.
+    Whether a key has an unsent row is a partial-aggregated ``bool_or`` per
+    key (a key with very many rows sends one row per map task), joined back
+    null-safely; adaptive execution can split a join partition that a hot key
+    makes large, which a window over the key could not.
     """
-    w = Window.partitionBy(*KEY)
-    any_unsent = F.max(F.coalesce(F.col(flag) == F.lit(False), F.lit(False))).over(w)
-    return outbox.select(*KEY, F.when(any_unsent, F.lit(True)).otherwise(F.col(flag)).alias(flag))
+    unsent = F.coalesce(F.col(flag) == F.lit(False), F.lit(False))
+    keys = outbox.groupBy(*[F.col(k).alias(f"_s_{k}") for k in KEY]).agg(F.bool_or(unsent).alias("_hit"))
+    cond = [outbox[k].eqNullSafe(keys[f"_s_{k}"]) for k in KEY]
+    joined = outbox.join(keys, cond, "left")
+    return joined.select(*KEY, F.when(F.col("_hit"), F.lit(True)).otherwise(F.col(flag)).alias(flag))
 
 
 def mark_sent_keys(outbox: DataFrame, sent: DataFrame, flag: str = FLAG) -> DataFrame:

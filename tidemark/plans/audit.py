@@ -103,7 +103,9 @@ def export_range(audit_rows: DataFrame, out_dir: str, first, last) -> list[str]:
             .withColumn("export_date", F.date_add(change_day, 1))
             .select("export_date", *audit.AUDIT_COLUMNS))
     staging = f"{out_dir}/_staging"
-    (rows.repartition("export_date").sortWithinPartitions("export_date", "changed_at")
+    # Range partitioning spreads a busy day over several writers; each writes its
+    # own part into the day's folder, and parts follow the change-time order.
+    (rows.repartitionByRange("export_date", "changed_at").sortWithinPartitions("export_date", "changed_at")
      .write.mode("errorifexists").partitionBy("export_date").options(**exports.CSV_OPTIONS).csv(staging))
     written = {}
     for name in list_dir(spark, staging):
