@@ -147,3 +147,31 @@ def test_ingested_events_are_whole_seconds_in_order(spark, sf001):
         F.monotonically_increasing_id())
     prev = files.withColumn("p", F.lag(F.struct("event_time", "user_id")).over(w))
     assert prev.where(F.col("p") > F.struct("event_time", "user_id")).count() == 0
+
+
+def test_rollup_stream_batches_restart_replay_and_compaction(spark, tmp_path):
+    from tidemark.streaming import jobs
+
+    rows = [(1, "a", 5, _ts(2024, 1, 1, 1), _ts(2024, 1, 1, 1)), (2, "a", 7, _ts(2024, 1, 1, 2), _ts(2024, 1, 1, 2)),
+            (1, "b", 1, _ts(2024, 1, 2, 1), _ts(2024, 1, 2, 1)),
+            # Made-up late row: a Jan 1 event that arrives weeks later, after everything else.
+            (3, "a", 11, _ts(2024, 1, 1, 3), _ts(2024, 2, 1))]
+    src = tmp_path / "events"
+    for i, chunk in enumerate([rows[:2], rows[2:3], rows[3:]]):
+        spark.createDataFrame(chunk, EVENTS).coalesce(1).write.parquet(str(src / f"part{i}"))
+    states, compacted, ckpt = str(tmp_path / "states"), str(tmp_path / "compacted"), str(tmp_path / "ckpt")
+
+    def run(max_files):
+        s = (spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", max_files)
+             .option("recursiveFileLookup", "true").parquet(str(src)))
+        jobs.maintain_rollup(s, states, ckpt).awaitTermination()
+
+    run(1)
+    assert jobs.compact_state_store(spark, states, compacted) == 2
+    run(1)  # restart: nothing new
+    # Deliver batch 1 again after compaction; its folder is rewritten with the same rows.
+    spark.createDataFrame(rows[2:3], EVENTS).transform(rollup.rollup_states).write.mode("overwrite").parquet(
+        f"{states}/batch_id=1")
+    got = [tuple(r) for r in rollup.finalize_states(jobs.read_state_store(spark, states, compacted)).collect()]
+    want = [tuple(r) for r in rollup.daily_metrics(spark.createDataFrame(rows, EVENTS)).collect()]
+    assert got == want == [(dt.date(2024, 1, 1), "a", 3, 23, 3), (dt.date(2024, 1, 2), "b", 1, 1, 1)]

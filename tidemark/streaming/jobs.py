@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.audit import AUDIT_COLUMNS, FIELDS, audit_rows, distinct_versions
 from tidemark.operators.relay import decode_records
 from tidemark.operators.retention import retention_from_user_days
-from tidemark.operators.rollup import DEFAULT_LG_K, rollup_states
+from tidemark.operators.rollup import DEFAULT_LG_K, compact_states, rollup_states
 from tidemark.functions.time import utc_date
-from tidemark.session import path_exists
+from tidemark.session import list_dir, path_exists
+from tidemark.sources import versioned
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -60,6 +61,59 @@ def maintain_rollup(events: DataFrame, states_path: str, checkpoint: str,
     return _start(events, write_states, checkpoint, available_now, "maintain_rollup")
 
 
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in list_dir(spark, root)
+                  if n.startswith("batch_id=") and n.split("=", 1)[1].isdigit())
+
+
+STATE_COLUMNS = ["event_date", "event_type", "user_unique", "points_spent_sum", "actions_count"]
+COMPACTED_SCHEMA = ("event_date DATE, event_type STRING, user_unique BINARY, points_spent_sum BIGINT, "
+                    "actions_count BIGINT, folded_upto BIGINT")
+
+
+def _compacted(spark: SparkSession, compacted_root: str | None) -> tuple[DataFrame | None, int]:
+    """The current compacted state version and the highest batch it folded (-1 if none)."""
+    if not compacted_root or versioned.current_version_path(spark, compacted_root) is None:
+        return None, -1
+    compacted = versioned.read_current(spark, compacted_root, COMPACTED_SCHEMA)
+    upto = compacted.agg(F.max("folded_upto")).first()[0]
+    return compacted.select(*STATE_COLUMNS), (-1 if upto is None else upto)
+
+
+def read_state_store(spark: SparkSession, states_path: str, compacted_root: str | None = None) -> DataFrame:
+    """All state rows: the latest compacted version plus the batch folders it has not folded yet."""
+    compacted, upto = _compacted(spark, compacted_root)
+    parts = [compacted] if compacted is not None else []
+    if _batch_ids(spark, states_path):
+        fresh = read_batches(spark, states_path, STATE_SCHEMA).where(F.col("batch_id") > upto)
+        parts.append(fresh.select(*STATE_COLUMNS))
+    if not parts:
+        return spark.createDataFrame([], STATE_SCHEMA.rsplit(", ", 1)[0])
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def compact_state_store(spark: SparkSession, states_path: str, compacted_root: str) -> int:
+    """Fold the batch folders not yet folded into a new compacted version; returns the highest batch folded.
+
+    The version records that batch id, so readers skip the folders it
+    covers: a batch delivered again after compaction rewrites its folder with
+    the same rows and is still counted once.  Folders are left in place.
+    """
+    compacted, prev = _compacted(spark, compacted_root)
+    ids = [i for i in _batch_ids(spark, states_path) if i > prev]
+    if not ids:
+        return prev
+    upto = ids[-1]
+    new = (read_batches(spark, states_path, STATE_SCHEMA)
+           .where((F.col("batch_id") > prev) & (F.col("batch_id") <= upto)).select(*STATE_COLUMNS))
+    folded = new if compacted is None else compacted.unionByName(new)
+    versioned.publish(compact_states(folded).withColumn("folded_upto", F.lit(upto).cast("long")), compacted_root)
+    return upto
+
+
 # --- seven-day retention --------------------------------------------------------------------
 
 USER_DAY_SCHEMA = "event_date DATE, user_id BIGINT, batch_id BIGINT"
