@@ -121,9 +121,8 @@ def expire_raw_events(spark: SparkSession, data_dir: str, as_of="2024-06-15 00:0
                       days: int = 30) -> DataFrame:
     """Rewrite the event table without rows ``days`` old at ``as_of``; states are not touched."""
     root = work_path(spark, "raw_events")
-    versioned.seed(spark, root, _events(spark, data_dir))
-    kept = expiry.expire_events(versioned.read_current(spark, root), as_of, days)
-    versioned.publish(kept, root)
+    current = versioned.read_current_or(spark, root, _events(spark, data_dir))
+    versioned.publish(expiry.expire_events(current, as_of, days), root)
     return versioned.read_current(spark, root)
 
 
@@ -131,9 +130,8 @@ def expire_rollups(spark: SparkSession, data_dir: str, as_of="2024-07-15 00:00:0
                    days: int = 180) -> DataFrame:
     """Rewrite the state table without dates ``days`` old at ``as_of``; raw events are not read."""
     root = work_path(spark, "rollup_states")
-    versioned.seed(spark, root, rollup.rollup_states(_events(spark, data_dir, EVENT_COLUMNS)))
-    kept = expiry.expire_rollups(versioned.read_current(spark, root), as_of, days)
-    versioned.publish(kept, root)
+    current = versioned.read_current_or(spark, root, rollup.rollup_states(_events(spark, data_dir, EVENT_COLUMNS)))
+    versioned.publish(expiry.expire_rollups(current, as_of, days), root)
     return versioned.read_current(spark, root)
 
 
@@ -149,10 +147,10 @@ def retained_daily_metrics(spark: SparkSession, data_dir: str, as_of="2024-07-15
     events = _events(spark, data_dir)
     event_root = work_path(spark, "raw_events")
     state_root = work_path(spark, "rollup_states")
+    # The state table as the daily loads left it, built once from the raw events.
     versioned.seed(spark, state_root, _states_by_load_day(events))
-    versioned.seed(spark, event_root, events)
-    versioned.publish(expiry.expire_events(versioned.read_current(spark, event_root), as_of, event_days),
-                      event_root)
+    current_events = versioned.read_current_or(spark, event_root, events)
+    versioned.publish(expiry.expire_events(current_events, as_of, event_days), event_root)
     versioned.publish(expiry.expire_rollups(versioned.read_current(spark, state_root), as_of, state_days),
                       state_root)
     return rollup.finalize_states(versioned.read_current(spark, state_root))

@@ -78,22 +78,26 @@ def archive_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame
     return archive.archive_report(users, as_of)
 
 
-def run_archival(spark: SparkSession, live_root: str, archive_root: str, report_dir: str, as_of) -> int:
+def run_archival(spark: SparkSession, live_root: str, archive_root: str, report_dir: str, as_of,
+                 initial_live: DataFrame | None = None, initial_archive: DataFrame | None = None) -> int:
     """One daily archival run on versioned live and archive tables; returns the users moved.
 
     The user set is fixed once (pinned) before any table changes.  Then the new
     archive is published, then the report, and the live table last, so a
     retry after a crash finds the same users and converges.  With no user to
-    move nothing is written.
+    move nothing is written.  ``initial_live`` and ``initial_archive`` are the
+    tables as first given, used while a root has no version of its own.
     """
-    live = versioned.read_current(spark, live_root, ACTIVITY_DOCS)
+    live = (versioned.read_current(spark, live_root, ACTIVITY_DOCS) if initial_live is None
+            else versioned.read_current_or(spark, live_root, initial_live, ACTIVITY_DOCS))
     users = pin(archive.find_inactive_users(live, as_of).select("user_id"))
     n_users = users.count()
     if n_users == 0:
         return 0
     chosen = broadcast_if_small(users)
     moved = archive.documents_of_users(live, chosen)
-    current_archive = versioned.read_current(spark, archive_root, ARCHIVED_DOCS)
+    current_archive = (versioned.read_current(spark, archive_root, ARCHIVED_DOCS) if initial_archive is None
+                       else versioned.read_current_or(spark, archive_root, initial_archive, ARCHIVED_DOCS))
     versioned.publish(archive.upsert_by_key(current_archive, moved, "_id"), archive_root)
     report = archive.archive_report(users, as_of)
     exports.write_json_report(report, f"{report_dir}/{dated_name(REPORT_PREFIX, as_of, REPORT_SUFFIX)}")
@@ -104,10 +108,10 @@ def run_archival(spark: SparkSession, live_root: str, archive_root: str, report_
 def archive_inactive_users(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Daily archival on copies of the live and archive tables; returns the new archive."""
     live_root, archive_root = work_path(spark, "live_docs"), work_path(spark, "archived_docs")
-    versioned.seed(spark, live_root, _live(spark, data_dir))
-    versioned.seed(spark, archive_root, _archived(spark, data_dir))
-    run_archival(spark, live_root, archive_root, work_path(spark, "archive_reports"), as_of)
-    return versioned.read_current(spark, archive_root, ARCHIVED_DOCS)
+    archived = _archived(spark, data_dir)
+    run_archival(spark, live_root, archive_root, work_path(spark, "archive_reports"), as_of,
+                 initial_live=_live(spark, data_dir), initial_archive=archived)
+    return versioned.read_current_or(spark, archive_root, archived, ARCHIVED_DOCS)
 
 
 def archive_backfill(spark: SparkSession, data_dir: str, first="2024-02-01", last="2024-07-01") -> DataFrame:

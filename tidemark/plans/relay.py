@@ -50,15 +50,18 @@ def parse_published(records: DataFrame) -> DataFrame:
             .select("m.user", "m.event", "m.timestamp"))
 
 
-def relay_once(spark: SparkSession, outbox_root: str, topic: Topic) -> int:
+def relay_once(spark: SparkSession, outbox_root: str, topic: Topic, initial: DataFrame | None = None) -> int:
     """One relay run on a versioned outbox table; returns the number of messages sent.
 
     The outbox is read once and the unsent rows are pinned before publishing,
     so the run marks exactly what it sent.  Messages are written first and the
     new outbox version after them: a crash in between resends on the next run
-    (at-least-once) but never loses a message.
+    (at-least-once) but never loses a message.  ``initial`` is the outbox as
+    first given, used while ``outbox_root`` has no version of its own.
     """
-    snapshot = pin(versioned.read_current(spark, outbox_root, LOGIN_OUTBOX))
+    current = (versioned.read_current(spark, outbox_root, LOGIN_OUTBOX) if initial is None
+               else versioned.read_current_or(spark, outbox_root, initial, LOGIN_OUTBOX))
+    snapshot = pin(current)
     messages = relay.outbox_messages(snapshot)
     sent = messages.count()
     if sent:
@@ -70,18 +73,17 @@ def relay_once(spark: SparkSession, outbox_root: str, topic: Topic) -> int:
 def relay_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the unsent rows of a copy of the outbox; returns the published messages, parsed."""
     outbox_root = work_path(spark, "login_outbox")
-    versioned.seed(spark, outbox_root, read_outbox(spark, data_dir))
     topic = Topic("user_events", path=work_path(spark, "login_topic"))
-    relay_once(spark, outbox_root, topic)
+    relay_once(spark, outbox_root, topic, initial=read_outbox(spark, data_dir))
     return parse_published(read_messages(spark, topic))
 
 
 def relay_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay twice in a row and count each run's messages; the second run sends none."""
     outbox_root = work_path(spark, "login_outbox")
-    versioned.seed(spark, outbox_root, read_outbox(spark, data_dir))
     topic = Topic("user_events", path=work_path(spark, "login_topic"))
-    counts = [relay_once(spark, outbox_root, topic) for _ in range(2)]
+    initial = read_outbox(spark, data_dir)
+    counts = [relay_once(spark, outbox_root, topic, initial=initial) for _ in range(2)]
     return spark.createDataFrame([(i + 1, n) for i, n in enumerate(counts)], "run INT, messages BIGINT")
 
 
@@ -114,9 +116,8 @@ def ingest_login_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the unsent outbox rows through a topic and ingest them into the analytics table."""
     outbox_root = work_path(spark, "login_outbox")
-    versioned.seed(spark, outbox_root, read_outbox(spark, data_dir))
     topic = Topic("user_events", path=work_path(spark, "login_topic"))
-    relay_once(spark, outbox_root, topic)
+    relay_once(spark, outbox_root, topic, initial=read_outbox(spark, data_dir))
     return ingest_topic(spark, topic, work_path(spark, "login_sink"))
 
 

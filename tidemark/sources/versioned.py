@@ -36,6 +36,17 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.parquet(path)
 
 
+def read_current_or(spark: SparkSession, root: str, initial: DataFrame, schema: str | None = None) -> DataFrame:
+    """The current version of the table at ``root``, or ``initial`` when no version was written yet.
+
+    ``initial`` is the table as first given (e.g. the source Parquet files), so
+    a job's first change writes one new version instead of copying the source.
+    """
+    if current_version_path(spark, root) is None:
+        return initial
+    return read_current(spark, root, schema)
+
+
 def publish(df: DataFrame, root: str, partition_by: list[str] | None = None,
             sort_within: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its path."""
