@@ -101,3 +101,18 @@ def test_one_pass_backfill_equals_daily_runs_in_turn(spark, sf001):
         day += dt.timedelta(days=1)
     got = jobs.archive_backfill(spark, sf001, first.isoformat(), last.isoformat()).collect()
     assert {r.date: r.archived_users_count for r in got} == expected
+
+
+def test_json_documents_read_with_declared_schema(spark, tmp_path):
+    from tidemark.sources.documents import read_documents
+
+    # Made-up documents: one complete, one without user_info, one with an empty user_info.
+    lines = ['{"_id": 1, "user_id": 5, "event_time": "2024-01-02T03:04:05", '
+             '"user_info": {"registration_date": "2023-12-01T00:00:00", "plan": "free"}, "tags": ["a"]}',
+             '{"_id": 2, "user_id": 5}',
+             '{"_id": 3, "user_info": {}}']
+    (tmp_path / "docs.json").write_text("\n".join(lines))
+    docs = {r._id: r for r in read_documents(spark, str(tmp_path / "docs.json"), ACTIVITY_DOCS, fmt="json").collect()}
+    assert docs[1].user_info.registration_date == dt.datetime(2023, 12, 1) and docs[1].tags == ["a"]
+    assert docs[2].user_info is None and docs[2].event_time is None
+    assert docs[3].user_info is not None and docs[3].user_info.registration_date is None

@@ -153,3 +153,15 @@ def test_audit_stream_out_of_order_batches_restart_and_replay(spark, tmp_path):
     want = sorted((r.user_id, r.field_changed, r.old_value, r.new_value)
                   for r in audit.audit_changes(_versions(spark, rows)).collect())
     assert got == want
+
+
+def test_stamp_change_fills_only_missing_columns(spark):
+    from tidemark.operators.audit import stamp_change
+
+    bare = spark.createDataFrame([(1, "name")], "user_id BIGINT, field_changed STRING")
+    got = stamp_change(bare, "2024-03-15 03:00:00", actor="exporter").collect()[0]
+    assert (got.changed_at, got.changed_by) == (dt.datetime(2024, 3, 15, 3), "exporter")
+    kept = spark.createDataFrame([(1, None, None)], "user_id BIGINT, changed_at TIMESTAMP_NTZ, changed_by STRING")
+    got = stamp_change(kept, "2024-03-15").collect()[0]
+    assert (got.changed_at, got.changed_by) == (None, None)
+    assert stamp_change(bare, "2024-03-15").collect()[0].changed_by

@@ -62,3 +62,13 @@ def test_files_load_in_bulk_with_base_name_keys(spark, tmp_path):
     cur = {r.object_key: bytes(r.content) for r in objects.current_objects(puts).collect()}
     assert cur == {"x.txt": b"22", "y.bin": b"333"}
     assert sorted(r.seq for r in puts.collect()) == [1, 2, 3]
+
+
+def test_put_objects_appends_to_the_object_table(spark, tmp_path):
+    from tidemark.sources.objects import put_objects
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "report.txt").write_text("abc")
+    store = str(tmp_path / "store")
+    rows = put_objects(spark, str(tmp_path / "in" / "*"), store).collect()
+    assert [(r.object_key, r.seq, bytes(r.content)) for r in rows] == [("report.txt", 1, b"abc")]

@@ -51,15 +51,14 @@ def collect_document_ids(docs: DataFrame, as_of, registered_days: int = REGISTER
                          inactive_days: int = INACTIVE_DAYS) -> DataFrame:
     """Per inactive user, the sorted ids of their documents that passed the registration test.
 
-    One aggregation computes both the user's last event and the id list, and
-    the inactivity filter applies afterwards (as a HAVING clause).
+    The inactive users are chosen first with a partial-aggregated ``max``, so
+    id lists are only built for them: an always-active account with a large
+    share of all documents never has its ids gathered.
     """
     qualifying = registered_before(docs, as_of, registered_days)
-    cutoff = shift_days(wall_clock(as_of), -inactive_days)
-    grouped = qualifying.groupBy("user_id").agg(
-        F.max("event_time").alias("last_event"),
-        F.array_sort(F.collect_set("_id")).alias("document_ids"))
-    return grouped.where(F.col("last_event") <= cutoff).select("user_id", "document_ids")
+    users = inactive_since(last_activity(qualifying), as_of, inactive_days)
+    mine = documents_of_users(qualifying, users)
+    return mine.groupBy("user_id").agg(F.array_sort(F.collect_set("_id")).alias("document_ids"))
 
 
 def documents_of_users(docs: DataFrame, users: DataFrame) -> DataFrame:

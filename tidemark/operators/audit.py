@@ -108,3 +108,20 @@ def daily_field_change_counts(audit: DataFrame) -> DataFrame:
     """Audit rows and distinct users per change date and field (NULL dates form their own group)."""
     return (audit.groupBy(F.to_date("changed_at").alias("change_date"), "field_changed")
             .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("user_id").alias("users")))
+
+
+def stamp_change(rows: DataFrame, as_of, actor: str | None = None) -> DataFrame:
+    """Fill ``changed_at`` and ``changed_by`` for feeds that do not carry them.
+
+    Columns already present are kept as they are (NULLs included); a missing
+    ``changed_at`` becomes the run time ``as_of`` and a missing ``changed_by``
+    becomes ``actor``, or the session user when no actor is given.
+    """
+    from tidemark.functions.time import wall_clock
+
+    out = rows
+    if "changed_at" not in rows.columns:
+        out = out.withColumn("changed_at", wall_clock(as_of))
+    if "changed_by" not in rows.columns:
+        out = out.withColumn("changed_by", F.lit(actor) if actor is not None else F.current_user())
+    return out

@@ -16,8 +16,8 @@ def read_files_as_puts(spark: SparkSession, src_glob: str, first_seq: int = 1) -
     """Read files matching ``src_glob`` as put rows ``(seq, path, content, length, last_modified)``.
 
     ``seq`` numbers the files in path order starting at ``first_seq``.  The
-    numbering is a global order over the listed files, which is a driver-side
-    listing anyway, so it is taken on the metadata rows only.
+    numbering runs on the file metadata only (one row per file, the same rows
+    Spark's own file listing already holds); contents are joined on afterwards.
     """
     files = spark.read.format("binaryFile").load(src_glob)
     meta = files.select("path", "modificationTime")
@@ -28,3 +28,15 @@ def read_files_as_puts(spark: SparkSession, src_glob: str, first_seq: int = 1) -
             .select((F.col("_n") + F.lit(first_seq - 1)).cast("long").alias("seq"),
                     "path", "content", F.col("length").cast("long").alias("length"),
                     F.col("modificationTime").cast("timestamp_ntz").alias("last_modified")))
+
+
+def put_objects(spark: SparkSession, src_glob: str, store_path: str, first_seq: int = 1) -> DataFrame:
+    """Load the files matching ``src_glob`` and append them to the object table at ``store_path``.
+
+    Returns the object table after the append: ``(object_key, seq, content, last_modified)``.
+    """
+    from tidemark.operators.objects import load_objects
+
+    rows = load_objects(read_files_as_puts(spark, src_glob, first_seq))
+    rows.write.mode("append").parquet(store_path)
+    return spark.read.parquet(store_path)
