@@ -165,3 +165,19 @@ def test_stamp_change_fills_only_missing_columns(spark):
     got = stamp_change(kept, "2024-03-15").collect()[0]
     assert (got.changed_at, got.changed_by) == (None, None)
     assert stamp_change(bare, "2024-03-15").collect()[0].changed_by
+
+
+def test_audit_stream_late_middle_version_supersedes_a_pair(spark, tmp_path):
+    from tidemark.streaming import jobs
+
+    src = tmp_path / "feed"
+    # seq 10 -> 30 changes the name; seq 20 arrives later with the final name,
+    # so the change moves to seq 20 and the pair ending at seq 30 has none.
+    _versions(spark, [(1, 10, "a", "e", "r"), (1, 30, "c", "e", "r")]).coalesce(1).write.parquet(str(src / "p0"))
+    _versions(spark, [(1, 20, "c", "e", "r")]).coalesce(1).write.parquet(str(src / "p1"))
+    store, out, ckpt = str(tmp_path / "store"), str(tmp_path / "audit"), str(tmp_path / "ckpt")
+    s = (spark.readStream.schema(VERSIONS).option("maxFilesPerTrigger", 1)
+         .option("recursiveFileLookup", "true").parquet(str(src)))
+    jobs.audit_stream(s, store, out, ckpt).awaitTermination()
+    got = [(r.id, r.field_changed, r.old_value, r.new_value) for r in jobs.read_audit(spark, out).collect()]
+    assert got == [(4 * 20 + 1, "name", "a", "c")]

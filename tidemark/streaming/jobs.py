@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.audit import AUDIT_COLUMNS, FIELDS, audit_rows, distinct_versions
+from tidemark.operators.audit import AUDIT_COLUMNS, FIELDS, distinct_versions, field_changes, pair_versions
 from tidemark.operators.relay import decode_records
 from tidemark.operators.retention import retention_from_user_days
 from tidemark.operators.rollup import DEFAULT_LG_K, compact_states, rollup_states
@@ -182,11 +182,13 @@ def audit_stream(changes: DataFrame, store_path: str, audit_path: str, checkpoin
     """Audit user updates as change-feed rows arrive.
 
     State is the version history of each id (``store_path``); with it a
-    version that arrives out of ``seq`` order is slotted into place.  Each
-    batch stores its new versions, recomputes the audit rows of the ids it
-    touched from their full history, and writes them, with the touched ids,
-    as the batch's fragment.  The audit table is, per id, the fragment of the
-    latest batch that touched the id.
+    version that arrives out of ``seq`` order is slotted into place.  Only
+    pairs whose new or old side is a version of this batch can change, so
+    each batch writes the audit rows of just those pairs, with the list of
+    pair ``seq`` values it recomputed (a pair may now have no changed field).
+    The audit table is, per pair ``seq``, the rows of the latest batch that
+    recomputed it; so a batch's output is proportional to the batch, even for
+    an id with very many versions.
     """
     spark = changes.sparkSession
     touched_path = f"{audit_path}_touched"
@@ -196,10 +198,22 @@ def audit_stream(changes: DataFrame, store_path: str, audit_path: str, checkpoin
         new = distinct_versions(batch.select(*cols))
         new.write.mode("overwrite").parquet(_batch_path(store_path, batch_id))
         stored = read_batches(spark, store_path, VERSION_SCHEMA).where(F.col("batch_id") <= batch_id)
-        touched = new.select("id").distinct()
-        history = stored.join(touched, "id", "left_semi").drop("batch_id")
-        audit_rows(history).write.mode("overwrite").parquet(_batch_path(audit_path, batch_id))
-        touched.write.mode("overwrite").parquet(_batch_path(touched_path, batch_id))
+        history = stored.join(new.select("id").distinct(), "id", "left_semi").drop("batch_id")
+        pairs = pair_versions(history).persist()
+        try:
+            seqs = new.select("seq").distinct()
+            by_new = pairs.join(seqs.withColumnRenamed("seq", "new_seq"), "new_seq", "left_semi")
+            by_old = (pairs.join(seqs.withColumnRenamed("seq", "old_seq"), "old_seq", "left_semi")
+                      .join(seqs.withColumnRenamed("seq", "new_seq"), "new_seq", "left_anti"))
+            affected = by_new.unionByName(by_old)
+            rows = field_changes(affected).select(
+                "user_id", "seq", "field_rank", F.col("updated_at").alias("changed_at"), "changed_by",
+                "field_changed", "old_value", "new_value")
+            rows.write.mode("overwrite").parquet(_batch_path(audit_path, batch_id))
+            (affected.select(F.col("new_seq").alias("seq"))
+             .write.mode("overwrite").parquet(_batch_path(touched_path, batch_id)))
+        finally:
+            pairs.unpersist()
 
     return _start(changes, process, checkpoint, available_now, "audit_stream")
 
@@ -214,10 +228,9 @@ def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
     if not path_exists(spark, audit_path):
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(
             AUDIT_COLUMNS, ["BIGINT", "BIGINT", "TIMESTAMP_NTZ", "STRING", "STRING", "STRING", "STRING"])))
-    latest = (read_batches(spark, touched_path, "id BIGINT, batch_id BIGINT")
-              .groupBy("id").agg(F.max("batch_id").alias("batch_id"))
-              .withColumnRenamed("id", "user_id"))
+    latest = (read_batches(spark, touched_path, "seq BIGINT, batch_id BIGINT")
+              .groupBy("seq").agg(F.max("batch_id").alias("batch_id")))
     frags = read_batches(spark, audit_path, FRAGMENT_SCHEMA)
-    rows = frags.join(latest, ["user_id", "batch_id"], "left_semi")
+    rows = frags.join(latest, ["seq", "batch_id"], "left_semi")
     return rows.select((F.col("seq") * 4 + F.col("field_rank") + 1).cast("long").alias("id"),
                        "user_id", "changed_at", "changed_by", "field_changed", "old_value", "new_value")
