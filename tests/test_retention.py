@@ -59,10 +59,11 @@ def test_stream_of_batches_with_late_events_equals_batch(spark, tmp_path):
         _ev(spark, chunk).write.parquet(str(src / f"part{i}"))
     stream = (spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(str(src)))
-    days, ckpt = str(tmp_path / "days"), str(tmp_path / "ckpt")
-    jobs.maintain_active_days(stream, days, ckpt).awaitTermination()
+    days, ckpt, report = str(tmp_path / "days"), str(tmp_path / "ckpt"), str(tmp_path / "report")
+    jobs.maintain_active_days(stream, days, ckpt, report).awaitTermination()
     # A restart on the same checkpoint finds nothing new and adds nothing.
     stream2 = (spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(str(src)))
-    jobs.maintain_active_days(stream2, days, ckpt).awaitTermination()
-    got = [tuple(r) for r in jobs.retention_report(spark, days).collect()]
-    assert got == [tuple(r) for r in ret.retention(full).collect()]
+    jobs.maintain_active_days(stream2, days, ckpt, report).awaitTermination()
+    want = [tuple(r) for r in ret.retention(full).collect()]
+    assert [tuple(r) for r in jobs.retention_report(spark, days).collect()] == want
+    assert [tuple(r) for r in jobs.current_retention(spark, report).collect()] == want

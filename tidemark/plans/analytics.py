@@ -179,12 +179,12 @@ def maintain_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the events into a table of active user-days, then report 7-day retention from it."""
-    days_path = work_path(spark, "stream_user_days")
+    """Stream the events into a table of active user-days, keeping the 7-day retention report current."""
+    days_path, report_path = work_path(spark, "stream_user_days"), work_path(spark, "stream_retention")
     q = streams.maintain_active_days(stream_user_events(spark, data_dir), days_path,
-                                     work_path(spark, "stream_user_days_ckpt"))
+                                     work_path(spark, "stream_user_days_ckpt"), report_path)
     q.awaitTermination()
-    return streams.retention_report(spark, days_path)
+    return streams.current_retention(spark, report_path)
 
 
 # --- retention ------------------------------------------------------------------------------

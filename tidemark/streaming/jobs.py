@@ -116,26 +116,59 @@ def compact_state_store(spark: SparkSession, states_path: str, compacted_root: s
 
 # --- seven-day retention --------------------------------------------------------------------
 
-USER_DAY_SCHEMA = "event_date DATE, user_id BIGINT, batch_id BIGINT"
+USER_DAY_SCHEMA = "user_id BIGINT, batch_id BIGINT, event_date DATE"
+REPORT_SCHEMA = ("total_users_day_0_date DATE, total_users_day_0 BIGINT, returned_in_7_days BIGINT, "
+                 "retention_7d_percent DOUBLE, batch_id BIGINT")
 
 
 def maintain_active_days(events: DataFrame, user_days_path: str, checkpoint: str,
+                         report_path: str | None = None, horizon_days: int = 7,
                          available_now: bool = True) -> StreamingQuery:
-    """Record each micro-batch's distinct ``(event_date, user_id)`` pairs.
-
-    Retention depends on events only through these pairs, so the report is a
-    function of the pair table; a late event adds its pair and thereby both
-    joins its own cohort and can turn an earlier cohort member into a returner.
+    """Record each micro-batch's distinct ``(event_date, user_id)`` pairs and refresh the report.
+
+    Retention depends on events only through these pairs, so a late event
+    adds its pair and thereby both joins its own cohort and can turn an
+    earlier cohort member into a returner.  With ``report_path``, each batch
+    recomputes the cohorts its pairs can change — dates from ``horizon_days``
+    before its earliest pair to its latest — from the pair partitions of those
+    dates only, and writes them as the batch's report rows.
     """
 
     def write_days(batch: DataFrame, batch_id: int) -> None:
+        path = _batch_path(user_days_path, batch_id)
         pairs = batch.select(utc_date("event_time").alias("event_date"), "user_id").distinct()
-        pairs.write.mode("overwrite").parquet(_batch_path(user_days_path, batch_id))
+        pairs.write.mode("overwrite").partitionBy("event_date").parquet(path)
+        if report_path is None:
+            return
+        written = spark_of(batch).read.schema("user_id BIGINT, event_date DATE").parquet(path)
+        lo, hi = written.agg(F.min("event_date"), F.max("event_date")).first()
+        if lo is None:
+            return
+        first = F.date_sub(F.lit(lo), horizon_days)
+        days = (read_batches(spark_of(batch), user_days_path, USER_DAY_SCHEMA)
+                .where((F.col("batch_id") <= batch_id)
+                       & F.col("event_date").between(first, F.date_add(F.lit(hi), horizon_days))))
+        report = retention_from_user_days(days, horizon_days).where(
+            F.col("total_users_day_0_date").between(first, F.lit(hi)))
+        report.write.mode("overwrite").parquet(_batch_path(report_path, batch_id))
 
     return _start(events, write_days, checkpoint, available_now, "maintain_active_days")
 
 
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
+def current_retention(spark: SparkSession, report_path: str) -> DataFrame:
+    """The report kept by :func:`maintain_active_days`: each cohort's row from the latest batch that refreshed it."""
+    rows = read_batches(spark, report_path, REPORT_SCHEMA)
+    latest = rows.groupBy("total_users_day_0_date").agg(F.max("batch_id").alias("batch_id"))
+    return (rows.join(latest, ["total_users_day_0_date", "batch_id"], "left_semi")
+            .drop("batch_id").orderBy("total_users_day_0_date"))
+
+
 def retention_report(spark: SparkSession, user_days_path: str, horizon_days: int = 7) -> DataFrame:
+    """Retention recomputed from the whole pair table."""
     return retention_from_user_days(read_batches(spark, user_days_path, USER_DAY_SCHEMA), horizon_days)
 
 
