@@ -131,13 +131,16 @@ def maintain_active_days(events: DataFrame, user_days_path: str, checkpoint: str
     earlier cohort member into a returner.  With ``report_path``, each batch
     recomputes the cohorts its pairs can change — dates from ``horizon_days``
     before its earliest pair to its latest — from the pair partitions of those
-    dates only, and writes them as the batch's report rows.
+    dates only (files are sorted by date, so the filter skips row groups), and
+    writes them as the batch's report rows.
     """
 
     def write_days(batch: DataFrame, batch_id: int) -> None:
         path = _batch_path(user_days_path, batch_id)
         pairs = batch.select(utc_date("event_time").alias("event_date"), "user_id").distinct()
-        pairs.write.mode("overwrite").partitionBy("event_date").parquet(path)
+        # Sorted by date within each file, so row-group statistics let the date
+        # filter below skip the rest without one folder per date.
+        pairs.sortWithinPartitions("event_date", "user_id").write.mode("overwrite").parquet(path)
         if report_path is None:
             return
         written = spark_of(batch).read.schema("user_id BIGINT, event_date DATE").parquet(path)
@@ -204,14 +207,16 @@ def ingest_messages(records: DataFrame, sink_path: str, rejects_path: str, check
 # --- change-feed audit ----------------------------------------------------------------------
 
 VERSION_SCHEMA = ("id BIGINT, seq BIGINT, name STRING, email STRING, role STRING, "
-                  "updated_at TIMESTAMP_NTZ, changed_by STRING, batch_id BIGINT")
+                  "updated_at TIMESTAMP_NTZ, changed_by STRING, batch_id BIGINT, id_bucket INT")
+# Hash buckets of ids in the version store; a batch reads only the row groups of its ids' buckets.
+ID_BUCKETS = 256
 FRAGMENT_SCHEMA = ("user_id BIGINT, seq BIGINT, field_rank INT, changed_at TIMESTAMP_NTZ, "
                    "changed_by STRING, field_changed STRING, old_value STRING, new_value STRING, "
                    "batch_id BIGINT")
 
 
 def audit_stream(changes: DataFrame, store_path: str, audit_path: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, id_buckets: int = ID_BUCKETS) -> StreamingQuery:
     """Audit user updates as change-feed rows arrive.
 
     State is the version history of each id (``store_path``); with it a
@@ -221,17 +226,30 @@ def audit_stream(changes: DataFrame, store_path: str, audit_path: str, checkpoin
     pair ``seq`` values it recomputed (a pair may now have no changed field).
     The audit table is, per pair ``seq``, the rows of the latest batch that
     recomputed it; so a batch's output is proportional to the batch, even for
-    an id with very many versions.
+    an id with very many versions.  The version store is split by a hash of
+    the id into ``id_buckets`` buckets, sorted by bucket within each file, and a
+    batch reads only the row groups of the buckets its ids fall in.
     """
     spark = changes.sparkSession
     touched_path = f"{audit_path}_touched"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cols = ["id", "seq", *FIELDS, "updated_at", "changed_by"]
-        new = distinct_versions(batch.select(*cols))
-        new.write.mode("overwrite").parquet(_batch_path(store_path, batch_id))
-        stored = read_batches(spark, store_path, VERSION_SCHEMA).where(F.col("batch_id") <= batch_id)
-        history = stored.join(new.select("id").distinct(), "id", "left_semi").drop("batch_id")
+        bucket = F.pmod(F.xxhash64("id"), F.lit(id_buckets)).cast("int")
+        path = _batch_path(store_path, batch_id)
+        # Sorted by bucket within each file, so row-group statistics let a later
+        # batch's bucket filter skip the rest without one folder per bucket.
+        (distinct_versions(batch.select(*cols)).withColumn("id_bucket", bucket)
+         .sortWithinPartitions("id_bucket", "id", "seq")
+         .write.mode("overwrite").parquet(path))
+        new = spark.read.schema(VERSION_SCHEMA.replace(", batch_id BIGINT", "")).parquet(path)
+        # At most ``id_buckets`` small numbers reach the driver, to filter the store's row groups.
+        buckets = [r[0] for r in new.select("id_bucket").distinct().collect()]
+        stored = (read_batches(spark, store_path, VERSION_SCHEMA)
+                  .where((F.col("batch_id") <= batch_id) & F.col("id_bucket").isin(buckets)))
+        history = (stored.join(new.select("id").distinct(), "id", "left_semi")
+                   .drop("batch_id", "id_bucket"))
+        new = new.drop("id_bucket")
         pairs = pair_versions(history).persist()
         try:
             seqs = new.select("seq").distinct()
