@@ -1,4 +1,4 @@
-"""Every job with an exact result equals its reference SQL run in DuckDB over the same tables."""
+"""Every job with an exact result equals its equivalent SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
