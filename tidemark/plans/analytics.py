@@ -224,7 +224,7 @@ def late_arrivals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB, tables registered as views by name) -------------------------------
+# --- equivalent SQL (DuckDB, tables registered as views by name) -------------------------------
 # Written in the direct shape of each definition (a range self-join for returns), so that
 # tests check the Spark plans against an independent formulation.
 

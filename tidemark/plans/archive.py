@@ -142,7 +142,7 @@ def archive_backfill(spark: SparkSession, data_dir: str, first="2024-02-01", las
     return files.select(stamp.alias("date"), "archived_users_count")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- equivalent SQL (DuckDB) -------------------------------------------------------------------
 # Cutoffs for the run at 2024-05-01 00:00:00: registered by 2024-04-01, inactive since 2024-04-17.
 
 _CHOSEN = """

@@ -155,7 +155,7 @@ def audit_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_audit(spark, audit_path)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- equivalent SQL (DuckDB) -------------------------------------------------------------------
 # Pairs by LAG over each id's distinct versions and one UNION ALL branch per field, the
 # direct shape of the definitions; ids are numbered in (seq, field) order.
 

@@ -59,7 +59,7 @@ def expire_objects(spark: SparkSession, data_dir: str, as_of="2024-06-01 00:00:0
     return marked
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- equivalent SQL (DuckDB) -------------------------------------------------------------------
 
 _KEYED = "k AS (SELECT regexp_replace(path, '^.*/', '') AS object_key, * FROM object_puts)"
 

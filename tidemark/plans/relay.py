@@ -121,7 +121,7 @@ def relay_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_topic(spark, topic, work_path(spark, "login_sink"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- equivalent SQL (DuckDB) -------------------------------------------------------------------
 
 READ_OUTBOX_SQL = "SELECT username, event_type, event_time, sent_to_kafka FROM login_outbox"
 
