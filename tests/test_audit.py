@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import audit
-from tidemark.operators.numbering import number_rows, previous_row, seq_bucket
+from tidemark.operators.numbering import number_rows, previous_row, seq_bucket, spread_bucket
 from tidemark.plans import audit as audit_jobs
 from tidemark.session import work_path
 from tidemark.sources import exports
@@ -72,7 +72,7 @@ def test_replaying_the_audit_rebuilds_the_last_version(spark, sf001):
         assert state[i] == {"name": r.name, "email": r.email, "role": r.role}
 
 
-@pytest.mark.parametrize("width", [1, 3, 1 << 16])
+@pytest.mark.parametrize("width", [1, 3, 1 << 16, None])
 def test_bucketed_helpers_equal_plain_windows(spark, width):
     rng = random.Random(7)
     # A hot key with most rows, plus small keys, with gaps in the sequence.
@@ -83,15 +83,22 @@ def test_bucketed_helpers_equal_plain_windows(spark, width):
     plain = {(r.k, r.s): (r.rn, r.p, r.n) for r in df.select(
         "k", "s", F.row_number().over(w).alias("rn"), F.lag("s").over(w).alias("p"),
         F.count(F.lit(1)).over(Window.partitionBy("k")).alias("n")).collect()}
-    numbered = number_rows(df, ["k"], ["s"], seq_bucket("s", width), name="rn", total="n").collect()
-    prev = previous_row(df, ["k"], "s", ["s"], seq_bucket("s", width)).collect()
+    bucket = spread_bucket(df, "s", width) if width is None else seq_bucket("s", width)
+    numbered = number_rows(df, ["k"], ["s"], bucket, name="rn", total="n").collect()
+    prev = previous_row(df, ["k"], "s", ["s"], bucket).collect()
     assert {(r.k, r.s): (r.rn, r.n) for r in numbered} == {k: (v[0], v[2]) for k, v in plain.items()}
     assert {(r.k, r.s): (r.prev.s if r.prev else None) for r in prev} == {k: v[1] for k, v in plain.items()}
-    glob = number_rows(df, [], ["s"], seq_bucket("s", width), name="g").collect()
+    glob = number_rows(df, [], ["s"], bucket, name="g").collect()
     assert sorted(r.g for r in glob) == list(range(1, len(rows) + 1))
     assert [r.s for r in sorted(glob, key=lambda r: r.g)] == sorted(r[1] for r in rows)
 
 
+def test_sparse_sequence_numbers_give_bounded_buckets(spark):
+    df = spark.createDataFrame([(i * 10**15 + 7,) for i in range(1, 2000)], "s BIGINT")
+    buckets = df.select(spread_bucket(df, "s", None, target=16).alias("b")).distinct().count()
+    assert buckets <= 16
+
+
 def test_ids_are_dense_in_seq_then_field_order(spark, sf001):
     got = audit_jobs.assign_audit_ids(spark, sf001).collect()
     order = {"name": 0, "email": 1, "role": 2}

@@ -20,15 +20,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default bucket width for numeric sequence columns.
-SEQ_BUCKET_WIDTH = 1 << 16
+# Number of buckets a sequence range is cut into when no width is given.  The
+# tables that cross bucket borders hold at most this many rows per key.
+TARGET_BUCKETS = 4096
 
 
-def seq_bucket(order_col: str, width: int = SEQ_BUCKET_WIDTH) -> Column:
+def seq_bucket(order_col: str, width: int) -> Column:
     """``floor(order_col / width)``: a bucket function for a numeric order column."""
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
+def spread_bucket(df: DataFrame, order_col: str, width: int | None = None,
+                  target: int = TARGET_BUCKETS) -> Column:
+    """A bucket function for ``order_col``: a fixed ``width``, or one that cuts its range in ``target``.
+
+    Without a width, one aggregate over the (pruned) column finds its range,
+    so sparse or very large sequence numbers still give at most ``target``
+    buckets, and a key's rows spread over them as its sequence values do.
+    """
+    if width is None:
+        lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+        if lo is None:
+            return F.lit(0).cast("long")
+        width = max(1, -(-(int(hi) - int(lo) + 1) // target))
+        # Exact integer division: values are at or above ``lo``.
+        return F.expr(f"(`{order_col}` - ({int(lo)}L)) div {width}L").cast("long")
+    return seq_bucket(order_col, width)
+
+
 def _key_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
     return [left[k] == right[k] for k in keys]
 
