@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import value_changed
 from tidemark.functions.time import date_literal, shift_days
-from tidemark.operators.numbering import number_rows, previous_row, spread_bucket
+from tidemark.operators.numbering import number_rows, previous_row, spread_bucket, value_range
 
 FIELDS = ("name", "email", "role")
 AUDIT_COLUMNS = ("id", "user_id", "changed_at", "changed_by", "field_changed", "old_value", "new_value")
@@ -29,14 +29,14 @@ def distinct_versions(versions: DataFrame) -> DataFrame:
 
 
 def pair_versions(versions: DataFrame, fields: Sequence[str] = FIELDS,
-                  bucket_width: int | None = None) -> DataFrame:
+                  bucket_width: int | None = None, seq_bounds: tuple | None = None) -> DataFrame:
     """Each update with the version it replaced, as ``old_*``/``new_*`` columns.
 
     The previous version is found with :func:`previous_row`, which splits an id
     with very many versions over several tasks.  Repeated deliveries of a
     version (rows equal in ``seq``) are dropped there, next to their copy.
     """
-    bucket = spread_bucket(versions, "seq", bucket_width)
+    bucket = spread_bucket(versions, "seq", bucket_width, bounds=seq_bounds)
     with_prev = previous_row(versions, ["id"], "seq", ["seq", *fields], bucket, drop_repeats=True)
     pairs = with_prev.where(F.col("prev").isNotNull())
     cols = [F.col("id"), F.col("prev.seq").alias("old_seq"), F.col("seq").alias("new_seq")]
@@ -62,27 +62,32 @@ def field_changes(pairs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame
 
 
 def audit_rows(versions: DataFrame, fields: Sequence[str] = FIELDS,
-               bucket_width: int | None = None) -> DataFrame:
+               bucket_width: int | None = None, seq_bounds: tuple | None = None) -> DataFrame:
     """Audit rows without ids: ``user_id, seq, field_rank, changed_at, changed_by, field_changed, old, new``."""
-    changes = field_changes(pair_versions(versions, fields, bucket_width), fields)
+    changes = field_changes(pair_versions(versions, fields, bucket_width, seq_bounds), fields)
     return changes.select("user_id", "seq", "field_rank", F.col("updated_at").alias("changed_at"),
                           "changed_by", "field_changed", "old_value", "new_value")
 
 
-def assign_ids(rows: DataFrame, start_id: int = 1, bucket_width: int | None = None) -> DataFrame:
+def assign_ids(rows: DataFrame, start_id: int = 1, bucket_width: int | None = None,
+               seq_bounds: tuple | None = None) -> DataFrame:
     """Give rows ids ``start_id, start_id + 1, ...`` in ``(seq, field_rank)`` order, without gaps.
 
     A global ``row_number`` would run in one task; :func:`number_rows` numbers
     within ``seq`` buckets and adds the counts of earlier buckets instead.
+    ``seq_bounds`` (e.g. the range of the change feed the rows came from)
+    saves computing the rows once just to find their range.
     """
-    numbered = number_rows(rows, [], ["seq", "field_rank"], spread_bucket(rows, "seq", bucket_width), name="_n")
+    bucket = spread_bucket(rows, "seq", bucket_width, bounds=seq_bounds)
+    numbered = number_rows(rows, [], ["seq", "field_rank"], bucket, name="_n")
     return numbered.withColumn("id", (F.col("_n") + F.lit(start_id - 1)).cast("long")).drop("_n")
 
 
 def audit_changes(versions: DataFrame, start_id: int = 1, fields: Sequence[str] = FIELDS,
                   bucket_width: int | None = None) -> DataFrame:
     """Audit log rows shaped like the ``users_audit`` table, ids numbered from ``start_id``."""
-    rows = assign_ids(audit_rows(versions, fields, bucket_width), start_id, bucket_width)
+    bounds = value_range(versions, "seq") if bucket_width is None else None
+    rows = assign_ids(audit_rows(versions, fields, bucket_width, bounds), start_id, bucket_width, bounds)
     return rows.select(*AUDIT_COLUMNS)
 
 

@@ -30,16 +30,23 @@ def seq_bucket(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
-def spread_bucket(df: DataFrame, order_col: str, width: int | None = None,
-                  target: int = TARGET_BUCKETS) -> Column:
+def value_range(df: DataFrame, col: str) -> tuple:
+    """``(min, max)`` of a numeric column: one aggregate over that column alone."""
+    return tuple(df.agg(F.min(col), F.max(col)).first())
+
+
+def spread_bucket(df: DataFrame | None, order_col: str, width: int | None = None,
+                  target: int = TARGET_BUCKETS, bounds: tuple | None = None) -> Column:
     """A bucket function for ``order_col``: a fixed ``width``, or one that cuts its range in ``target``.
 
-    Without a width, one aggregate over the (pruned) column finds its range,
-    so sparse or very large sequence numbers still give at most ``target``
-    buckets, and a key's rows spread over them as its sequence values do.
+    Without a width, the column's range (``bounds``, or one aggregate over the
+    pruned column of ``df``) is cut into ``target`` equal parts, so sparse or
+    very large sequence numbers still give at most ``target`` buckets, and a
+    key's rows spread over them as its sequence values do.  Pass ``bounds``
+    that cover the column when ``df`` is costly to compute.
     """
     if width is None:
-        lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+        lo, hi = bounds if bounds is not None else value_range(df, order_col)
         if lo is None:
             return F.lit(0).cast("long")
         width = max(1, -(-(int(hi) - int(lo) + 1) // target))

@@ -170,12 +170,12 @@ def stream_user_events(spark: SparkSession, data_dir: str, max_files_per_trigger
 def maintain_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into a state table, then report daily metrics from the merged states."""
     states_path = work_path(spark, "stream_states")
-    compacted = work_path(spark, "stream_states_compacted")
     q = streams.maintain_rollup(stream_user_events(spark, data_dir), states_path,
                                 work_path(spark, "stream_states_ckpt"))
     q.awaitTermination()
-    streams.compact_state_store(spark, states_path, compacted)
-    return rollup.finalize_states(streams.read_state_store(spark, states_path, compacted))
+    # Compaction (streams.compact_state_store) is periodic upkeep; readers see the
+    # same states with or without it.
+    return rollup.finalize_states(streams.read_state_store(spark, states_path))
 
 
 def retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import dated_name
 from tidemark.functions.time import as_date
 from tidemark.operators import audit
+from tidemark.operators.numbering import value_range
 from tidemark.session import list_dir, path_exists, rename, work_path
 from tidemark.sources import exports
 from tidemark.sources.tables import USER_VERSIONS, read_table
@@ -36,7 +37,8 @@ def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.field_changes(pairs).select("user_id", "seq", "field_changed", "old_value", "new_value")
 
 
-def append_audit(spark: SparkSession, rows: DataFrame, audit_root: str) -> DataFrame:
+def append_audit(spark: SparkSession, rows: DataFrame, audit_root: str,
+                 seq_bounds: tuple | None = None) -> DataFrame:
     """Append audit rows (without ids) to the audit table, continuing its id sequence.
 
     Ids continue after the table's highest id, like a serial column.
@@ -45,7 +47,7 @@ def append_audit(spark: SparkSession, rows: DataFrame, audit_root: str) -> DataF
     if path_exists(spark, audit_root):
         top = spark.read.schema(AUDIT_SCHEMA).parquet(audit_root).agg(F.max("id")).first()[0]
         start = (top or 0) + 1
-    numbered = audit.assign_ids(rows, start_id=start)
+    numbered = audit.assign_ids(rows, start_id=start, seq_bounds=seq_bounds)
     numbered.select(*audit.AUDIT_COLUMNS).write.mode("append").parquet(audit_root)
     return spark.read.schema(AUDIT_SCHEMA).parquet(audit_root)
 
@@ -53,12 +55,16 @@ def append_audit(spark: SparkSession, rows: DataFrame, audit_root: str) -> DataF
 def audit_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every update of the change feed into a new audit table and read it back."""
     root = work_path(spark, "users_audit")
-    return append_audit(spark, audit.audit_rows(_versions(spark, data_dir)), root)
+    versions = _versions(spark, data_dir)
+    bounds = value_range(versions, "seq")
+    return append_audit(spark, audit.audit_rows(versions, seq_bounds=bounds), root, bounds)
 
 
 def assign_audit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows numbered 1..n in ``(seq, field)`` order."""
-    rows = audit.assign_ids(audit.audit_rows(_versions(spark, data_dir)), start_id=1)
+    versions = _versions(spark, data_dir)
+    bounds = value_range(versions, "seq")
+    rows = audit.assign_ids(audit.audit_rows(versions, seq_bounds=bounds), start_id=1, seq_bounds=bounds)
     return rows.select("id", "user_id", "seq", "field_changed")
 
 
