@@ -105,6 +105,7 @@ def append_events(events: DataFrame, table_root: str) -> str:
 
 
 def read_event_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The event table at ``table_root`` without its date folder column."""
     return (spark.read.schema("user_id BIGINT, event_type STRING, points_spent BIGINT, "
                               "event_time TIMESTAMP, event_date DATE")
             .parquet(table_root).select(*EVENT_COLUMNS))
@@ -159,6 +160,7 @@ def retained_daily_metrics(spark: SparkSession, data_dir: str, as_of="2024-07-15
 # --- streaming rollup -----------------------------------------------------------------------
 
 def stream_user_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``user_events`` table of ``data_dir`` as a file stream."""
     from tidemark.sources.tables import USER_EVENTS
 
     reader = spark.readStream.schema(USER_EVENTS).option("pathGlobFilter", "user_events.parquet")
@@ -190,26 +192,32 @@ def retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- retention ------------------------------------------------------------------------------
 
 def active_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct pairs of UTC date and user with at least one event."""
     return ret.active_user_days(_events(spark, data_dir, ["user_id", "event_time"]))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct active users per UTC date."""
     return ret.daily_active_users(_events(spark, data_dir, ["user_id", "event_time"]))
 
 
 def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active user-days whose user is active again within seven calendar days."""
     return ret.returning_users(_events(spark, data_dir, ["user_id", "event_time"]), 7)
 
 
 def returned_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort date, the users who returned within seven calendar days."""
     return ret.returned_per_day(_events(spark, data_dir, ["user_id", "event_time"]), 7)
 
 
 def retention_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day retention per daily cohort of active users, rounded half to even."""
     return ret.retention(_events(spark, data_dir, ["user_id", "event_time"]), 7, 0)
 
 
 def retention_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention per daily cohort for horizons of 1, 3, 7, 14 and 30 days."""
     return ret.retention_by_horizon(_events(spark, data_dir, ["user_id", "event_time"]), ret.HORIZONS)
 
 

@@ -31,22 +31,27 @@ def read_activity_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registered_before(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Documents registered at least 30 days before ``as_of`` (inclusive, time of day kept)."""
     return archive.registered_before(_live(spark, data_dir), as_of)
 
 
 def last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest event time of every user over all of their documents."""
     return archive.last_activity(_live(spark, data_dir))
 
 
 def inactive_since(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Users whose latest event is at least 14 days before ``as_of`` (inclusive)."""
     return archive.inactive_since(archive.last_activity(_live(spark, data_dir)), as_of)
 
 
 def find_inactive_users(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Users registered at least 30 days and inactive at least 14 days at ``as_of``."""
     return archive.find_inactive_users(_live(spark, data_dir), as_of)
 
 
 def collect_document_ids(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per inactive user, the sorted ids of the documents that passed the registration test."""
     return archive.collect_document_ids(_live(spark, data_dir), as_of)
 
 
@@ -57,16 +62,19 @@ def _chosen_users(docs: DataFrame, as_of) -> DataFrame:
 
 
 def documents_of_users(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Every live document of the users chosen for archival at ``as_of``."""
     docs = _live(spark, data_dir)
     return archive.documents_of_users(docs, _chosen_users(docs, as_of))
 
 
 def remaining_live_docs(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """The live documents left once the chosen users' documents are moved."""
     docs = _live(spark, data_dir)
     return archive.documents_not_of_users(docs, _chosen_users(docs, as_of))
 
 
 def upsert_archive(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """The archive after upserting the chosen users' documents by ``_id``."""
     docs = _live(spark, data_dir)
     moved = archive.documents_of_users(docs, _chosen_users(docs, as_of))
     return archive.upsert_by_key(_archived(spark, data_dir), moved, "_id")

@@ -23,14 +23,17 @@ def load_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def object_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every put numbered within its key, with the current one marked."""
     return objects.object_versions(_puts(spark, data_dir, ["seq", "path", "length", "last_modified"]))
 
 
 def current_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest put of every object key, with its content."""
     return objects.current_objects(_puts(spark, data_dir))
 
 
 def list_objects(spark: SparkSession, data_dir: str, prefix: str = "re") -> DataFrame:
+    """Current object keys starting with the literal ``prefix``."""
     current = objects.current_seqs(_puts(spark, data_dir, ["seq", "path"]))
     return objects.list_objects(current, prefix)
 

@@ -26,10 +26,12 @@ def read_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_unsent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outbox rows whose flag is false."""
     return relay.select_unsent(read_outbox(spark, data_dir))
 
 
 def outbox_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unsent outbox rows shaped as relay messages with their JSON text."""
     return relay.outbox_messages(read_outbox(spark, data_dir))
 
 
@@ -41,6 +43,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox with every row matching an unsent row's key flagged sent."""
     return relay.mark_sent(read_outbox(spark, data_dir))
 
 
@@ -92,10 +95,12 @@ def _login_topic(data_dir: str) -> Topic:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records of the login topic decoded into sink rows."""
     return relay.decode_messages(read_messages(spark, _login_topic(data_dir)))
 
 
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the login topic that cannot be decoded, with the reason."""
     return relay.split_rejects(read_messages(spark, _login_topic(data_dir)))
 
 
