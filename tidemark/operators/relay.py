@@ -53,7 +53,11 @@ def mark_sent(outbox: DataFrame, flag: str = FLAG) -> DataFrame:
 
 
 def mark_sent_keys(outbox: DataFrame, sent: DataFrame, flag: str = FLAG) -> DataFrame:
-    """Flag ``true`` every outbox row whose key is among the ``sent`` keys (null-safe match)."""
+    """Flag ``true`` every outbox row whose key is among the ``sent`` keys (null-safe match).
+
+    The distinct sent keys are a partial-aggregated set; the join back can have
+    its skewed partitions split by adaptive execution.
+    """
     keys = sent.select(*[F.col(k).alias(f"_s_{k}") for k in KEY]).distinct().withColumn("_hit", F.lit(True))
     cond = [outbox[k].eqNullSafe(keys[f"_s_{k}"]) for k in KEY]
     joined = outbox.join(keys, cond, "left")

@@ -56,20 +56,20 @@ def parse_published(records: DataFrame) -> DataFrame:
 def relay_once(spark: SparkSession, outbox_root: str, topic: Topic, initial: DataFrame | None = None) -> int:
     """One relay run on a versioned outbox table; returns the number of messages sent.
 
-    The outbox is read once and the unsent rows are pinned before publishing,
-    so the run marks exactly what it sent.  Messages are written first and the
+    The unsent rows are pinned before publishing, so the run marks exactly
+    the keys it sent.  Messages are written first and the
     new outbox version after them: a crash in between resends on the next run
     (at-least-once) but never loses a message.  ``initial`` is the outbox as
     first given, used while ``outbox_root`` has no version of its own.
     """
     current = (versioned.read_current(spark, outbox_root, LOGIN_OUTBOX) if initial is None
                else versioned.read_current_or(spark, outbox_root, initial, LOGIN_OUTBOX))
-    snapshot = pin(current)
-    messages = relay.outbox_messages(snapshot)
-    sent = messages.count()
+    # Only the rows to send are pinned, not the whole outbox.
+    unsent = pin(relay.select_unsent(current))
+    sent = unsent.count()
     if sent:
-        publish(messages, topic)
-        versioned.publish(relay.mark_sent(snapshot), outbox_root)
+        publish(relay.outbox_messages(unsent), topic)
+        versioned.publish(relay.mark_sent_keys(current, unsent), outbox_root)
     return sent
 
 
