@@ -35,12 +35,13 @@ def test_prefix_is_literal(spark):
 
 
 def test_missing_key_fails_lookup_and_existence_is_boolean(spark):
-    cur = objects.current_objects(_puts(spark, [(1, "k", "v", D)]))
+    puts = _puts(spark, [(1, "k", "old", D), (2, "k", "v", D)])
+    cur = objects.current_objects(puts)
     keys = spark.createDataFrame([("k",), ("nope",)], "object_key STRING")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        objects.get_objects(cur, keys).collect()
-    ok = objects.get_objects(cur, spark.createDataFrame([("k",)], "object_key STRING")).collect()
-    assert [(r.object_key, r.seq) for r in ok] == [("k", 1)]
+        objects.get_objects(puts, keys).collect()
+    ok = objects.get_objects(puts, spark.createDataFrame([("k",)], "object_key STRING")).collect()
+    assert [(r.object_key, r.seq, bytes(r.content)) for r in ok] == [("k", 2, b"v")]
     assert sorted(map(tuple, objects.objects_exist(cur, keys).collect())) == [("k", True), ("nope", False)]
 
 

@@ -53,16 +53,19 @@ def list_objects(current: DataFrame, prefix: str = "") -> DataFrame:
     return current.where(F.col("object_key").startswith(F.lit(prefix))).select("object_key")
 
 
-def get_objects(current: DataFrame, keys: DataFrame) -> DataFrame:
-    """Current ``seq`` and ``content`` for each requested key; a missing key fails the job."""
+def get_objects(puts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Current ``seq`` and ``content`` for each requested key; a missing key fails the job.
+
+    Keys are resolved to their current ``seq`` without touching content, and
+    the bytes are then fetched by a join on that unique ``seq``.
+    """
     wanted = keys.select("object_key").distinct()
-    found = current.select("object_key", "seq", "content")
-    joined = wanted.join(found, "object_key", "left")
+    resolved = wanted.join(current_seqs(puts), "object_key", "left")
     missing = F.raise_error(F.concat(F.lit("object not found: "), F.col("object_key")))
-    return joined.select(
+    checked = resolved.select(
         "object_key",
-        F.when(F.col("seq").isNull(), missing.cast("long")).otherwise(F.col("seq")).alias("seq"),
-        "content")
+        F.when(F.col("seq").isNull(), missing.cast("long")).otherwise(F.col("seq")).alias("seq"))
+    return checked.join(puts.select("seq", "content"), "seq").select("object_key", "seq", "content")
 
 
 def objects_exist(current_keys: DataFrame, keys: DataFrame) -> DataFrame:

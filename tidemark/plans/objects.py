@@ -40,7 +40,7 @@ def list_objects(spark: SparkSession, data_dir: str, prefix: str = "re") -> Data
 
 def get_objects_for(spark: SparkSession, data_dir: str, keys: DataFrame) -> DataFrame:
     """Current bytes of the requested ``keys`` (column ``object_key``); fails on a missing key."""
-    return objects.get_objects(objects.current_objects(_puts(spark, data_dir)), keys)
+    return objects.get_objects(_puts(spark, data_dir, ["seq", "path", "content"]), keys)
 
 
 def objects_exist_for(spark: SparkSession, data_dir: str, keys: DataFrame) -> DataFrame:
