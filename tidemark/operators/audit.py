@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import value_changed
-from tidemark.functions.time import date_literal, shift_days
+from tidemark.functions.time import date_literal, shift_days, wall_clock
 from tidemark.operators.numbering import number_rows, previous_row, spread_bucket, value_range
 
 FIELDS = ("name", "email", "role")
@@ -122,8 +122,6 @@ def stamp_change(rows: DataFrame, as_of, actor: str | None = None) -> DataFrame:
     ``changed_at`` becomes the run time ``as_of`` and a missing ``changed_by``
     becomes ``actor``, or the session user when no actor is given.
     """
-    from tidemark.functions.time import wall_clock
-
     out = rows
     if "changed_at" not in rows.columns:
         out = out.withColumn("changed_at", wall_clock(as_of))

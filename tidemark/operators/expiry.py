@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import as_date, shift_days, utc_instant
+from tidemark.functions.time import as_date, as_datetime, shift_days, utc_instant
 
 
 def expire_events(events: DataFrame, as_of, days: int = 30) -> DataFrame:
@@ -24,13 +26,5 @@ def expire_rollups(states: DataFrame, as_of, days: int = 180) -> DataFrame:
     For a midnight ``as_of`` that is ``event_date > as_of_date - days``; a later
     time of day keeps the same dates, since a date lives until its midnight.
     """
-    last_dropped = as_date(shift_days_py(as_of, -days))
+    last_dropped = as_date(as_datetime(as_of) - _dt.timedelta(days=days))
     return states.where(F.col("event_date") > F.lit(last_dropped.isoformat()).cast("date"))
-
-
-def shift_days_py(value, days: int):
-    import datetime as _dt
-
-    from tidemark.functions.time import as_datetime
-
-    return as_datetime(value) + _dt.timedelta(days=days)

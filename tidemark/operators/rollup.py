@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import utc_date
+from tidemark.functions.time import date_literal, utc_date
 
 DEFAULT_LG_K = 14
 STATE_KEYS = ("event_date", "event_type")
@@ -74,8 +74,6 @@ def daily_metrics_exact(events: DataFrame) -> DataFrame:
 
 def states_in_range(states: DataFrame, start, end) -> DataFrame:
     """State rows with ``start <= event_date <= end`` (dates, both included)."""
-    from tidemark.functions.time import date_literal
-
     return states.where(F.col("event_date").between(date_literal(start), date_literal(end)))
 
 

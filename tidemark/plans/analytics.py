@@ -15,7 +15,7 @@ from tidemark.functions.time import as_datetime, utc_date, utc_instant, whole_se
 from tidemark.operators import expiry, retention as ret, rollup
 from tidemark.session import work_path
 from tidemark.sources import versioned
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import USER_EVENTS, read_table
 from tidemark.streaming import jobs as streams
 
 EVENT_COLUMNS = ["user_id", "event_type", "points_spent", "event_time"]
@@ -161,8 +161,6 @@ def retained_daily_metrics(spark: SparkSession, data_dir: str, as_of="2024-07-15
 
 def stream_user_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``user_events`` table of ``data_dir`` as a file stream."""
-    from tidemark.sources.tables import USER_EVENTS
-
     reader = spark.readStream.schema(USER_EVENTS).option("pathGlobFilter", "user_events.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
