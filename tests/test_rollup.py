@@ -53,6 +53,18 @@ def test_utc_date_ignores_session_time_zone(spark):
     assert dates == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
 
 
+def test_utc_wall_clock_ignores_session_time_zone(spark):
+    from tidemark.functions.time import utc_wall_clock
+
+    df = spark.createDataFrame([(_ts(2024, 1, 1, 23, 30),)], "t TIMESTAMP")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = df.select(utc_wall_clock("t").cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == "2024-01-01 23:30:00"
+
+
 def test_estimates_within_tolerance_and_sums_exact(spark, sf001):
     approx = {(r.event_date, r.event_type): r for r in analytics.daily_event_metrics(spark, sf001).collect()}
     exact = {(r.event_date, r.event_type): r for r in analytics.daily_event_metrics_exact(spark, sf001).collect()}

@@ -101,3 +101,9 @@ def next_midnight_at_or_after(ts_ntz: Column) -> Column:
     """The first 00:00 reading at or after ``ts_ntz``, as a date."""
     day = F.to_date(ts_ntz)
     return F.when(ts_ntz == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
+
+
+def utc_wall_clock(ts: Column | str) -> Column:
+    """The UTC wall-clock reading (``TIMESTAMP_NTZ``) of a ``TIMESTAMP`` instant, whatever the session zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

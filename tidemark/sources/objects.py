@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import utc_wall_clock
 from tidemark.operators.numbering import number_rows
 from tidemark.operators.objects import load_objects
 
@@ -28,7 +29,7 @@ def read_files_as_puts(spark: SparkSession, src_glob: str, first_seq: int = 1) -
     return (files.join(numbered.select("path", "_n"), "path")
             .select((F.col("_n") + F.lit(first_seq - 1)).cast("long").alias("seq"),
                     "path", "content", F.col("length").cast("long").alias("length"),
-                    F.col("modificationTime").cast("timestamp_ntz").alias("last_modified")))
+                    utc_wall_clock("modificationTime").alias("last_modified")))
 
 
 def put_objects(spark: SparkSession, src_glob: str, store_path: str, first_seq: int = 1) -> DataFrame:
