@@ -18,7 +18,9 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("tidemark-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.session.timeZone", "UTC")
+               # Results must not depend on the session zone; TIDEMARK_TEST_SESSION_TZ runs the
+               # suite under another one.
+               .config("spark.sql.session.timeZone", os.environ.get("TIDEMARK_TEST_SESSION_TZ", "UTC"))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", checkpoint)
