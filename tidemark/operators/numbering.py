@@ -91,9 +91,10 @@ def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Seque
 
     The first row of a key gets NULL.  Rows are windowed per ``(key, bucket)``;
     the previous row of a bucket's first row is the last row of the key's
-    nearest earlier bucket, taken from a partial-aggregated ``max_by`` per
-    ``(key, bucket)`` (one row per bucket, so small) and joined back on the
-    partitioning the windowed side already has.
+    nearest earlier bucket.  Those last rows come out of the same window pass
+    (rows without a next row), are lagged over a key's buckets on a table with
+    one row per ``(key, bucket)``, and are joined back on the partitioning the
+    windowed side already has; both branches read the same shuffle.
 
     With ``drop_repeats``, rows whose previous row has the same ``order_col``
     value are dropped: they are repeated deliveries of that row, which sort
@@ -104,14 +105,15 @@ def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Seque
     packed = F.struct(*[F.col(c) for c in cols])
     b = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-    lagged = b.withColumn("_prev", F.lag(packed).over(w))
-    tails = b.groupBy(*keys, "_bucket").agg(F.max_by(packed, F.col(order_col)).alias("_tail"))
+    lagged = (b.withColumn("_prev", F.lag(packed).over(w))
+              .withColumn("_is_tail", F.lead(F.lit(1)).over(w).isNull()))
+    tails = lagged.where("_is_tail").select(*keys, "_bucket", packed.alias("_tail"))
     carry = tails.select(
         *keys, "_bucket",
         F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
     joined = lagged.join(carry, [*keys, "_bucket"])
     out = (joined.withColumn(name, F.coalesce(F.col("_prev"), F.col("_carry")))
-           .drop("_bucket", "_prev", "_carry"))
+           .drop("_bucket", "_prev", "_carry", "_is_tail"))
     if drop_repeats:
         out = out.where(~F.col(f"{name}.{order_col}").eqNullSafe(F.col(order_col)))
     return out
