@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck
@@ -187,3 +188,22 @@ def test_rollup_stream_batches_restart_replay_and_compaction(spark, tmp_path):
     got = [tuple(r) for r in rollup.finalize_states(jobs.read_state_store(spark, states, compacted)).collect()]
     want = [tuple(r) for r in rollup.daily_metrics(spark.createDataFrame(rows, EVENTS)).collect()]
     assert got == want == [(dt.date(2024, 1, 1), "a", 3, 23, 3), (dt.date(2024, 1, 2), "b", 1, 1, 1)]
+
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", ["daily_event_metrics", "finalize_rollup_states", "maintain_daily_rollup",
+                                 "retained_daily_metrics"])
+def test_daily_reports_against_exact_counts(spark, data_root, folder, job):
+    data_dir = f"{data_root}/{folder}"
+    exact = {(r.event_date, r.event_type): r for r in analytics.daily_event_metrics_exact(spark, data_dir).collect()}
+    got = getattr(analytics, job)(spark, data_dir).collect()
+    keys = {(r.event_date, r.event_type) for r in got}
+    if job == "retained_daily_metrics":
+        assert keys == {k for k in exact if k[0] > dt.date(2024, 1, 17)}
+    else:
+        assert keys == set(exact)
+    for r in got:
+        e = exact[(r.event_date, r.event_type)]
+        assert (r.total_spent, r.total_actions) == (e.total_spent, e.total_actions)
+        assert _within(r.unique_users, e.unique_users)
