@@ -76,7 +76,9 @@ def test_estimates_within_tolerance_and_sums_exact(spark, sf001):
         assert _within(a.unique_users, e.unique_users), key
 
 
-def test_load_day_states_compact_and_finalize(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_day_states_compact_and_finalize(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     exact = {(r.event_date, r.event_type): r for r in analytics.daily_event_metrics_exact(spark, sf001).collect()}
     compacted = analytics.compact_rollup_states(spark, sf001)
     est = compacted.select("event_date", "event_type", "points_spent_sum", "actions_count",
@@ -90,7 +92,9 @@ def test_load_day_states_compact_and_finalize(spark, sf001):
     assert [(r.event_date, r.event_type) for r in final] == sorted(exact)
 
 
-def test_monthly_range_and_all_type_merges(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_range_and_all_type_merges(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     con = duck(sf001)
     month = {(m, t): (u, s, n) for m, t, u, s, n in con.execute("""
         SELECT date_trunc('month', timezone('UTC', event_time))::DATE, event_type, count(DISTINCT user_id),
