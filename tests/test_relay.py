@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import relay
@@ -42,11 +43,11 @@ def test_only_false_flags_are_sent_and_all_matching_keys_marked(spark):
         ("", 1704067207.9), ("a", 1704067207.9), ("a", 1704067207.9)]
 
 
-def test_mark_sent_window_equals_join_with_sent_keys(spark, sf001):
+def test_mark_sent_by_key_flags_equals_marking_by_the_sent_keys(spark, sf001):
     outbox = jobs.read_outbox(spark, sf001)
-    by_window = sorted(map(tuple, relay.mark_sent(outbox).collect()), key=repr)
+    by_flags = sorted(map(tuple, relay.mark_sent(outbox).collect()), key=repr)
     by_join = sorted(map(tuple, relay.mark_sent_keys(outbox, relay.select_unsent(outbox)).collect()), key=repr)
-    assert by_window == by_join
+    assert by_flags == by_join
     assert relay.mark_sent(outbox).where(F.col("sent_to_kafka") == F.lit(False)).count() == 0
 
 
@@ -104,3 +105,24 @@ def test_ingest_stream_restart_counts_every_record_once(spark, tmp_path):
     streams.ingest_messages(stream_messages(spark, topic), sink, sink + "_rej", ckpt).awaitTermination()
     assert streams.read_batches(spark, sink, streams.SINK_SCHEMA).count() == 3
     assert streams.read_batches(spark, sink + "_rej", streams.REJECT_SCHEMA).count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decoded_and_rejected_records_partition_the_topic(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    good = {(r.partition, r.offset) for r in jobs.decode_messages(spark, data_dir).collect()}
+    bad = {(r.partition, r.offset) for r in jobs.split_rejects(spark, data_dir).collect()}
+    everything = {(r.partition, r.offset) for r in spark.read.parquet(f"{data_dir}/login_messages.parquet").collect()}
+    assert good.isdisjoint(bad) and good | bad == everything
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_published_values_parse_back_to_their_rows(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    shaped = jobs.outbox_messages(spark, data_dir).collect()
+    for r in shaped:
+        assert json.loads(r.value) == {"user": r.user, "event": r.event, "timestamp": r.timestamp}
+    published = jobs.publish_messages(spark, data_dir).collect()
+    assert all(r.key is None for r in published)
+    parsed = sorted((json.dumps(json.loads(bytes(r.value).decode("utf-8")), sort_keys=True) for r in published))
+    assert parsed == sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in shaped)
