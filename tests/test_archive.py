@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tidemark.operators import archive
 from tidemark.plans import archive as jobs
 from tidemark.session import work_path
@@ -85,9 +87,13 @@ def test_run_moves_documents_reports_and_second_run_changes_nothing(spark, sf001
     assert versioned.read_current(spark, live_root, ACTIVITY_DOCS).count() == live1.count()
 
 
-def test_one_pass_backfill_equals_daily_runs_in_turn(spark, sf001):
+@pytest.mark.parametrize("folder,first,last", [
+    ("sf0.01", dt.date(2024, 2, 1), dt.date(2024, 3, 15)),
+    ("odd", dt.date(2024, 4, 20), dt.date(2024, 5, 10)),
+])
+def test_one_pass_backfill_equals_daily_runs_in_turn(spark, data_root, folder, first, last):
     """Brute force: replay every daily run on the tables the previous run left."""
-    first, last = dt.date(2024, 2, 1), dt.date(2024, 3, 15)
+    sf001 = f"{data_root}/{folder}"
     live_root, arch_root = work_path(spark, "live"), work_path(spark, "arch")
     versioned.seed(spark, live_root, spark.read.parquet(f"{sf001}/activity_docs.parquet"))
     versioned.seed(spark, arch_root, spark.read.parquet(f"{sf001}/archived_docs.parquet"))
@@ -99,8 +105,15 @@ def test_one_pass_backfill_equals_daily_runs_in_turn(spark, sf001):
         if n:
             expected[day.isoformat()] = n
         day += dt.timedelta(days=1)
-    got = jobs.archive_backfill(spark, sf001, first.isoformat(), last.isoformat()).collect()
+    roots = work_path(spark, "b-live"), work_path(spark, "b-arch")
+    got = jobs.backfill_archival(spark, spark.read.parquet(f"{sf001}/activity_docs.parquet"),
+                                 spark.read.parquet(f"{sf001}/archived_docs.parquet"), first, last,
+                                 *roots, work_path(spark, "b-reports")).collect()
     assert {r.date: r.archived_users_count for r in got} == expected
+    for mine, theirs, schema in [(roots[0], live_root, ACTIVITY_DOCS), (roots[1], arch_root, ARCHIVED_DOCS)]:
+        a = sorted(map(tuple, versioned.read_current(spark, mine, schema).select("_id", "user_id", "device").collect()))
+        b = sorted(map(tuple, versioned.read_current(spark, theirs, schema).select("_id", "user_id", "device").collect()))
+        assert a == b
 
 
 def test_json_documents_read_with_declared_schema(spark, tmp_path):

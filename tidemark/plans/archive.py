@@ -122,19 +122,19 @@ def archive_inactive_users(spark: SparkSession, data_dir: str, as_of=AS_OF) -> D
     return versioned.read_current_or(spark, archive_root, archived, ARCHIVED_DOCS)
 
 
-def archive_backfill(spark: SparkSession, data_dir: str, first="2024-02-01", last="2024-07-01") -> DataFrame:
-    """Daily archival for every date of a range in turn, computed in one pass.
+def backfill_archival(spark: SparkSession, live: DataFrame, archived: DataFrame, first, last,
+                      live_root: str, archive_root: str, report_dir: str) -> DataFrame:
+    """Daily archival for every date from ``first`` to ``last`` in turn, computed in one pass.
 
     Each user's archival run is found by :func:`archive.first_archive_dates`;
     the reports per run date, the final archive and the final live table are
-    then written once each.
+    then written once each.  Returns the reports, one row per run that moved
+    users.
     """
-    live = _live(spark, data_dir)
     firsts = pin(archive.first_archive_dates(live, first, last))
     users = broadcast_if_small(firsts.select("user_id"))
     report = (firsts.groupBy("archive_date").agg(F.count(F.lit(1)).alias("archived_users_count"))
               .select(F.date_format("archive_date", "yyyy-MM-dd").alias("date"), "archived_users_count"))
-    report_dir = work_path(spark, "archive_reports")
     staging = f"{report_dir}/_staging"
     report.repartition("date").write.partitionBy("date").json(staging)
     for name in list_dir(spark, staging):
@@ -142,14 +142,20 @@ def archive_backfill(spark: SparkSession, data_dir: str, first="2024-02-01", las
             day = name.split("=", 1)[1]
             rename(spark, f"{staging}/{name}", f"{report_dir}/{dated_name(REPORT_PREFIX, day, REPORT_SUFFIX)}")
     moved = archive.documents_of_users(live, users)
-    archive_root, live_root = work_path(spark, "archived_docs"), work_path(spark, "live_docs")
-    versioned.publish(archive.upsert_by_key(_archived(spark, data_dir), moved, "_id"), archive_root)
+    versioned.publish(archive.upsert_by_key(archived, moved, "_id"), archive_root)
     versioned.publish(archive.documents_not_of_users(live, users), live_root)
     files = spark.read.json(f"{report_dir}/{REPORT_PREFIX}*{REPORT_SUFFIX}", schema="archived_users_count BIGINT")
     stamp = F.regexp_extract(F.input_file_name(), REPORT_PREFIX + r"(\d{4}-\d{2}-\d{2})", 1)
     return files.select(stamp.alias("date"), "archived_users_count")
 
 
+def archive_backfill(spark: SparkSession, data_dir: str, first="2024-02-01", last="2024-07-01") -> DataFrame:
+    """Daily archival for every date of a range in turn, on new versions of the two tables."""
+    return backfill_archival(spark, _live(spark, data_dir), _archived(spark, data_dir), first, last,
+                             work_path(spark, "live_docs"), work_path(spark, "archived_docs"),
+                             work_path(spark, "archive_reports"))
+
+
 # --- equivalent SQL (DuckDB) -------------------------------------------------------------------
 # Cutoffs for the run at 2024-05-01 00:00:00: registered by 2024-04-01, inactive since 2024-04-17.
 
