@@ -83,11 +83,24 @@ def assign_ids(rows: DataFrame, start_id: int = 1, bucket_width: int | None = No
     return numbered.withColumn("id", (F.col("_n") + F.lit(start_id - 1)).cast("long")).drop("_n")
 
 
-def audit_changes(versions: DataFrame, start_id: int = 1, fields: Sequence[str] = FIELDS,
+def derived_ids(rows: DataFrame, seq_base: int = 0) -> DataFrame:
+    """Add ``id = (seq - seq_base) * 4 + field_rank + 1``: distinct, positive, stable ids.
+
+    Each update has one ``seq`` and at most three changed fields, so the ids
+    never collide; they need no shuffle, and auditing a version again gives
+    the same ids.  ``seq_base`` must be at most the lowest ``seq`` (0 when
+    sequence numbers are non-negative).  :func:`assign_ids` gives dense ids
+    in the same order instead.
+    """
+    return rows.withColumn("id", ((F.col("seq") - F.lit(seq_base)) * 4 + F.col("field_rank") + 1).cast("long"))
+
+
+def audit_changes(versions: DataFrame, fields: Sequence[str] = FIELDS,
                   bucket_width: int | None = None) -> DataFrame:
-    """Audit log rows shaped like the ``users_audit`` table, ids numbered from ``start_id``."""
+    """Audit log rows shaped like the ``users_audit`` table, with ids from :func:`derived_ids`."""
     bounds = value_range(versions, "seq") if bucket_width is None else None
-    rows = assign_ids(audit_rows(versions, fields, bucket_width, bounds), start_id, bucket_width, bounds)
+    base = min(0, bounds[0]) if bounds and bounds[0] is not None else 0
+    rows = derived_ids(audit_rows(versions, fields, bucket_width, bounds), base)
     return rows.select(*AUDIT_COLUMNS)
 
 

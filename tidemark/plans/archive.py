@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import dated_name
 from tidemark.operators import archive
-from tidemark.session import broadcast_if_small, list_dir, pin, rename, work_path
+from tidemark.session import broadcast_if_small, list_dir, pin, rename_many, work_path
 from tidemark.sources import exports, versioned
 from tidemark.sources.documents import read_documents
 from tidemark.sources.tables import ACTIVITY_DOCS, ARCHIVED_DOCS, table_path
@@ -137,10 +137,9 @@ def backfill_archival(spark: SparkSession, live: DataFrame, archived: DataFrame,
               .select(F.date_format("archive_date", "yyyy-MM-dd").alias("date"), "archived_users_count"))
     staging = f"{report_dir}/_staging"
     report.repartition("date").write.partitionBy("date").json(staging)
-    for name in list_dir(spark, staging):
-        if name.startswith("date="):
-            day = name.split("=", 1)[1]
-            rename(spark, f"{staging}/{name}", f"{report_dir}/{dated_name(REPORT_PREFIX, day, REPORT_SUFFIX)}")
+    rename_many(spark, [(f"{staging}/{name}",
+                         f"{report_dir}/{dated_name(REPORT_PREFIX, name.split('=', 1)[1], REPORT_SUFFIX)}")
+                        for name in list_dir(spark, staging) if name.startswith("date=")])
     moved = archive.documents_of_users(live, users)
     versioned.publish(archive.upsert_by_key(archived, moved, "_id"), archive_root)
     versioned.publish(archive.documents_not_of_users(live, users), live_root)

@@ -11,7 +11,7 @@ from tidemark.functions.text import dated_name
 from tidemark.functions.time import as_date
 from tidemark.operators import audit
 from tidemark.operators.numbering import value_range
-from tidemark.session import list_dir, path_exists, rename, work_path
+from tidemark.session import list_dir, rename_many, work_path
 from tidemark.sources import exports
 from tidemark.sources.tables import USER_VERSIONS, read_table
 from tidemark.streaming import jobs as streams
@@ -37,27 +37,15 @@ def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.field_changes(pairs).select("user_id", "seq", "field_changed", "old_value", "new_value")
 
 
-def append_audit(spark: SparkSession, rows: DataFrame, audit_root: str,
-                 seq_bounds: tuple | None = None) -> DataFrame:
-    """Append audit rows (without ids) to the audit table, continuing its id sequence.
-
-    Ids continue after the table's highest id, like a serial column.
-    """
-    start = 1
-    if path_exists(spark, audit_root):
-        top = spark.read.schema(AUDIT_SCHEMA).parquet(audit_root).agg(F.max("id")).first()[0]
-        start = (top or 0) + 1
-    numbered = audit.assign_ids(rows, start_id=start, seq_bounds=seq_bounds)
-    numbered.select(*audit.AUDIT_COLUMNS).write.mode("append").parquet(audit_root)
+def append_audit(spark: SparkSession, rows: DataFrame, audit_root: str) -> DataFrame:
+    """Append audit rows to the audit table at ``audit_root`` (created if absent) and read it back."""
+    rows.select(*audit.AUDIT_COLUMNS).write.mode("append").parquet(audit_root)
     return spark.read.schema(AUDIT_SCHEMA).parquet(audit_root)
 
 
 def audit_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every update of the change feed into a new audit table and read it back."""
-    root = work_path(spark, "users_audit")
-    versions = _versions(spark, data_dir)
-    bounds = value_range(versions, "seq")
-    return append_audit(spark, audit.audit_rows(versions, seq_bounds=bounds), root, bounds)
+    return append_audit(spark, _audit_table(spark, data_dir), work_path(spark, "users_audit"))
 
 
 def assign_audit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,16 +105,17 @@ def export_range(audit_rows: DataFrame, out_dir: str, first, last) -> list[str]:
     for name in list_dir(spark, staging):
         if name.startswith("export_date="):
             written[name.split("=", 1)[1]] = f"{staging}/{name}"
-    paths = []
+    paths, moves = [], []
     day = first_d
     while day <= last_d:
         target = f"{out_dir}/{dated_name(EXPORT_PREFIX, day, EXPORT_SUFFIX)}"
         if day.isoformat() in written:
-            rename(spark, written[day.isoformat()], target)
+            moves.append((written[day.isoformat()], target))
         else:
             exports.write_header_only_csv(spark, target, list(audit.AUDIT_COLUMNS))
         paths.append(target)
         day += _dt.timedelta(days=1)
+    rename_many(spark, moves)
     return paths
 
 
@@ -163,7 +152,8 @@ def audit_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- equivalent SQL (DuckDB) -------------------------------------------------------------------
 # Pairs by LAG over each id's distinct versions and one UNION ALL branch per field, the
-# direct shape of the definitions; ids are numbered in (seq, field) order.
+# direct shape of the definitions; ids are derived from (seq, field), dense ids numbered in
+# (seq, field) order.
 
 _PAIRS = """
 v AS (SELECT DISTINCT ON (id, seq) * FROM user_versions),
@@ -186,8 +176,9 @@ c AS (
   SELECT id, new_seq, 2, 'role', old_role, new_role, updated_at, changed_by
   FROM pairs WHERE old_role IS DISTINCT FROM new_role),
 a AS (
-  SELECT CAST(row_number() OVER (ORDER BY seq, field_rank) AS BIGINT) AS id, user_id, seq, field_rank,
-         updated_at AS changed_at, changed_by, field_changed, old_value, new_value FROM c)"""
+  SELECT CAST((seq - least(0, (SELECT min(seq) FROM user_versions))) * 4 + field_rank + 1 AS BIGINT) AS id,
+         user_id, seq, field_rank, updated_at AS changed_at, changed_by, field_changed, old_value, new_value
+  FROM c)"""
 
 PAIR_VERSIONS_SQL = f"WITH {_PAIRS} SELECT * FROM pairs"
 
@@ -198,7 +189,7 @@ AUDIT_USER_CHANGES_SQL = f"""WITH {_CHANGES}
 SELECT id, user_id, changed_at, changed_by, field_changed, old_value, new_value FROM a"""
 
 ASSIGN_AUDIT_IDS_SQL = f"""WITH {_CHANGES}
-SELECT id, user_id, seq, field_changed FROM a"""
+SELECT CAST(row_number() OVER (ORDER BY seq, field_rank) AS BIGINT) AS id, user_id, seq, field_changed FROM a"""
 
 PREVIOUS_DAY_CHANGES_SQL = f"""WITH {_CHANGES}
 SELECT id, user_id, changed_at, changed_by, field_changed, old_value, new_value FROM a

@@ -104,3 +104,17 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def rename_many(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Rename each ``(src, dst)`` pair; all destinations share one parent folder, made once."""
+    if not moves:
+        return
+    jvm = spark.sparkContext._jvm
+    fs, first_dst = hadoop_fs(spark, moves[0][1])
+    parent = first_dst.getParent()
+    if parent is not None:
+        fs.mkdirs(parent)
+    for src, dst in moves:
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)):
+            raise OSError(f"could not rename {src} to {dst}")

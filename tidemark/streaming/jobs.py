@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.audit import AUDIT_COLUMNS, FIELDS, distinct_versions, field_changes, pair_versions
+from tidemark.operators.audit import (AUDIT_COLUMNS, FIELDS, derived_ids, distinct_versions, field_changes,
+                                      pair_versions)
 from tidemark.operators.relay import decode_records
 from tidemark.operators.retention import retention_from_user_days
 from tidemark.operators.rollup import DEFAULT_LG_K, compact_states, rollup_states
@@ -272,8 +273,9 @@ def audit_stream(changes: DataFrame, store_path: str, audit_path: str, checkpoin
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
     """The audit table kept by :func:`audit_stream`, with ids derived from ``(seq, field)``.
 
-    Ids are ``4 * seq + field_rank + 1``: distinct, stable across batches and
-    restarts, and positive for non-negative sequence numbers.
+    Ids are those of :func:`tidemark.operators.audit.derived_ids` with base 0:
+    distinct, stable across batches and restarts, equal to the batch audit's
+    ids, and positive for non-negative sequence numbers.
     """
     touched_path = f"{audit_path}_touched"
     if not path_exists(spark, audit_path):
@@ -283,5 +285,4 @@ def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
               .groupBy("seq").agg(F.max("batch_id").alias("batch_id")))
     frags = read_batches(spark, audit_path, FRAGMENT_SCHEMA)
     rows = frags.join(latest, ["seq", "batch_id"], "left_semi")
-    return rows.select((F.col("seq") * 4 + F.col("field_rank") + 1).cast("long").alias("id"),
-                       "user_id", "changed_at", "changed_by", "field_changed", "old_value", "new_value")
+    return derived_ids(rows).select(*AUDIT_COLUMNS)
