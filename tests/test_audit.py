@@ -84,8 +84,8 @@ def test_bucketed_helpers_equal_plain_windows(spark, width):
         "k", "s", F.row_number().over(w).alias("rn"), F.lag("s").over(w).alias("p"),
         F.count(F.lit(1)).over(Window.partitionBy("k")).alias("n")).collect()}
     bucket = spread_bucket(df, "s", width) if width is None else seq_bucket("s", width)
-    numbered = number_rows(df, ["k"], ["s"], bucket, name="rn", total="n").collect()
-    prev = previous_row(df, ["k"], "s", ["s"], bucket).collect()
+    numbered = number_rows(df, ["k"], ["s"], bucket, name="rn", total="n", hot_rows=None).collect()
+    prev = previous_row(df, ["k"], "s", ["s"], bucket, hot_rows=None).collect()
     assert {(r.k, r.s): (r.rn, r.n) for r in numbered} == {k: (v[0], v[2]) for k, v in plain.items()}
     assert {(r.k, r.s): (r.prev.s if r.prev else None) for r in prev} == {k: v[1] for k, v in plain.items()}
     glob = number_rows(df, [], ["s"], bucket, name="g").collect()
@@ -93,6 +93,17 @@ def test_bucketed_helpers_equal_plain_windows(spark, width):
     assert [r.s for r in sorted(glob, key=lambda r: r.g)] == sorted(r[1] for r in rows)
 
 
+def test_group_size_check_picks_the_plain_window_only_below_the_bound(spark):
+    from tidemark.operators.numbering import largest_group
+
+    df = spark.createDataFrame([("hot", i) for i in range(30)] + [("a", 1)], "k STRING, s BIGINT")
+    assert largest_group(df, ["k"]) == 30
+    for hot_rows in (None, 10, 100):
+        got = number_rows(df, ["k"], ["s"], seq_bucket("s", 7), name="rn", total="n", hot_rows=hot_rows)
+        assert sorted((r.k, r.s, r.rn, r.n) for r in got.collect()) == sorted(
+            [("hot", i, i + 1, 30) for i in range(30)] + [("a", 1, 1, 1)])
+
+
 def test_sparse_sequence_numbers_give_bounded_buckets(spark):
     df = spark.createDataFrame([(i * 10**15 + 7,) for i in range(1, 2000)], "s BIGINT")
     buckets = df.select(spread_bucket(df, "s", None, target=16).alias("b")).distinct().count()

@@ -44,8 +44,10 @@ def test_bucketed_numbering_and_lag_equal_plain_windows(spark, keys, width, gaps
     plain = {(r.k, r.s): (r.rn, r.p) for r in df.select(
         "k", "s", F.row_number().over(w).alias("rn"), F.lag("s").over(w).alias("p")).collect()}
     bucket = seq_bucket("s", width)
-    got_rn = {(r.k, r.s): r.rn for r in number_rows(df, ["k"], ["s"], bucket, name="rn").collect()}
-    got_p = {(r.k, r.s): (r.prev.s if r.prev else None)
-             for r in previous_row(df, ["k"], "s", ["s"], bucket).collect()}
-    assert got_rn == {k: v[0] for k, v in plain.items()}
-    assert got_p == {k: v[1] for k, v in plain.items()}
+    for hot_rows in (None, 10**9):  # always bucketed; plain window (no group is large)
+        got_rn = {(r.k, r.s): r.rn
+                  for r in number_rows(df, ["k"], ["s"], bucket, name="rn", hot_rows=hot_rows).collect()}
+        got_p = {(r.k, r.s): (r.prev.s if r.prev else None)
+                 for r in previous_row(df, ["k"], "s", ["s"], bucket, hot_rows=hot_rows).collect()}
+        assert got_rn == {k: v[0] for k, v in plain.items()}
+        assert got_p == {k: v[1] for k, v in plain.items()}

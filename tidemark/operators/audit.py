@@ -36,7 +36,9 @@ def pair_versions(versions: DataFrame, fields: Sequence[str] = FIELDS,
     with very many versions over several tasks.  Repeated deliveries of a
     version (rows equal in ``seq``) are dropped there, next to their copy.
     """
-    bucket = spread_bucket(versions, "seq", bucket_width, bounds=seq_bounds)
+    def bucket():
+        return spread_bucket(versions, "seq", bucket_width, bounds=seq_bounds)
+
     with_prev = previous_row(versions, ["id"], "seq", ["seq", *fields], bucket, drop_repeats=True)
     pairs = with_prev.where(F.col("prev").isNotNull())
     cols = [F.col("id"), F.col("prev.seq").alias("old_seq"), F.col("seq").alias("new_seq")]

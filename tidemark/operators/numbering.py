@@ -2,7 +2,9 @@
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to
 one task; a key holding a third of the data then holds a third of the work.
-Both helpers here split each key's run into *buckets* — a coarse,
+When a key's group is larger than one task should hold (checked with a
+partial-aggregated count), both helpers here split each key's run into
+*buckets* — a coarse,
 non-decreasing function of the order such as ``seq div 65536`` — and window
 over ``(key, bucket)`` instead.  What crosses bucket borders (row offsets, the
 last row of the previous bucket) is computed on a table with one row per
@@ -24,6 +26,23 @@ from pyspark.sql import functions as F
 # tables that cross bucket borders hold at most this many rows per key.
 TARGET_BUCKETS = 4096
 
+# Largest group one window task may hold; above it, groups are split into buckets.
+HOT_KEY_ROWS = 5_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest group of ``keys``: a partial-aggregated count, one number to the driver."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def _needs_buckets(df: DataFrame, keys: Sequence[str], hot_rows: int | None) -> bool:
+    return not keys or hot_rows is None or largest_group(df, keys) > hot_rows
+
+
+def _resolve(bucket):
+    return bucket() if callable(bucket) else bucket
+
 
 def seq_bucket(order_col: str, width: int) -> Column:
     """``floor(order_col / width)``: a bucket function for a numeric order column."""
@@ -59,15 +78,24 @@ def _key_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Co
     return [left[k] == right[k] for k in keys]
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket: Column,
-                name: str = "row_number", total: str | None = None) -> DataFrame:
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket,
+                name: str = "row_number", total: str | None = None,
+                hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Add ``name`` = 1, 2, ... along ``order`` within each group of ``keys``.
 
     ``keys`` may be empty for one global numbering.  ``total``, if given,
     receives the size of the row's group.  Key columns must not be NULL.
+    ``bucket`` is a Column or a function returning one.  When no group has
+    more than ``hot_rows`` rows a plain window is used; ``hot_rows=None``
+    always splits groups into buckets.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
+    if not _needs_buckets(df, keys, hot_rows):
+        out = df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+        if total:
+            out = out.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long"))
+        return out
+    b = df.withColumn("_bucket", _resolve(bucket))
     local = b.withColumn("_local", F.row_number().over(
         Window.partitionBy(*keys, "_bucket").orderBy(*order)))
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -86,7 +114,8 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str],
-                 bucket: Column, name: str = "prev", drop_repeats: bool = False) -> DataFrame:
+                 bucket, name: str = "prev", drop_repeats: bool = False,
+                 hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Add ``name``: a struct of ``cols`` from the previous row of the same key along ``order_col``.
 
     The first row of a key gets NULL.  Rows are windowed per ``(key, bucket)``;
@@ -99,11 +128,18 @@ def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Seque
     With ``drop_repeats``, rows whose previous row has the same ``order_col``
     value are dropped: they are repeated deliveries of that row, which sort
     next to it, so no separate de-duplication shuffle is needed.  ``cols``
-    must then include ``order_col``.
+    must then include ``order_col``.  ``bucket`` and ``hot_rows`` are as in
+    :func:`number_rows`: without a group above ``hot_rows`` rows, one plain
+    window per key does the work.
     """
     keys = list(keys)
     packed = F.struct(*[F.col(c) for c in cols])
-    b = df.withColumn("_bucket", bucket)
+    if not _needs_buckets(df, keys, hot_rows):
+        out = df.withColumn(name, F.lag(packed).over(Window.partitionBy(*keys).orderBy(order_col)))
+        if drop_repeats:
+            out = out.where(~F.col(f"{name}.{order_col}").eqNullSafe(F.col(order_col)))
+        return out
+    b = df.withColumn("_bucket", _resolve(bucket))
     w = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
     lagged = (b.withColumn("_prev", F.lag(packed).over(w))
               .withColumn("_is_tail", F.lead(F.lit(1)).over(w).isNull()))

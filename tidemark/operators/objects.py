@@ -28,7 +28,7 @@ def load_objects(puts: DataFrame) -> DataFrame:
 def object_versions(puts: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """Every put with its ``version`` (1 for a key's lowest seq) and ``is_current``."""
     meta = puts.select(object_key("path").alias("object_key"), "seq", "length", "last_modified")
-    numbered = number_rows(meta, ["object_key"], ["seq"], spread_bucket(meta, "seq", bucket_width),
+    numbered = number_rows(meta, ["object_key"], ["seq"], lambda: spread_bucket(meta, "seq", bucket_width),
                            name="version", total="_versions")
     return numbered.select("object_key", "seq", F.col("version").cast("int").alias("version"),
                            (F.col("version") == F.col("_versions")).alias("is_current"),
