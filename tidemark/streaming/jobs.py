@@ -14,6 +14,8 @@ Readers of these tables see the union of all batch folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,8 +35,9 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    # A unique name, so the same job can run more than once in a session at a time.
     writer = (stream.writeStream.foreachBatch(fn)
-              .option("checkpointLocation", checkpoint).queryName(name))
+              .option("checkpointLocation", checkpoint).queryName(f"{name}_{uuid.uuid4().hex[:8]}"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
