@@ -44,7 +44,12 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: st
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """All batch folders of a streaming output table, with their ``batch_id`` column."""
+    """All batch folders of a streaming output table, with their ``batch_id`` column.
+
+    Before the first batch is written the table is empty (given a ``schema``).
+    """
+    if schema is not None and not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(root)
 
@@ -147,12 +152,12 @@ def maintain_active_days(events: DataFrame, user_days_path: str, checkpoint: str
         pairs.sortWithinPartitions("event_date", "user_id").write.mode("overwrite").parquet(path)
         if report_path is None:
             return
-        written = spark_of(batch).read.schema("user_id BIGINT, event_date DATE").parquet(path)
+        written = batch.sparkSession.read.schema("user_id BIGINT, event_date DATE").parquet(path)
         lo, hi = written.agg(F.min("event_date"), F.max("event_date")).first()
         if lo is None:
             return
         first = F.date_sub(F.lit(lo), horizon_days)
-        days = (read_batches(spark_of(batch), user_days_path, USER_DAY_SCHEMA)
+        days = (read_batches(batch.sparkSession, user_days_path, USER_DAY_SCHEMA)
                 .where((F.col("batch_id") <= batch_id)
                        & F.col("event_date").between(first, F.date_add(F.lit(hi), horizon_days))))
         report = retention_from_user_days(days, horizon_days).where(
@@ -162,10 +167,6 @@ def maintain_active_days(events: DataFrame, user_days_path: str, checkpoint: str
     return _start(events, write_days, checkpoint, available_now, "maintain_active_days")
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def current_retention(spark: SparkSession, report_path: str) -> DataFrame:
     """The report kept by :func:`maintain_active_days`: each cohort's row from the latest batch that refreshed it."""
     rows = read_batches(spark, report_path, REPORT_SCHEMA)
