@@ -211,3 +211,12 @@ def test_daily_reports_against_exact_counts(spark, data_root, folder, job):
         e = exact[(r.event_date, r.event_type)]
         assert (r.total_spent, r.total_actions) == (e.total_spent, e.total_actions)
         assert _within(r.unique_users, e.unique_users)
+
+
+def test_states_of_different_precision_still_merge(spark):
+    rows = [(u, "a", 1, _ts(2024, 1, 1, 1), _ts(2024, 1, 1, 1)) for u in range(50)]
+    events = spark.createDataFrame(rows, EVENTS)
+    old = rollup.rollup_states(events.where("user_id < 30"), lg_k=12)
+    new = rollup.rollup_states(events.where("user_id >= 20"), lg_k=14)
+    out = rollup.finalize_states(old.union(new)).collect()
+    assert [(r.unique_users, r.total_actions) for r in out] == [(50, 60)]

@@ -9,6 +9,8 @@ order-independent.  Unique-user counts are therefore estimates, within about
 
 Every aggregation here runs as partial (map-side) plus final aggregation, so a
 user or a day holding a large share of the rows costs no more than any other.
+Unions accept sketches of different ``lg_k`` (states kept across a precision
+change stay mergeable; the union takes the smaller one).
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ def rollup_states(events: DataFrame, lg_k: int = DEFAULT_LG_K, extra_keys: Seque
 def compact_states(states: DataFrame, keys: Sequence[str] = STATE_KEYS) -> DataFrame:
     """Fold state rows with equal ``keys`` into one row that stays mergeable."""
     return (states.groupBy(*keys)
-            .agg(F.hll_union_agg("user_unique").alias("user_unique"),
+            .agg(F.hll_union_agg("user_unique", True).alias("user_unique"),
                  F.sum("points_spent_sum").cast("long").alias("points_spent_sum"),
                  F.sum("actions_count").cast("long").alias("actions_count")))
 
@@ -48,7 +50,7 @@ def compact_states(states: DataFrame, keys: Sequence[str] = STATE_KEYS) -> DataF
 def finalize_states(states: DataFrame, keys: Sequence[str | Column] = STATE_KEYS, order: bool = True) -> DataFrame:
     """Merge states per ``keys`` into ``unique_users`` (estimate), ``total_spent`` and ``total_actions``."""
     out = (states.groupBy(*keys)
-           .agg(F.hll_sketch_estimate(F.hll_union_agg("user_unique")).cast("long").alias("unique_users"),
+           .agg(F.hll_sketch_estimate(F.hll_union_agg("user_unique", True)).cast("long").alias("unique_users"),
                 F.sum("points_spent_sum").cast("long").alias("total_spent"),
                 F.sum("actions_count").cast("long").alias("total_actions")))
     if order:
@@ -91,7 +93,7 @@ def monthly_metrics(states: DataFrame) -> DataFrame:
 def daily_metrics_all_types(states: DataFrame) -> DataFrame:
     """Per day over all event types together, merged from the per-type states."""
     return (states.groupBy("event_date")
-            .agg(F.hll_sketch_estimate(F.hll_union_agg("user_unique")).cast("long").alias("unique_users"),
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("user_unique", True)).cast("long").alias("unique_users"),
                  F.sum("actions_count").cast("long").alias("total_actions"))
             .orderBy("event_date"))
 
