@@ -8,7 +8,7 @@ import pytest
 
 from tidemark.operators import archive
 from tidemark.plans import archive as jobs
-from tidemark.session import work_path
+from tidemark.session import path_exists, work_path
 from tidemark.sources import versioned
 from tidemark.sources.tables import ACTIVITY_DOCS, ARCHIVED_DOCS
 
@@ -83,8 +83,14 @@ def test_run_moves_documents_reports_and_second_run_changes_nothing(spark, sf001
     assert {r._id for r in live1.select("_id").union(arch1.select("_id")).collect()} == ids
     report = spark.read.json(f"{reports}/archive_report_users_2024-05-01.json").collect()
     assert [(r.date, r.archived_users_count) for r in report] == [("2024-05-01", moved)]
-    assert jobs.run_archival(spark, live_root, arch_root, work_path(spark, "reports"), AS_OF) == 0
-    assert versioned.read_current(spark, live_root, ACTIVITY_DOCS).count() == live1.count()
+    second_reports = work_path(spark, "reports")
+    versions_before = (versioned.current_version_path(spark, live_root),
+                       versioned.current_version_path(spark, arch_root))
+    assert jobs.run_archival(spark, live_root, arch_root, second_reports, AS_OF) == 0
+    # Nothing qualifies on the rerun: no new table versions and no report.
+    assert (versioned.current_version_path(spark, live_root),
+            versioned.current_version_path(spark, arch_root)) == versions_before
+    assert not path_exists(spark, second_reports)
 
 
 @pytest.mark.parametrize("folder,first,last", [
