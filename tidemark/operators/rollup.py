@@ -110,3 +110,13 @@ def late_arrivals(events: DataFrame) -> DataFrame:
                  F.count_if(delay > 0).alias("late_rows"),
                  F.max(F.greatest(delay, F.lit(0))).alias("max_delay_days"))
             .orderBy("event_date"))
+
+
+def weekly_metrics_exact(events: DataFrame) -> DataFrame:
+    """Per ISO week (starting Monday, UTC dates) and event type: exact distinct users, points, actions."""
+    week = F.trunc(utc_date("event_time"), "week")
+    return (events.groupBy(week.alias("week_start"), "event_type")
+            .agg(F.count_distinct("user_id").alias("active_users"),
+                 F.sum("points_spent").cast("long").alias("total_spent"),
+                 F.count(F.lit(1)).alias("total_actions"))
+            .orderBy("week_start", "event_type"))

@@ -79,6 +79,11 @@ def monthly_event_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.monthly_metrics(rollup.rollup_states(_events(spark, data_dir, EVENT_COLUMNS)))
 
 
+def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact active users, points and actions per ISO week and event type."""
+    return rollup.weekly_metrics_exact(_events(spark, data_dir, EVENT_COLUMNS))
+
+
 def daily_unique_users_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily uniques over all event types, merged from the per-type states."""
     return rollup.daily_metrics_all_types(rollup.rollup_states(_events(spark, data_dir, EVENT_COLUMNS)))
@@ -293,6 +298,13 @@ SELECT t.day AS day0, CAST(h.horizon_days AS INTEGER) AS horizon_days, t.total A
 FROM t CROSS JOIN h LEFT JOIN n ON n.day0 = t.day AND n.horizon_days = h.horizon_days ORDER BY 1, 2
 """
 
+WEEKLY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(date_trunc('week', {_UTC_DATE}) AS DATE) AS week_start, event_type,
+       count(DISTINCT user_id) AS active_users, CAST(sum(points_spent) AS BIGINT) AS total_spent,
+       count(*) AS total_actions
+FROM user_events GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 NEW_USER_RETENTION_7D_SQL = f"""
 WITH {_USER_DAYS},
 f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id),
