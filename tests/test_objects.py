@@ -56,13 +56,15 @@ def test_expiry_is_inclusive_and_leaves_history_alone(spark):
 def test_files_load_in_bulk_with_base_name_keys(spark, tmp_path):
     from tidemark.sources.objects import read_files_as_puts
 
-    for folder, name, body in [("a", "x.txt", "1"), ("b", "x.txt", "22"), ("b", "y.bin", "333")]:
+    for i, (folder, name, body) in enumerate([("b", "x.txt", "22"), ("a", "x.txt", "1"), ("b", "y.bin", "333")]):
         os.makedirs(tmp_path / folder, exist_ok=True)
         (tmp_path / folder / name).write_text(body)
+        # Modification times in the listed order; the later file is the later put.
+        os.utime(tmp_path / folder / name, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     puts = read_files_as_puts(spark, str(tmp_path / "*" / "*"))
     cur = {r.object_key: bytes(r.content) for r in objects.current_objects(puts).collect()}
-    assert cur == {"x.txt": b"22", "y.bin": b"333"}
-    assert sorted(r.seq for r in puts.collect()) == [1, 2, 3]
+    assert cur == {"x.txt": b"1", "y.bin": b"333"}
+    assert sorted((r.seq, r.path.rsplit("/", 2)[-2]) for r in puts.collect()) == [(1, "b"), (2, "a"), (3, "b")]
 
 
 def test_put_objects_appends_to_the_object_table(spark, tmp_path):

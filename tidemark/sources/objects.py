@@ -12,20 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import utc_wall_clock
-from tidemark.operators.numbering import number_rows
+from tidemark.operators.numbering import number_rows, spread_bucket
 from tidemark.operators.objects import load_objects
 
 
 def read_files_as_puts(spark: SparkSession, src_glob: str, first_seq: int = 1) -> DataFrame:
     """Read files matching ``src_glob`` as put rows ``(seq, path, content, length, last_modified)``.
 
-    ``seq`` numbers the files in path order starting at ``first_seq``.  The
-    numbering runs on the file metadata only (one row per file, the same rows
-    Spark's own file listing already holds); contents are joined on afterwards.
+    ``seq`` numbers the files from ``first_seq`` in order of modification
+    time, then path, so a later file is a later put.  The numbering runs on
+    the file metadata only, split into buckets of modification time so no
+    task holds the whole listing; contents are joined on afterwards by path.
     """
     files = spark.read.format("binaryFile").load(src_glob)
-    meta = files.select("path", "modificationTime")
-    numbered = number_rows(meta, [], ["path"], bucket=F.lit(0), name="_n")
+    meta = files.select("path", F.unix_micros("modificationTime").alias("_mtime"))
+    numbered = number_rows(meta, [], ["_mtime", "path"], spread_bucket(meta, "_mtime"), name="_n")
     return (files.join(numbered.select("path", "_n"), "path")
             .select((F.col("_n") + F.lit(first_seq - 1)).cast("long").alias("seq"),
                     "path", "content", F.col("length").cast("long").alias("length"),
