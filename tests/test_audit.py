@@ -141,6 +141,16 @@ def test_csv_export_round_trips_awkward_values(spark):
         spark, empty, audit_jobs.AUDIT_SCHEMA).count() == 0
 
 
+def test_single_file_export_is_one_ordered_file(spark, sf001, tmp_path):
+    back = audit_jobs.export_audit_csv(spark, sf001, "2024-03-15", out_dir=str(tmp_path), single_file=True)
+    target = tmp_path / "user_audit_export_2024-03-15.csv"
+    assert target.is_file() and [p.name for p in tmp_path.iterdir()] == [target.name]
+    text = target.read_text(encoding="utf-8")
+    assert text.startswith("id,user_id,changed_at,changed_by,field_changed,old_value,new_value")
+    times = [r.changed_at for r in back.collect()]
+    assert times == sorted(times) and len(times) == audit_jobs.previous_day_changes(spark, sf001).count()
+
+
 def test_backfill_puts_each_row_in_the_export_of_the_next_day(spark, sf001):
     got = audit_jobs.audit_export_backfill(spark, sf001, "2024-03-01", "2024-03-10").collect()
     for r in got:

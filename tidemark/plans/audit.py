@@ -66,18 +66,21 @@ def previous_day_changes(spark: SparkSession, data_dir: str, as_of="2024-03-15")
 
 
 def export_audit_csv(spark: SparkSession, data_dir: str, as_of="2024-03-15",
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, single_file: bool = False) -> DataFrame:
     """Write the previous day's audit rows to ``user_audit_export_<as_of>.csv`` and read it back."""
     out_dir = out_dir or work_path(spark, "audit_exports")
-    path = export_day(_audit_table(spark, data_dir), out_dir, as_of)
+    path = export_day(_audit_table(spark, data_dir), out_dir, as_of, single_file)
     return exports.read_csv(spark, path, AUDIT_SCHEMA)
 
 
-def export_day(audit_rows: DataFrame, out_dir: str, as_of) -> str:
-    """Export one run date: the rows of the day before, ordered by change time, with a header."""
+def export_day(audit_rows: DataFrame, out_dir: str, as_of, single_file: bool = False) -> str:
+    """Export one run date: the rows of the day before, ordered by change time, with a header.
+
+    The export is a folder of ordered parts, or with ``single_file`` one file.
+    """
     path = f"{out_dir}/{dated_name(EXPORT_PREFIX, as_of, EXPORT_SUFFIX)}"
     rows = audit.previous_day_rows(audit_rows, "changed_at", as_of).select(*audit.AUDIT_COLUMNS)
-    exports.write_csv(rows, path, order_by=["changed_at"])
+    exports.write_csv(rows, path, order_by=["changed_at"], single_file=single_file)
     return path
 
 

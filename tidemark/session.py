@@ -118,3 +118,9 @@ def rename_many(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
     for src, dst in moves:
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same run."""
+    fs, jpath = hadoop_fs(spark, path)
+    fs.delete(jpath, True)

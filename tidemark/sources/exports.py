@@ -8,9 +8,11 @@ and readers accept line breaks inside quoted values.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import write_small_file
+from tidemark.session import list_dir, remove_own_folder, rename_many, write_small_file
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -32,14 +34,25 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", nullValue="\u0001", emptyValue="", mode="FAILFAST")
 
 
-def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
-    """Write ``df`` as CSV parts under ``path``; parts are in ``order_by`` order when given.
+def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = False) -> None:
+    """Write ``df`` as CSV under ``path``; rows are in ``order_by`` order when given.
 
-    An empty DataFrame still produces a part with the header line.
+    By default ``path`` is a folder of ordered parts written in parallel.  With
+    ``single_file`` the rows go through one writer into one file named
+    ``path``, for consumers that need a single file (the rows of one export
+    must then fit one task).  An empty DataFrame still gets the header line.
     """
     if order_by:
         df = df.orderBy(*order_by)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    if not single_file:
+        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        return
+    spark = df.sparkSession
+    staging = f"{path}.parts-{uuid.uuid4().hex[:8]}"
+    df.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(staging)
+    parts = [n for n in list_dir(spark, staging) if n.startswith("part-")]
+    rename_many(spark, [(f"{staging}/{parts[0]}", path)])
+    remove_own_folder(spark, staging)
 
 
 def write_header_only_csv(spark: SparkSession, path: str, columns: list[str]) -> None:
