@@ -144,7 +144,8 @@ def test_csv_export_round_trips_awkward_values(spark):
 def test_single_file_export_is_one_ordered_file(spark, sf001, tmp_path):
     back = audit_jobs.export_audit_csv(spark, sf001, "2024-03-15", out_dir=str(tmp_path), single_file=True)
     target = tmp_path / "user_audit_export_2024-03-15.csv"
-    assert target.is_file() and [p.name for p in tmp_path.iterdir()] == [target.name]
+    # Hidden checksum files of the local file system aside, only the export remains.
+    assert target.is_file() and [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == [target.name]
     text = target.read_text(encoding="utf-8")
     assert text.startswith("id,user_id,changed_at,changed_by,field_changed,old_value,new_value")
     times = [r.changed_at for r in back.collect()]
