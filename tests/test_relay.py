@@ -126,3 +126,14 @@ def test_published_values_parse_back_to_their_rows(spark, data_root, folder):
     assert all(r.key is None for r in published)
     parsed = sorted((json.dumps(json.loads(bytes(r.value).decode("utf-8")), sort_keys=True) for r in published))
     assert parsed == sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in shaped)
+
+
+def test_ledger_relay_sends_once_without_updating_the_source(spark, sf001):
+    outbox = jobs.read_outbox(spark, sf001)
+    ledger, topic = work_path(spark, "ledger"), Topic("t", path=work_path(spark, "topic"))
+    first = jobs.relay_with_ledger(spark, outbox, ledger, topic)
+    assert first == relay.select_unsent(outbox).count()
+    assert jobs.relay_with_ledger(spark, outbox, ledger, topic) == 0
+    sent = sorted(map(tuple, jobs.parse_published(read_messages(spark, topic)).collect()), key=repr)
+    want = sorted(map(tuple, relay.to_message_fields(relay.select_unsent(outbox)).collect()), key=repr)
+    assert sent == want

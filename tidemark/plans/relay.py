@@ -7,11 +7,13 @@ publish to and read from Kafka.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import relay
-from tidemark.session import pin, work_path
+from tidemark.session import path_exists, pin, work_path
 from tidemark.sources import versioned
 from tidemark.sources.tables import LOGIN_OUTBOX, read_table
 from tidemark.sources.topics import Topic, publish_messages as publish, read_messages, stream_messages
@@ -73,6 +75,33 @@ def relay_once(spark: SparkSession, outbox_root: str, topic: Topic, initial: Dat
     return sent
 
 
+LEDGER_SCHEMA = "username STRING, event_type STRING, event_time TIMESTAMP_NTZ"
+
+
+def relay_with_ledger(spark: SparkSession, outbox: DataFrame, ledger_root: str, topic: Topic) -> int:
+    """Relay from an outbox Spark reads but cannot update, such as a JDBC table.
+
+    A row is sent when its flag is false and its key is not yet in the ledger
+    of sent keys at ``ledger_root``.  The rows to send are pinned, published,
+    and then their keys are appended to the ledger as one new folder, so a
+    rerun sends nothing new (at least once, as with flags).  Returns the
+    number of messages sent.
+    """
+    unsent = relay.select_unsent(outbox)
+    if path_exists(spark, ledger_root):
+        ledger = spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(ledger_root)
+        done = ledger.select(*[F.col(k).alias(f"_l_{k}") for k in relay.KEY]).distinct()
+        cond = [unsent[k].eqNullSafe(done[f"_l_{k}"]) for k in relay.KEY]
+        unsent = unsent.join(done, cond, "left_anti")
+    pinned = pin(unsent)
+    sent = pinned.count()
+    if sent:
+        publish(relay.outbox_messages(pinned), topic)
+        (pinned.select(*relay.KEY).distinct().write.mode("errorifexists")
+         .parquet(f"{ledger_root}/run-{uuid.uuid4().hex[:12]}"))
+    return sent
+
+
 def relay_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the unsent rows of a copy of the outbox; returns the published messages, parsed."""
     outbox_root = work_path(spark, "login_outbox")
