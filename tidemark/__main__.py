@@ -1,7 +1,8 @@
 """Run one job from the command line and write its result.
 
-    spark-submit tidemark/__main__.py retention_7d --data-dir s3://bucket/tables \\
-        --out s3://bucket/reports/retention_7d --format parquet
+    zip -r tidemark.zip tidemark        # ships the package to the executors
+    spark-submit --py-files tidemark.zip tidemark/__main__.py retention_7d \\
+        --data-dir s3://bucket/tables --out s3://bucket/reports/retention_7d --format parquet
     python -m tidemark export_audit_csv --data-dir /data --param as_of=2024-03-15 --show 20
 
 Jobs are the public functions of ``tidemark.plans.*`` that take
