@@ -23,7 +23,7 @@ def read_documents(spark: SparkSession, path: str, schema: str | T.StructType |
     reader = spark.read.format(fmt)
     if schema is None:
         return reader.load(path)
-    declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    declared = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
     if fmt != "parquet":
         return reader.schema(declared).load(path)
     stored = spark.read.parquet(path).schema
