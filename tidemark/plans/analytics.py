@@ -164,9 +164,10 @@ def retained_daily_metrics(spark: SparkSession, data_dir: str, as_of="2024-07-15
 
 # --- streaming rollup -----------------------------------------------------------------------
 
-def stream_user_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``user_events`` table of ``data_dir`` as a file stream."""
-    reader = spark.readStream.schema(USER_EVENTS).option("pathGlobFilter", "user_events.parquet")
+def stream_user_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                       file_glob: str = "user_events.parquet") -> DataFrame:
+    """Event files of ``data_dir`` matching ``file_glob`` as a file stream (e.g. ``*.parquet`` for a landing folder)."""
+    reader = spark.readStream.schema(USER_EVENTS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir.rstrip("/"))
