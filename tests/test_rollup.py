@@ -220,3 +220,18 @@ def test_states_of_different_precision_still_merge(spark):
     new = rollup.rollup_states(events.where("user_id >= 20"), lg_k=14)
     out = rollup.finalize_states(old.union(new)).collect()
     assert [(r.unique_users, r.total_actions) for r in out] == [(50, 60)]
+
+
+def test_landing_folder_of_event_files_streams_to_the_batch_report(spark, sf001, tmp_path):
+    from tidemark.plans.analytics import stream_user_events
+    from tidemark.streaming import jobs
+
+    events = spark.read.parquet(f"{sf001}/user_events.parquet")
+    landing = tmp_path / "landing"
+    events.repartition(3).write.parquet(str(landing))
+    stream = stream_user_events(spark, str(landing), max_files_per_trigger=1, file_glob="*.parquet")
+    states = str(tmp_path / "states")
+    jobs.maintain_rollup(stream, states, str(tmp_path / "ckpt")).awaitTermination()
+    got = [tuple(r) for r in rollup.finalize_states(jobs.read_state_store(spark, states)).collect()]
+    assert got == [tuple(r) for r in rollup.daily_metrics(events).collect()]
+    assert len(jobs._batch_ids(spark, states)) == 3
