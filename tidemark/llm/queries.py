@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, packing, toxicity, vectors, warc
+from tidemark.llm import bpe, near_duplicates, packing, repeats, toxicity, vectors, warc
 from tidemark.session import work_path
 
 
@@ -58,3 +58,14 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.classify(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
     return scored.select("doc_id", F.col("toxicity")[0].alias("low_quality"), F.col("toxicity")[1].alias("toxic_score"),
                          (F.col("toxicity")[1] >= toxicity.THRESHOLD).alias("toxic"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group and number of similar documents of every document."""
+    return near_duplicates.join(read(spark, data_dir, "documents"))
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the byte strings of earlier documents."""
+    cut = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
