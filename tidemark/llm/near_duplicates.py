@@ -203,3 +203,9 @@ def join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     first = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("class_id"))
     return placed.join(first, "root", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), "links")
+
+
+def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group, the one of the smallest id."""
+    first = join(docs, id_col, text_col).where(F.col("class_id").eqNullSafe(F.col(id_col))).select(F.col(id_col).alias("kept_id")).distinct()
+    return docs.join(first, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates([id_col, text_col])

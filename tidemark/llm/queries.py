@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, near_duplicates, packing, repeats, toxicity, vectors, warc
+from tidemark.llm import bpe, katz, near_duplicates, packing, pii, repeats, toxicity, vectors, warc
 from tidemark.session import work_path
 
 
@@ -69,3 +69,16 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the byte strings of earlier documents."""
     cut = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document, with counts per kind."""
+    found = pii.find(read(spark, data_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.KINDS[:4]), F.sha2(pii.listed(F.col("base_spans")), 256).alias("base_sha256"),
+                        pii.listed(F.col("spans")).alias("spans"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a backoff model of the training documents."""
+    return katz.score(read(spark, data_dir, "documents"))

@@ -226,8 +226,24 @@ def _merge(spans: list) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` plus ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``."""
+def _whole(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans without the characters they cover in part."""
+    out = []
+    for a, b in spans:
+        while a < len(data) and data[a] & 0xC0 == 0x80:
+            a += 1
+        while b < len(data) and data[b] & 0xC0 == 0x80:
+            b -= 1
+        if a < b:
+            out.append((a, b))
+    return out
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
+    """All columns of ``docs`` plus ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
+
+    With ``whole_characters``, characters covered in part stay, so ``kept`` is valid UTF-8.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))
     rows = docs.select(doc.alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
@@ -241,7 +257,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         out = []
         for text, found in zip(texts, spans):
             data, last, parts, merged = text.encode("utf-8"), 0, [], list(_merge(found) if found is not None else ())
-            for a, b in merged:
+            for a, b in _whole(data, merged) if whole_characters else merged:
                 parts.append(data[last:a])
                 last = b
             kept = b"".join([*parts, data[last:]])
@@ -251,3 +267,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed = docs.select(F.struct("*").alias("row"), doc.alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     joined = keyed.join(spans, ["doc", "text_key"], "left")
     return joined.select("row", cut("text", "spans").alias("cut")).select("row.*", "cut.*")
+
+
+def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with each text cut down to what no earlier document holds."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    cut = remove_repeats(rows, "id", "text", whole_characters=True)
+    return cut.select(*[F.col("kept").cast("string").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

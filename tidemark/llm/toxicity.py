@@ -165,3 +165,9 @@ CATEGORIES = ["low_quality", "toxic"]
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score documents with a chain trained on their labelled part."""
     return score(docs, train(docs, label_categories(labels), CATEGORIES), CATEGORIES)
+
+
+def clean(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the toxic ones."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    return classify(rows, labels).where(F.col("toxicity")[len(CATEGORIES) - 1] < threshold).select("row.*")
