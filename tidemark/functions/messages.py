@@ -37,7 +37,11 @@ def parse_messages(records: DataFrame, value: str = "value") -> DataFrame:
     checks.)
     """
     raw = F.col(value).cast("string")
-    parsed = records.withColumns({"_raw": raw, "_doc": F.try_parse_json(raw)})
+    # The parser stops after one value; a closing mark shows whether the text held anything else.
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"#end"]')))
+    closed = (F.try_variant_get("_list", "$[1]", "string") == "#end") & F.variant_get("_list", "$[2]", "variant").isNull()
+    parsed = records.withColumns({"_raw": raw, "_list": listed}).withColumn(
+        "_doc", F.when(closed, F.variant_get("_list", "$[0]", "variant"))).drop("_list")
     fields = parsed.withColumns({
         "_doc_type": F.schema_of_variant("_doc"),
         "_user": F.variant_get("_doc", "$.user", "variant"),

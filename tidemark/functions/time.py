@@ -81,8 +81,8 @@ def shift_days(ts: Column | str, days: int) -> Column:
 def to_epoch_seconds(ts_ntz: Column | str) -> Column:
     """Seconds since 1970-01-01 of a UTC ``TIMESTAMP_NTZ`` reading, fraction kept."""
     ts = F.col(ts_ntz) if isinstance(ts_ntz, str) else ts_ntz
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts)
-    return micros.cast("double") / F.lit(1_000_000.0)
+    since = ts - F.lit(_EPOCH_NTZ).cast("timestamp_ntz")  # an interval of readings: no time zone is involved
+    return since.cast("interval second").cast("decimal(20,6)").cast("double")
 
 
 def instant_epoch_seconds(ts: Column | str) -> Column:

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import as_date, as_datetime, shift_days, utc_instant
+from tidemark.functions.time import as_date, as_datetime, utc_instant
 
 
 def expire_events(events: DataFrame, as_of, days: int = 30) -> DataFrame:
@@ -16,7 +16,7 @@ def expire_events(events: DataFrame, as_of, days: int = 30) -> DataFrame:
     Written as ``event_time > as_of - days`` so the bound is a constant the
     Parquet scan can use to skip row groups.
     """
-    cutoff = shift_days(utc_instant(as_of), -days)
+    cutoff = utc_instant(as_datetime(as_of) - _dt.timedelta(days=days))
     return events.where(F.col("event_time") > cutoff)
 
 

@@ -74,8 +74,12 @@ def spread_bucket(df: DataFrame | None, order_col: str, width: int | None = None
     return seq_bucket(order_col, width)
 
 
-def _key_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
-    return [left[k] == right[k] for k in keys]
+def _join_buckets(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a per-bucket table back on keys and bucket; NULL keys match."""
+    names = [*keys, "_bucket"]
+    table = table.withColumnsRenamed({k: f"_of_{k}" for k in names})
+    on = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in names]
+    return rows.join(table, on).drop(*[f"_of_{k}" for k in names])
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket,
@@ -84,7 +88,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     """Add ``name`` = 1, 2, ... along ``order`` within each group of ``keys``.
 
     ``keys`` may be empty for one global numbering.  ``total``, if given,
-    receives the size of the row's group.  Key columns must not be NULL.
+    receives the size of the row's group.  Rows with a NULL key form a group.
     ``bucket`` is a Column or a function returning one.  When no group has
     more than ``hot_rows`` rows a plain window is used; ``hot_rows=None``
     always splits groups into buckets.
@@ -106,7 +110,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
                    F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_total"),
     )
-    joined = local.join(offs, [*keys, "_bucket"])
+    joined = _join_buckets(local, offs, keys)
     out = joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
     if total:
         out = out.withColumn(total, F.col("_total").cast("long"))
@@ -147,7 +151,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Seque
     carry = tails.select(
         *keys, "_bucket",
         F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
-    joined = lagged.join(carry, [*keys, "_bucket"])
+    joined = _join_buckets(lagged, carry, keys)
     out = (joined.withColumn(name, F.coalesce(F.col("_prev"), F.col("_carry")))
            .drop("_bucket", "_prev", "_carry", "_is_tail"))
     if drop_repeats:

@@ -8,6 +8,7 @@ what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ def unique_users_over_range(spark: SparkSession, data_dir: str, start="2024-03-0
     row groups outside it.
     """
     lo = utc_instant(as_datetime(start))
-    hi = utc_instant(as_datetime(end)) + F.make_dt_interval(days=F.lit(1))
+    hi = utc_instant(as_datetime(end) + dt.timedelta(days=1))
     events = _events(spark, data_dir, EVENT_COLUMNS).where(
         (F.col("event_time") >= lo) & (F.col("event_time") < hi))
     states = rollup.states_in_range(rollup.rollup_states(events), start, end)
@@ -166,11 +167,11 @@ def retained_daily_metrics(spark: SparkSession, data_dir: str, as_of="2024-07-15
 
 def stream_user_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
                        file_glob: str = "user_events.parquet") -> DataFrame:
-    """Event files of ``data_dir`` matching ``file_glob`` as a file stream (e.g. ``*.parquet`` for a landing folder)."""
-    reader = spark.readStream.schema(USER_EVENTS).option("pathGlobFilter", file_glob)
+    """Event tables of ``data_dir`` matching ``file_glob``, each a file or a folder of parts, as a stream."""
+    reader = spark.readStream.schema(USER_EVENTS).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{file_glob}")
 
 
 def maintain_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import dated_name
 from tidemark.operators import archive
-from tidemark.session import broadcast_if_small, list_dir, pin, rename_many, work_path
+from tidemark.session import list_dir, pin, rename_many, work_path
 from tidemark.sources import exports, versioned
 from tidemark.sources.documents import read_documents
 from tidemark.sources.tables import ACTIVITY_DOCS, ARCHIVED_DOCS, table_path
@@ -56,9 +56,8 @@ def collect_document_ids(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Dat
 
 
 def _chosen_users(docs: DataFrame, as_of) -> DataFrame:
-    """The users to archive, fixed once: pinned, then broadcast when the count allows."""
-    users = pin(archive.find_inactive_users(docs, as_of).select("user_id"))
-    return broadcast_if_small(users)
+    """The users to archive, fixed once."""
+    return pin(archive.find_inactive_users(docs, as_of).select("user_id"))
 
 
 def documents_of_users(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -102,14 +101,13 @@ def run_archival(spark: SparkSession, live_root: str, archive_root: str, report_
     n_users = users.count()
     if n_users == 0:
         return 0
-    chosen = broadcast_if_small(users)
-    moved = archive.documents_of_users(live, chosen)
+    moved = archive.documents_of_users(live, users)
     current_archive = (versioned.read_current(spark, archive_root, ARCHIVED_DOCS) if initial_archive is None
                        else versioned.read_current_or(spark, archive_root, initial_archive, ARCHIVED_DOCS))
     versioned.publish(archive.upsert_by_key(current_archive, moved, "_id"), archive_root)
     report = archive.archive_report(users, as_of)
     exports.write_json_report(report, f"{report_dir}/{dated_name(REPORT_PREFIX, as_of, REPORT_SUFFIX)}")
-    versioned.publish(archive.documents_not_of_users(live, chosen), live_root)
+    versioned.publish(archive.documents_not_of_users(live, users), live_root)
     return n_users
 
 
@@ -132,7 +130,7 @@ def backfill_archival(spark: SparkSession, live: DataFrame, archived: DataFrame,
     users.
     """
     firsts = pin(archive.first_archive_dates(live, first, last))
-    users = broadcast_if_small(firsts.select("user_id"))
+    users = firsts.select("user_id")
     report = (firsts.groupBy("archive_date").agg(F.count(F.lit(1)).alias("archived_users_count"))
               .select(F.date_format("archive_date", "yyyy-MM-dd").alias("date"), "archived_users_count"))
     staging = f"{report_dir}/_staging"

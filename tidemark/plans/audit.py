@@ -145,7 +145,7 @@ def daily_field_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed through the audit stream job and read the audit table back."""
     stream = (spark.readStream.schema(USER_VERSIONS)
-              .option("pathGlobFilter", "user_versions.parquet").parquet(data_dir.rstrip("/")))
+              .option("recursiveFileLookup", "true").parquet(f"{data_dir.rstrip('/')}/user_versions.parquet"))
     audit_path = work_path(spark, "stream_audit")
     q = streams.audit_stream(stream, work_path(spark, "stream_versions"), audit_path,
                              work_path(spark, "stream_audit_ckpt"))

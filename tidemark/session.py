@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders, lineage cuts and guarded broadcasts.
+"""Session-level helpers: shared work folders, lineage cuts and file operations.
 
 Jobs that write intermediate or output tables put them under the folder named
 by ``spark.checkpoint.dir``, which on a cluster must be a shared file system
@@ -13,11 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side of a join may hold to be shipped to every
-# executor.  Rows of the sides broadcast here are a few ids wide.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,18 +48,6 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so call it on a pinned or
-    otherwise cheap DataFrame.  Larger sides are left to a shuffle join, where
-    adaptive execution can still split skewed partitions.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem of ``path`` and the JVM Path object, for metadata operations."""
     jvm = spark.sparkContext._jvm

@@ -61,11 +61,9 @@ def read_messages(spark: SparkSession, topic: Topic) -> DataFrame:
         return (spark.read.format("kafka")
                 .option("kafka.bootstrap.servers", topic.bootstrap_servers)
                 .option("subscribe", topic.name)
-                .option("startingOffsets", "earliest").load())
-    reader = spark.read.schema(LOGIN_MESSAGES)
-    if topic.file_name:
-        return reader.option("pathGlobFilter", topic.file_name).parquet(topic.path)
-    return reader.option("recursiveFileLookup", "true").parquet(topic.path)
+                .option("startingOffsets", "earliest").options(**topic.options).load())
+    reader = spark.read.schema(LOGIN_MESSAGES).option("recursiveFileLookup", "true")
+    return reader.parquet(f"{topic.path}/{topic.file_name}" if topic.file_name else topic.path)
 
 
 def stream_messages(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,5 +80,5 @@ def stream_messages(spark: SparkSession, topic: Topic, max_files_per_trigger: in
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if topic.file_name:
-        return reader.option("pathGlobFilter", topic.file_name).parquet(topic.path)
+        return reader.option("recursiveFileLookup", "true").parquet(f"{topic.path}/{topic.file_name}")
     return reader.option("pathGlobFilter", "*.parquet").parquet(f"{topic.path}/segment-*")
