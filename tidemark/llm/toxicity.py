@@ -6,8 +6,8 @@ of the categories before it.  While training, those probabilities come from
 models that did not see the document (out-of-fold), as they will when scoring.
 
 The models are trained on at most ``max_rows`` labelled documents, a bounded
-sample by hash; every document is scored on its whole text.  Null and empty texts
-have no words and get the models' prior.  Rows with a null label are not trained
+sample by hash; every document is scored on its whole text.  Texts without words,
+null and empty ones included, score 0.  Rows with a null label are not trained
 on.  If no labelled document is positive in a category, its probability is 0.
 """
 
@@ -148,7 +148,8 @@ def score(docs: DataFrame, model: tuple[np.ndarray, list[np.ndarray]], categorie
             x = features(*document_words(texts[first:last]), words)
             for w in models:
                 x = np.column_stack([x, sigmoid(x @ w) if len(w) else np.zeros(len(x))])
-            out += x[:, -len(models):].tolist()
+            wordless = x[:, len(words)] == 0
+            out += np.where(wordless[:, None], 0.0, x[:, -len(models):]).tolist()
         return pd.Series(out)
 
     return docs.withColumn("toxicity", chain(F.col(text_col)))
