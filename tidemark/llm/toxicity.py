@@ -134,6 +134,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_rows: i
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sample = texts.join(known, "id").orderBy(F.xxhash64("id", "text")).limit(max_rows)
     fitted = sample.coalesce(1).mapInArrow(fit, "words array<long>, models array<array<double>>").first()
+    if fitted is None:  # no labelled document: no task ran
+        return np.zeros(0, np.uint64), [np.zeros(0) for _ in categories]
     return np.array(fitted.words, np.int64).view(np.uint64), [np.array(m) for m in fitted.models]
 
 
