@@ -124,9 +124,10 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_rows: i
     """Fit the chain on a bounded sample of the documents that ``labels`` covers, in one task."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        y = np.column_stack([table[c].to_numpy() for c in categories]) if table.num_rows else np.zeros((0, len(categories)))
-        words, models = fit_chain(table["text"].to_pylist() if table.num_rows else [], y)
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        words, models = fit_chain(table["text"].to_pylist(), np.column_stack([table[c].to_numpy() for c in categories]))
         yield pa.record_batch([pa.array([words.view(np.int64).tolist()]), pa.array([[m.tolist() for m in models]], pa.list_(pa.list_(pa.float64())))], ["words", "models"])
 
     known = labels.select(F.col(id_col).alias("id"), *(F.col(c).cast("double") for c in categories)).dropna()
@@ -134,7 +135,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_rows: i
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sample = texts.join(known, "id").orderBy(F.xxhash64("id", "text")).limit(max_rows)
     fitted = sample.coalesce(1).mapInArrow(fit, "words array<long>, models array<array<double>>").first()
-    if fitted is None:  # no labelled document: no task ran
+    if fitted is None:  # no labelled document
         return np.zeros(0, np.uint64), [np.zeros(0) for _ in categories]
     return np.array(fitted.words, np.int64).view(np.uint64), [np.array(m) for m in fitted.models]
 
