@@ -12,6 +12,7 @@ the two named ones are ignored.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from tidemark.llm import text as tx
 from tidemark.llm import tokenizer as tk
 from tidemark.session import work_path
 
-BLOCK_CHARS = 12_000_000  # characters of a block: its documents are assembled in one go
+BLOCK_CHARS = 24_000_000  # characters of a block: its documents are assembled in one go
 PACK_WORDS = 500_000  # encoded words packed into rows at a time
 OUT_IDS = 1_000_000  # ids per batch returned to Spark
 
@@ -123,8 +124,9 @@ def encode_words(pairs: DataFrame, tokenizer_path: str) -> DataFrame:
             found, at = np.unique(blocks[order], return_index=True)
             cuts = np.append(at, len(order)).astype(np.int32)
             id_cuts = np.concatenate([[0], np.cumsum(sizes[order])])[cuts].astype(np.int32)
-            as_lists = lambda bounds, v: pa.ListArray.from_arrays(pa.array(bounds), pa.array(v.astype(np.int32)))
-            return pa.record_batch([pa.array(found), as_lists(cuts, positions[order]), as_lists(cuts, sizes[order]), as_lists(id_cuts, ids)], ["block", "positions", "sizes", "ids"])
+            as_binary = lambda bounds, v: pa.array([pack_numbers(x) for x in np.split(v, bounds[1:-1])])
+            return pa.record_batch([pa.array(found), pa.array(np.diff(cuts)), pa.array(np.diff(id_cuts)), as_binary(cuts, positions[order]), as_binary(cuts, sizes[order]), as_binary(id_cuts, ids)],
+                                   ["block", "n_words", "n_ids", "positions", "sizes", "ids"])
 
         for batch in batches:
             coded = batch.column(0).dictionary_encode()
@@ -146,7 +148,7 @@ def encode_words(pairs: DataFrame, tokenizer_path: str) -> DataFrame:
             yield packed()
 
     by_word = pairs.select("word", "block", "position").repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(encode, "block long, positions array<int>, sizes array<int>, ids array<int>")
+    return by_word.mapInArrow(encode, "block long, n_words int, n_ids int, positions binary, sizes binary, ids binary")
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +158,9 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = counts.values.to_numpy()
             refs = unpack_numbers(refs.as_py(), int(counts.sum())).astype(np.int64)
             sizes = begin = flat = np.zeros(0, np.int64)
-            if parts.values is not None and len(parts.values):
-                positions, sizes_of, flat = (parts.values.field(k).flatten().to_numpy() for k in range(3))
+            if parts := parts.as_py():
+                positions, sizes_of, flat = (np.concatenate([unpack_numbers(p[c], p[n]) for p in parts]).astype(np.int64)
+                                             for c, n in (("positions", "n_words"), ("sizes", "n_words"), ("ids", "n_ids")))
                 sizes, begin = np.zeros((2, len(positions)), np.int64)
                 sizes[positions] = sizes_of
                 begin[positions] = np.cumsum(sizes_of) - sizes_of
@@ -181,7 +184,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     blocks = spark.read.schema(BLOCKS).parquet(path)
     pairs = blocks.select("block", F.posexplode("words").alias("position", "word"))
     parts = (encode_words(pairs, tokenizer_path)
-             .groupBy("block").agg(F.collect_list(F.struct("positions", "sizes", "ids")).alias("parts")))
+             .groupBy("block").agg(F.collect_list(F.struct("n_words", "n_ids", "positions", "sizes", "ids")).alias("parts")))
     return (blocks.drop("words").join(parts, "block", "left")
             .select("doc_ids", "counts", "refs", F.coalesce("parts", F.array()).alias("parts"))
             .mapInArrow(_assemble, "id long, ids array<int>").withColumnRenamed("id", id_col))
@@ -190,14 +193,10 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
 def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
     """Add the decoded text of an id list: each id's vocabulary piece, joined by spaces.
 
-    The vocabulary has a fixed size, so the id-to-piece join is a lookup in
-    every task.  Null and empty lists give an empty text.
+    The vocabulary has a fixed size, so the id-to-piece join is a lookup in a
+    constant array.  Null and empty lists give an empty text.
     """
-
-    @F.pandas_udf("string")
-    def pieces(column):
-        tokenizer = tk.load(tokenizer_path).tokenizer
-        vocabulary = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], object)
-        return column.map(lambda ids: "" if ids is None else " ".join(vocabulary[ids]))
-
-    return encoded.withColumn(out_col, pieces(F.col(ids_col)))
+    tokenizer = tk.load(tokenizer_path).tokenizer
+    vocabulary = json.dumps([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
+    pieces = F.from_json(F.lit(vocabulary), "array<string>")
+    return encoded.withColumn(out_col, F.concat_ws(" ", F.transform(ids_col, lambda i: pieces[i])))
