@@ -30,6 +30,8 @@ CASES = [
     (audit.audit_export_backfill, audit.AUDIT_EXPORT_BACKFILL_SQL),
     (audit.audit_change_stream, audit.AUDIT_CHANGE_STREAM_SQL),
     (audit.current_users, audit.CURRENT_USERS_SQL),
+    (audit.audit_user_history, audit.AUDIT_USER_HISTORY_SQL),
+    (audit.undo_account_changes, audit.UNDO_ACCOUNT_CHANGES_SQL),
     (audit.daily_field_change_counts, audit.DAILY_FIELD_CHANGE_COUNTS_SQL),
     (archive.read_activity_docs, archive.READ_ACTIVITY_DOCS_SQL),
     (archive.registered_before, archive.REGISTERED_BEFORE_SQL),

@@ -122,6 +122,25 @@ def test_one_pass_backfill_equals_daily_runs_in_turn(spark, data_root, folder, f
         assert a == b
 
 
+def test_undeclared_columns_survive_every_run(spark, sf001):
+    from pyspark.sql import functions as F
+
+    roots = work_path(spark, "live"), work_path(spark, "arch")
+    versioned.seed(spark, roots[0], spark.read.parquet(f"{sf001}/activity_docs.parquet").withColumn("referrer", F.lit("mail")))
+    versioned.seed(spark, roots[1], spark.read.parquet(f"{sf001}/archived_docs.parquet"))
+    runs = [jobs.run_archival(spark, *roots, work_path(spark, "reports"), day) for day in ("2024-03-01", "2024-04-01", "2024-05-01")]
+    assert all(runs)
+    assert all("referrer" in versioned.read_current(spark, root).columns for root in roots)
+
+
+def test_backfill_twice_into_one_folder_and_with_nobody_to_archive(spark, sf001):
+    tables = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("activity_docs", "archived_docs")]
+    folders = work_path(spark, "live"), work_path(spark, "arch"), work_path(spark, "reports")
+    first, second = (sorted(map(tuple, jobs.backfill_archival(spark, *tables, "2024-04-20", "2024-04-25", *folders).collect())) for _ in range(2))
+    assert first == second != []
+    assert jobs.backfill_archival(spark, *tables, "2020-01-01", "2020-01-02", *folders).count() == 0
+
+
 def test_json_documents_read_with_declared_schema(spark, tmp_path):
     from tidemark.sources.documents import read_documents
 

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import audit
-from tidemark.operators.numbering import number_rows, previous_row, seq_bucket, spread_bucket
+from tidemark.operators.numbering import bucket_bounds, number_rows, previous_row
 from tidemark.plans import audit as audit_jobs
 from tidemark.session import work_path
 from tidemark.sources import exports
@@ -72,8 +72,8 @@ def test_replaying_the_audit_rebuilds_the_last_version(spark, sf001):
         assert state[i] == {"name": r.name, "email": r.email, "role": r.role}
 
 
-@pytest.mark.parametrize("width", [1, 3, 1 << 16, None])
-def test_bucketed_helpers_equal_plain_windows(spark, width):
+@pytest.mark.parametrize("bounds", [None, [], [50.0, 51.0, 300.0], [float(i) for i in range(600)]])
+def test_bucketed_helpers_equal_plain_windows(spark, bounds):
     rng = random.Random(7)
     # A hot key with most rows, plus small keys, with gaps in the sequence.
     rows = [(rng.choice(["hot"] * 6 + ["a", "b", "c"]), s * rng.randint(1, 3)) for s in range(1, 200)]
@@ -83,31 +83,33 @@ def test_bucketed_helpers_equal_plain_windows(spark, width):
     plain = {(r.k, r.s): (r.rn, r.p, r.n) for r in df.select(
         "k", "s", F.row_number().over(w).alias("rn"), F.lag("s").over(w).alias("p"),
         F.count(F.lit(1)).over(Window.partitionBy("k")).alias("n")).collect()}
-    bucket = spread_bucket(df, "s", width) if width is None else seq_bucket("s", width)
-    numbered = number_rows(df, ["k"], ["s"], bucket, name="rn", total="n", hot_rows=None).collect()
-    prev = previous_row(df, ["k"], "s", ["s"], bucket, hot_rows=None).collect()
+    numbered = number_rows(df, ["k"], ["s"], bounds, name="rn", total="n").collect()
+    prev = previous_row(df, ["k"], "s", ["s"], bounds).collect()
     assert {(r.k, r.s): (r.rn, r.n) for r in numbered} == {k: (v[0], v[2]) for k, v in plain.items()}
     assert {(r.k, r.s): (r.prev.s if r.prev else None) for r in prev} == {k: v[1] for k, v in plain.items()}
-    glob = number_rows(df, [], ["s"], bucket, name="g").collect()
+    glob = number_rows(df, [], ["s"], bounds, name="g").collect()
     assert sorted(r.g for r in glob) == list(range(1, len(rows) + 1))
     assert [r.s for r in sorted(glob, key=lambda r: r.g)] == sorted(r[1] for r in rows)
 
 
-def test_group_size_check_picks_the_plain_window_only_below_the_bound(spark):
-    from tidemark.operators.numbering import largest_group
+def test_bucket_bounds_follow_the_rows_not_the_range(spark):
+    df = spark.createDataFrame([(i,) for i in range(1, 2001)] + [(10**15,)], "s BIGINT")
+    bounds = bucket_bounds(df, "s", 10)
+    sizes = [sum(lo <= i < hi for i in range(1, 2001)) for lo, hi in zip([0, *bounds], [*bounds, 10**16])]
+    assert len(sizes) == 10 and max(sizes) <= 320
 
-    df = spark.createDataFrame([("hot", i) for i in range(30)] + [("a", 1)], "k STRING, s BIGINT")
-    assert largest_group(df, ["k"]) == 30
-    for hot_rows in (None, 10, 100):
-        got = number_rows(df, ["k"], ["s"], seq_bucket("s", 7), name="rn", total="n", hot_rows=hot_rows)
-        assert sorted((r.k, r.s, r.rn, r.n) for r in got.collect()) == sorted(
-            [("hot", i, i + 1, 30) for i in range(30)] + [("a", 1, 1, 1)])
 
-
-def test_sparse_sequence_numbers_give_bounded_buckets(spark):
-    df = spark.createDataFrame([(i * 10**15 + 7,) for i in range(1, 2000)], "s BIGINT")
-    buckets = df.select(spread_bucket(df, "s", None, target=16).alias("b")).distinct().count()
-    assert buckets <= 16
+def test_history_and_undo_keep_changes_by_others(spark):
+    # Made-up accounts: op2 writes the second version, op3 the third, and so on.
+    df = _versions(spark, [(1, 1, "a", None, "r"), (1, 2, "b", "", "r"), (1, 3, "c", "", "r"), (2, 4, "x", "e", "r")])
+    history = audit.field_history(df)
+    steps = sorted((r.user_id, r.field, r.step, r.value or repr(r.value)) for r in history.collect())
+    assert steps == [(1, "email", 0, "None"), (1, "email", 1, "''"), (1, "name", 0, "a"), (1, "name", 1, "b"), (1, "name", 2, "c"),
+                     (1, "role", 0, "r"), (2, "email", 0, "e"), (2, "name", 0, "x"), (2, "role", 0, "r")]
+    assert audit.history_differences(history, audit.current_versions(df)).count() == 0
+    stale = audit.current_versions(df.where("seq != 3"))
+    assert [tuple(r) for r in audit.history_differences(history, stale).collect()] == [(1, "name", "c", "b")]
+    assert sorted(map(tuple, audit.undo_changes(df, "op2").collect())) == [(1, "c", None, "r", 1), (2, "x", "e", "r", 0)]
 
 
 def test_ids_are_dense_in_seq_then_field_order(spark, sf001):
@@ -159,6 +161,15 @@ def test_backfill_puts_each_row_in_the_export_of_the_next_day(spark, sf001):
         assert dt.date(2024, 2, 29) <= r.changed_at.date() <= dt.date(2024, 3, 9)
 
 
+def test_exporting_a_range_again_replaces_its_exports(spark, tmp_path):
+    day = dt.datetime(2024, 1, 15)
+    df = spark.createDataFrame([(1, 7, day, "op", "name", "a", "\u0001")], audit_jobs.AUDIT_SCHEMA)
+    for rows in (df, df, df.where("id > 1")):
+        paths = audit_jobs.export_range(rows, str(tmp_path), "2024-01-15", "2024-01-17")
+        got = exports.read_csv(spark, paths, audit_jobs.AUDIT_SCHEMA).collect()
+        assert [tuple(r) for r in got] == [tuple(r) for r in rows.collect()]
+
+
 def test_audit_stream_out_of_order_batches_restart_and_replay(spark, tmp_path):
     from tidemark.streaming import jobs
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidemark.operators.numbering import number_rows, previous_row, spread_bucket
+from tidemark.operators.numbering import number_rows, previous_row
 from tidemark.plans import analytics, audit, relay
 
 TABLES = ("user_events", "user_versions", "login_messages")
@@ -27,9 +27,9 @@ def test_folder_tables_are_read_whole(spark, sf001, folders, job):
 
 def test_bucketed_numbering_keeps_null_keys(spark):
     df = spark.createDataFrame([(None, 1), (None, 2), (7, 1), (7, 900_000)], "k long, seq long")
-    numbered = number_rows(df, ["k"], ["seq"], spread_bucket(df, "seq"), hot_rows=None)
+    numbered = number_rows(df, ["k"], ["seq"])
     assert sorted((r.k or 0, r.row_number) for r in numbered.collect()) == [(0, 1), (0, 2), (7, 1), (7, 2)]
-    lagged = previous_row(df, ["k"], "seq", ["seq"], spread_bucket(df, "seq"), hot_rows=None)
+    lagged = previous_row(df, ["k"], "seq", ["seq"])
     assert sorted((r.k or 0, r.prev.seq if r.prev else 0) for r in lagged.collect()) == [(0, 0), (0, 1), (7, 0), (7, 1)]
 
 

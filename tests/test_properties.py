@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import rollup
-from tidemark.operators.numbering import number_rows, previous_row, seq_bucket
+from tidemark.operators.numbering import number_rows, previous_row
 
 EVENTS = "user_id BIGINT, event_type STRING, points_spent BIGINT, event_time TIMESTAMP, inserted_at TIMESTAMP"
 SLOW = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -43,11 +43,8 @@ def test_bucketed_numbering_and_lag_equal_plain_windows(spark, keys, width, gaps
     w = Window.partitionBy("k").orderBy("s")
     plain = {(r.k, r.s): (r.rn, r.p) for r in df.select(
         "k", "s", F.row_number().over(w).alias("rn"), F.lag("s").over(w).alias("p")).collect()}
-    bucket = seq_bucket("s", width)
-    for hot_rows in (None, 10**9):  # always bucketed; plain window (no group is large)
-        got_rn = {(r.k, r.s): r.rn
-                  for r in number_rows(df, ["k"], ["s"], bucket, name="rn", hot_rows=hot_rows).collect()}
-        got_p = {(r.k, r.s): (r.prev.s if r.prev else None)
-                 for r in previous_row(df, ["k"], "s", ["s"], bucket, hot_rows=hot_rows).collect()}
-        assert got_rn == {k: v[0] for k, v in plain.items()}
-        assert got_p == {k: v[1] for k, v in plain.items()}
+    bounds = [float(i) for i in range(0, 300, width)]
+    got_rn = {(r.k, r.s): r.rn for r in number_rows(df, ["k"], ["s"], bounds, name="rn").collect()}
+    got_p = {(r.k, r.s): (r.prev.s if r.prev else None) for r in previous_row(df, ["k"], "s", ["s"], bounds).collect()}
+    assert got_rn == {k: v[0] for k, v in plain.items()}
+    assert got_p == {k: v[1] for k, v in plain.items()}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import value_changed
 from tidemark.functions.time import date_literal, shift_days, wall_clock
-from tidemark.operators.numbering import number_rows, previous_row, spread_bucket, value_range
+from tidemark.operators.numbering import number_rows, previous_row
 
 FIELDS = ("name", "email", "role")
 AUDIT_COLUMNS = ("id", "user_id", "changed_at", "changed_by", "field_changed", "old_value", "new_value")
@@ -28,18 +28,14 @@ def distinct_versions(versions: DataFrame) -> DataFrame:
     return versions.dropDuplicates(["id", "seq"])
 
 
-def pair_versions(versions: DataFrame, fields: Sequence[str] = FIELDS,
-                  bucket_width: int | None = None, seq_bounds: tuple | None = None) -> DataFrame:
+def pair_versions(versions: DataFrame, fields: Sequence[str] = FIELDS, bounds: list[float] | None = None) -> DataFrame:
     """Each update with the version it replaced, as ``old_*``/``new_*`` columns.
 
     The previous version is found with :func:`previous_row`, which splits an id
     with very many versions over several tasks.  Repeated deliveries of a
     version (rows equal in ``seq``) are dropped there, next to their copy.
     """
-    def bucket():
-        return spread_bucket(versions, "seq", bucket_width, bounds=seq_bounds)
-
-    with_prev = previous_row(versions, ["id"], "seq", ["seq", *fields], bucket, drop_repeats=True)
+    with_prev = previous_row(versions, ["id"], "seq", ["seq", *fields], bounds, drop_repeats=True)
     pairs = with_prev.where(F.col("prev").isNotNull())
     cols = [F.col("id"), F.col("prev.seq").alias("old_seq"), F.col("seq").alias("new_seq")]
     for f in fields:
@@ -63,25 +59,22 @@ def field_changes(pairs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame
                     "field_changed", "old_value", "new_value", "updated_at", "changed_by"))
 
 
-def audit_rows(versions: DataFrame, fields: Sequence[str] = FIELDS,
-               bucket_width: int | None = None, seq_bounds: tuple | None = None) -> DataFrame:
+def audit_rows(versions: DataFrame, fields: Sequence[str] = FIELDS, bounds: list[float] | None = None) -> DataFrame:
     """Audit rows without ids: ``user_id, seq, field_rank, changed_at, changed_by, field_changed, old, new``."""
-    changes = field_changes(pair_versions(versions, fields, bucket_width, seq_bounds), fields)
+    changes = field_changes(pair_versions(versions, fields, bounds), fields)
     return changes.select("user_id", "seq", "field_rank", F.col("updated_at").alias("changed_at"),
                           "changed_by", "field_changed", "old_value", "new_value")
 
 
-def assign_ids(rows: DataFrame, start_id: int = 1, bucket_width: int | None = None,
-               seq_bounds: tuple | None = None) -> DataFrame:
+def assign_ids(rows: DataFrame, start_id: int = 1, bounds: list[float] | None = None) -> DataFrame:
     """Give rows ids ``start_id, start_id + 1, ...`` in ``(seq, field_rank)`` order, without gaps.
 
     A global ``row_number`` would run in one task; :func:`number_rows` numbers
     within ``seq`` buckets and adds the counts of earlier buckets instead.
-    ``seq_bounds`` (e.g. the range of the change feed the rows came from)
-    saves computing the rows once just to find their range.
+    ``bounds`` (those of the change feed the rows came from) saves computing
+    the rows once just to find the bucket borders.
     """
-    bucket = spread_bucket(rows, "seq", bucket_width, bounds=seq_bounds)
-    numbered = number_rows(rows, [], ["seq", "field_rank"], bucket, name="_n")
+    numbered = number_rows(rows, [], ["seq", "field_rank"], bounds, name="_n")
     return numbered.withColumn("id", (F.col("_n") + F.lit(start_id - 1)).cast("long")).drop("_n")
 
 
@@ -97,13 +90,53 @@ def derived_ids(rows: DataFrame, seq_base: int = 0) -> DataFrame:
     return rows.withColumn("id", ((F.col("seq") - F.lit(seq_base)) * 4 + F.col("field_rank") + 1).cast("long"))
 
 
-def audit_changes(versions: DataFrame, fields: Sequence[str] = FIELDS,
-                  bucket_width: int | None = None) -> DataFrame:
+def audit_changes(versions: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Audit log rows shaped like the ``users_audit`` table, with ids from :func:`derived_ids`."""
-    bounds = value_range(versions, "seq") if bucket_width is None else None
-    base = min(0, bounds[0]) if bounds and bounds[0] is not None else 0
-    rows = derived_ids(audit_rows(versions, fields, bucket_width, bounds), base)
-    return rows.select(*AUDIT_COLUMNS)
+    lowest = versions.agg(F.min("seq")).first()[0] or 0
+    return derived_ids(audit_rows(versions, fields), min(0, lowest)).select(*AUDIT_COLUMNS)
+
+
+def field_history(versions: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Every value that each field of each user held, in order.
+
+    ``step`` 0 is the value of the first version, ``step`` n the value after
+    the field's n-th audited change, with the time and account of that change.
+    """
+    changes = number_rows(audit_rows(versions, fields), ["user_id", "field_changed"], ["seq"], name="step")
+    first = versions.groupBy("id").agg(F.min_by(F.struct(*fields), "seq").alias("v"))
+    begin = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"v.{f}").alias("value")) for f in fields]))
+    return first.select(F.col("id").alias("user_id"), begin).select(
+        "user_id", "field", F.lit(0).alias("step"), "value",
+        F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("string").alias("changed_by"),
+    ).union(changes.select("user_id", "field_changed", F.col("step").cast("int"), "new_value", "changed_at", "changed_by"))
+
+
+def history_differences(history: DataFrame, current: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Fields whose last value in ``history`` is not the one in the ``current`` users table."""
+    last = history.groupBy("user_id", "field").agg(F.max_by(F.struct("value"), "step").alias("last"))
+    now = F.inline(F.array(*[F.struct(F.lit(f).alias("_field"), F.col(f).alias("current_value")) for f in fields]))
+    users = current.select(F.col("id").alias("_id"), now)
+    joined = last.join(users, F.col("user_id").eqNullSafe(F.col("_id")) & (F.col("field") == F.col("_field")), "full_outer")
+    return (joined.where(F.col("last").isNull() | F.col("_field").isNull() | ~F.col("last.value").eqNullSafe(F.col("current_value")))
+            .select(F.coalesce("user_id", "_id").alias("user_id"), F.coalesce("field", "_field").alias("field"),
+                    F.col("last.value").alias("history_value"), "current_value"))
+
+
+def undo_changes(versions: DataFrame, account: str, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """The users table without the changes that ``account`` made; changes by others stay.
+
+    Each field gets the value of its latest change by anyone else, or that of
+    the first version.  ``fields_undone`` counts the fields that differ from now.
+    """
+    others = audit_rows(versions, fields).where(~F.col("changed_by").eqNullSafe(F.lit(account)))
+    kept = others.groupBy(F.col("user_id").alias("_user")).agg(*[
+        F.max_by(F.struct("new_value"), F.when(F.col("field_changed") == f, F.col("seq"))).alias(f"_{f}") for f in fields])
+    values = F.struct(*fields)
+    ends = versions.groupBy("id").agg(F.min_by(values, "seq").alias("_first"), F.max_by(values, "seq").alias("_last"))
+    joined = ends.join(kept, F.col("id").eqNullSafe(F.col("_user")), "left").withColumns({
+        f: F.when(F.col(f"_{f}").isNotNull(), F.col(f"_{f}.new_value")).otherwise(F.col(f"_first.{f}")) for f in fields})
+    undone = sum((~F.col(f).eqNullSafe(F.col(f"_last.{f}"))).cast("int") for f in fields)
+    return joined.select("id", *fields, undone.alias("fields_undone"))
 
 
 def previous_day_rows(df: DataFrame, ts_col: str, as_of) -> DataFrame:

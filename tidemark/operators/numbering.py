@@ -2,76 +2,41 @@
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to
 one task; a key holding a third of the data then holds a third of the work.
-When a key's group is larger than one task should hold (checked with a
-partial-aggregated count), both helpers here split each key's run into
-*buckets* — a coarse,
-non-decreasing function of the order such as ``seq div 65536`` — and window
-over ``(key, bucket)`` instead.  What crosses bucket borders (row offsets, the
-last row of the previous bucket) is computed on a table with one row per
-``(key, bucket)``, which is small, and joined back on ``(key, bucket)``, the
-partitioning the big side already has after its window.
-
-The results equal those of the plain window for any bucket function that is
-non-decreasing along the order within a key.
+Both helpers here cut the order column into *buckets* of about equally many
+rows and window over ``(key, bucket)`` instead, so no task holds more than one
+bucket's share.  What crosses bucket borders (row offsets, the last row of the
+previous bucket) is computed on a table with one row per ``(key, bucket)`` and
+joined back on the partitioning the big side already has after its window.
+
+Rows with a NULL key form a group of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of buckets a sequence range is cut into when no width is given.  The
-# tables that cross bucket borders hold at most this many rows per key.
-TARGET_BUCKETS = 4096
-
-# Largest group one window task may hold; above it, groups are split into buckets.
-HOT_KEY_ROWS = 5_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest group of ``keys``: a partial-aggregated count, one number to the driver."""
-    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-def _needs_buckets(df: DataFrame, keys: Sequence[str], hot_rows: int | None) -> bool:
-    return not keys or hot_rows is None or largest_group(df, keys) > hot_rows
+# Parts into which the rows are cut; the tables that cross borders hold at most this many rows per key.
+BUCKETS = 256
 
 
-def _resolve(bucket):
-    return bucket() if callable(bucket) else bucket
+def bucket_bounds(df: DataFrame, order_col: str, buckets: int = BUCKETS) -> list[float]:
+    """Values of a numeric column that cut its rows into about equal parts: one pass over that column."""
+    shares = [i / buckets for i in range(1, buckets)]
+    values = df.select(F.col(order_col).cast("double").alias("value"))
+    return sorted(set(values.approxQuantile("value", shares, 0.25 / buckets)))
 
 
-def seq_bucket(order_col: str, width: int) -> Column:
-    """``floor(order_col / width)``: a bucket function for a numeric order column."""
-    return F.floor(F.col(order_col) / F.lit(width)).cast("long")
-
-
-def value_range(df: DataFrame, col: str) -> tuple:
-    """``(min, max)`` of a numeric column: one aggregate over that column alone."""
-    return tuple(df.agg(F.min(col), F.max(col)).first())
-
-
-def spread_bucket(df: DataFrame | None, order_col: str, width: int | None = None,
-                  target: int = TARGET_BUCKETS, bounds: tuple | None = None) -> Column:
-    """A bucket function for ``order_col``: a fixed ``width``, or one that cuts its range in ``target``.
-
-    Without a width, the column's range (``bounds``, or one aggregate over the
-    pruned column of ``df``) is cut into ``target`` equal parts, so sparse or
-    very large sequence numbers still give at most ``target`` buckets, and a
-    key's rows spread over them as its sequence values do.  Pass ``bounds``
-    that cover the column when ``df`` is costly to compute.
-    """
-    if width is None:
-        lo, hi = bounds if bounds is not None else value_range(df, order_col)
-        if lo is None:
-            return F.lit(0).cast("long")
-        width = max(1, -(-(int(hi) - int(lo) + 1) // target))
-        # Exact integer division: values are at or above ``lo``.
-        return F.expr(f"(`{order_col}` - ({int(lo)}L)) div {width}L").cast("long")
-    return seq_bucket(order_col, width)
+def _with_bucket(df: DataFrame, order_col: str, bounds: list[float] | None) -> DataFrame:
+    """Add ``_bucket``, which never falls along ``order_col``; NULL comes first, as in a sort."""
+    low, high = float("-inf"), float("inf")
+    bounds = bucket_bounds(df, order_col) if bounds is None else bounds
+    value = F.coalesce(F.col(order_col).cast("double"), F.lit(low))
+    parts = Bucketizer(splits=[low, *(bounds or [0.0]), high], inputCol="_order", outputCol="_bucket")
+    return parts.transform(df.withColumn("_order", value)).drop("_order")
 
 
 def _join_buckets(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,77 +47,48 @@ def _join_buckets(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(table, on).drop(*[f"_of_{k}" for k in names])
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket,
-                name: str = "row_number", total: str | None = None,
-                hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], bounds: list[float] | None = None,
+                name: str = "row_number", total: str | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... along ``order`` within each group of ``keys``.
 
     ``keys`` may be empty for one global numbering.  ``total``, if given,
-    receives the size of the row's group.  Rows with a NULL key form a group.
-    ``bucket`` is a Column or a function returning one.  When no group has
-    more than ``hot_rows`` rows a plain window is used; ``hot_rows=None``
-    always splits groups into buckets.
+    receives the size of the row's group.  The first column of ``order`` must
+    be numeric; ``bounds`` (see :func:`bucket_bounds`) saves finding its
+    bucket borders when ``df`` is costly to compute.
     """
     keys = list(keys)
-    if not _needs_buckets(df, keys, hot_rows):
-        out = df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
-        if total:
-            out = out.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long"))
-        return out
-    b = df.withColumn("_bucket", _resolve(bucket))
-    local = b.withColumn("_local", F.row_number().over(
-        Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    b = _with_bucket(df, order[0], bounds)
+    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     by_key = Window.partitionBy(*keys).orderBy("_bucket")
-    offs = counts.select(
-        *keys, "_bucket",
-        F.coalesce(F.sum("_cnt").over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_total"),
-    )
-    joined = _join_buckets(local, offs, keys)
-    out = joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
+    offsets = counts.select(
+        *keys, "_bucket", (F.sum("_cnt").over(by_key) - F.col("_cnt")).alias("_offset"),
+        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_total"))
+    out = _join_buckets(local, offsets, keys).withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
     if total:
         out = out.withColumn(total, F.col("_total").cast("long"))
     return out.drop("_bucket", "_local", "_offset", "_total")
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str],
-                 bucket, name: str = "prev", drop_repeats: bool = False,
-                 hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                 bounds: list[float] | None = None, name: str = "prev", drop_repeats: bool = False) -> DataFrame:
     """Add ``name``: a struct of ``cols`` from the previous row of the same key along ``order_col``.
 
-    The first row of a key gets NULL.  Rows are windowed per ``(key, bucket)``;
-    the previous row of a bucket's first row is the last row of the key's
-    nearest earlier bucket.  Those last rows come out of the same window pass
-    (rows without a next row), are lagged over a key's buckets on a table with
-    one row per ``(key, bucket)``, and are joined back on the partitioning the
-    windowed side already has; both branches read the same shuffle.
-
-    With ``drop_repeats``, rows whose previous row has the same ``order_col``
-    value are dropped: they are repeated deliveries of that row, which sort
-    next to it, so no separate de-duplication shuffle is needed.  ``cols``
-    must then include ``order_col``.  ``bucket`` and ``hot_rows`` are as in
-    :func:`number_rows`: without a group above ``hot_rows`` rows, one plain
-    window per key does the work.
+    The first row of a key gets NULL.  The previous row of a bucket's first row
+    is the last row of the key's nearest earlier bucket; those last rows come
+    out of the same window pass.  With ``drop_repeats``, rows whose previous row
+    has the same ``order_col`` value are dropped: they are repeated deliveries
+    of that row, which sort next to it.  ``cols`` must then include
+    ``order_col``.  ``bounds`` is as in :func:`number_rows`.
     """
     keys = list(keys)
     packed = F.struct(*[F.col(c) for c in cols])
-    if not _needs_buckets(df, keys, hot_rows):
-        out = df.withColumn(name, F.lag(packed).over(Window.partitionBy(*keys).orderBy(order_col)))
-        if drop_repeats:
-            out = out.where(~F.col(f"{name}.{order_col}").eqNullSafe(F.col(order_col)))
-        return out
-    b = df.withColumn("_bucket", _resolve(bucket))
     w = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-    lagged = (b.withColumn("_prev", F.lag(packed).over(w))
+    lagged = (_with_bucket(df, order_col, bounds).withColumn("_prev", F.lag(packed).over(w))
               .withColumn("_is_tail", F.lead(F.lit(1)).over(w).isNull()))
-    tails = lagged.where("_is_tail").select(*keys, "_bucket", packed.alias("_tail"))
-    carry = tails.select(
-        *keys, "_bucket",
-        F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
-    joined = _join_buckets(lagged, carry, keys)
-    out = (joined.withColumn(name, F.coalesce(F.col("_prev"), F.col("_carry")))
+    carry = lagged.where("_is_tail").select(
+        *keys, "_bucket", F.lag(packed).over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
+    out = (_join_buckets(lagged, carry, keys).withColumn(name, F.coalesce("_prev", "_carry"))
            .drop("_bucket", "_prev", "_carry", "_is_tail"))
     if drop_repeats:
         out = out.where(~F.col(f"{name}.{order_col}").eqNullSafe(F.col(order_col)))

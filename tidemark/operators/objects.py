@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import object_key
 from tidemark.functions.time import shift_days, wall_clock
-from tidemark.operators.numbering import number_rows, spread_bucket
+from tidemark.operators.numbering import number_rows
 
 
 def load_objects(puts: DataFrame) -> DataFrame:
@@ -25,11 +25,10 @@ def load_objects(puts: DataFrame) -> DataFrame:
     return puts.select(object_key("path").alias("object_key"), "seq", "content", "last_modified")
 
 
-def object_versions(puts: DataFrame, bucket_width: int | None = None) -> DataFrame:
+def object_versions(puts: DataFrame) -> DataFrame:
     """Every put with its ``version`` (1 for a key's lowest seq) and ``is_current``."""
     meta = puts.select(object_key("path").alias("object_key"), "seq", "length", "last_modified")
-    numbered = number_rows(meta, ["object_key"], ["seq"], lambda: spread_bucket(meta, "seq", bucket_width),
-                           name="version", total="_versions")
+    numbered = number_rows(meta, ["object_key"], ["seq"], name="version", total="_versions")
     return numbered.select("object_key", "seq", F.col("version").cast("int").alias("version"),
                            (F.col("version") == F.col("_versions")).alias("is_current"),
                            "length", "last_modified")

@@ -137,8 +137,8 @@ def expire_rollups(spark: SparkSession, data_dir: str, as_of="2024-07-15 00:00:0
                    days: int = 180) -> DataFrame:
     """Rewrite the state table without dates ``days`` old at ``as_of``; raw events are not read."""
     root = work_path(spark, "rollup_states")
-    current = versioned.read_current_or(spark, root, rollup.rollup_states(_events(spark, data_dir, EVENT_COLUMNS)))
-    versioned.publish(expiry.expire_rollups(current, as_of, days), root)
+    versioned.seed(spark, root, rollup.rollup_states(_events(spark, data_dir, EVENT_COLUMNS)))
+    versioned.publish(expiry.expire_rollups(versioned.read_current(spark, root), as_of, days), root)
     return versioned.read_current(spark, root)
 
 

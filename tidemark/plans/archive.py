@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tidemark.sources.tables import ACTIVITY_DOCS, ARCHIVED_DOCS, table_path
 AS_OF = "2024-05-01 00:00:00"
 REPORT_PREFIX = "archive_report_users_"
 REPORT_SUFFIX = ".json"
+REPORT_SCHEMA = "date STRING, archived_users_count BIGINT"
 
 
 def _live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +83,11 @@ def upsert_archive(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame
 
 
 def archive_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """Run date and number of users archived; no row when none qualify."""
+    """Write the run's report file (run date, number of users archived) and read it back; no row when none qualify."""
     users = archive.find_inactive_users(_live(spark, data_dir), as_of)
-    return archive.archive_report(users, as_of)
+    path = f"{work_path(spark, 'archive_reports')}/{dated_name(REPORT_PREFIX, as_of, REPORT_SUFFIX)}"
+    exports.write_json_report(archive.archive_report(users, as_of), path)
+    return spark.read.schema(REPORT_SCHEMA).json(path)
 
 
 def run_archival(spark: SparkSession, live_root: str, archive_root: str, report_dir: str, as_of,
@@ -95,15 +100,16 @@ def run_archival(spark: SparkSession, live_root: str, archive_root: str, report_
     move nothing is written.  ``initial_live`` and ``initial_archive`` are the
     tables as first given, used while a root has no version of its own.
     """
-    live = (versioned.read_current(spark, live_root, ACTIVITY_DOCS) if initial_live is None
-            else versioned.read_current_or(spark, live_root, initial_live, ACTIVITY_DOCS))
+    # Stored versions are read with their own schema, so columns of any run survive the next.
+    live = (versioned.read_current(spark, live_root) if initial_live is None
+            else versioned.read_current_or(spark, live_root, initial_live))
     users = pin(archive.find_inactive_users(live, as_of).select("user_id"))
     n_users = users.count()
     if n_users == 0:
         return 0
     moved = archive.documents_of_users(live, users)
-    current_archive = (versioned.read_current(spark, archive_root, ARCHIVED_DOCS) if initial_archive is None
-                       else versioned.read_current_or(spark, archive_root, initial_archive, ARCHIVED_DOCS))
+    current_archive = (versioned.read_current(spark, archive_root) if initial_archive is None
+                       else versioned.read_current_or(spark, archive_root, initial_archive))
     versioned.publish(archive.upsert_by_key(current_archive, moved, "_id"), archive_root)
     report = archive.archive_report(users, as_of)
     exports.write_json_report(report, f"{report_dir}/{dated_name(REPORT_PREFIX, as_of, REPORT_SUFFIX)}")
@@ -117,7 +123,7 @@ def archive_inactive_users(spark: SparkSession, data_dir: str, as_of=AS_OF) -> D
     archived = _archived(spark, data_dir)
     run_archival(spark, live_root, archive_root, work_path(spark, "archive_reports"), as_of,
                  initial_live=_live(spark, data_dir), initial_archive=archived)
-    return versioned.read_current_or(spark, archive_root, archived, ARCHIVED_DOCS)
+    return versioned.read_current_or(spark, archive_root, archived)
 
 
 def backfill_archival(spark: SparkSession, live: DataFrame, archived: DataFrame, first, last,
@@ -131,19 +137,20 @@ def backfill_archival(spark: SparkSession, live: DataFrame, archived: DataFrame,
     """
     firsts = pin(archive.first_archive_dates(live, first, last))
     users = firsts.select("user_id")
+    date = F.date_format("archive_date", "yyyy-MM-dd")
     report = (firsts.groupBy("archive_date").agg(F.count(F.lit(1)).alias("archived_users_count"))
-              .select(F.date_format("archive_date", "yyyy-MM-dd").alias("date"), "archived_users_count"))
-    staging = f"{report_dir}/_staging"
-    report.repartition("date").write.partitionBy("date").json(staging)
-    rename_many(spark, [(f"{staging}/{name}",
-                         f"{report_dir}/{dated_name(REPORT_PREFIX, name.split('=', 1)[1], REPORT_SUFFIX)}")
-                        for name in list_dir(spark, staging) if name.startswith("date=")])
+              .select(date.alias("run"), date.alias("date"), "archived_users_count"))
+    staging = f"{report_dir}/_staging-{uuid.uuid4().hex[:12]}"
+    report.repartition("run").write.partitionBy("run").json(staging)
+    moves = [(f"{staging}/{name}", f"{report_dir}/{dated_name(REPORT_PREFIX, name.split('=', 1)[1], REPORT_SUFFIX)}")
+             for name in list_dir(spark, staging) if name.startswith("run=")]
+    rename_many(spark, moves)
     moved = archive.documents_of_users(live, users)
     versioned.publish(archive.upsert_by_key(archived, moved, "_id"), archive_root)
     versioned.publish(archive.documents_not_of_users(live, users), live_root)
-    files = spark.read.json(f"{report_dir}/{REPORT_PREFIX}*{REPORT_SUFFIX}", schema="archived_users_count BIGINT")
-    stamp = F.regexp_extract(F.input_file_name(), REPORT_PREFIX + r"(\d{4}-\d{2}-\d{2})", 1)
-    return files.select(stamp.alias("date"), "archived_users_count")
+    if not moves:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).json([path for _, path in moves])
 
 
 def archive_backfill(spark: SparkSession, data_dir: str, first="2024-02-01", last="2024-07-01") -> DataFrame:

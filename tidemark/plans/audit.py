@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import dated_name
 from tidemark.functions.time import as_date
 from tidemark.operators import audit
-from tidemark.operators.numbering import value_range
-from tidemark.session import list_dir, rename_many, work_path
+from tidemark.operators.numbering import bucket_bounds
+from tidemark.session import list_dir, pin, rename_many, set_aside, work_path
 from tidemark.sources import exports
 from tidemark.sources.tables import USER_VERSIONS, read_table
 from tidemark.streaming import jobs as streams
@@ -51,8 +53,8 @@ def audit_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_audit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows numbered 1..n in ``(seq, field)`` order."""
     versions = _versions(spark, data_dir)
-    bounds = value_range(versions, "seq")
-    rows = audit.assign_ids(audit.audit_rows(versions, seq_bounds=bounds), start_id=1, seq_bounds=bounds)
+    bounds = bucket_bounds(versions, "seq")
+    rows = audit.assign_ids(audit.audit_rows(versions, bounds=bounds), start_id=1, bounds=bounds)
     return rows.select("id", "user_id", "seq", "field_changed")
 
 
@@ -99,7 +101,7 @@ def export_range(audit_rows: DataFrame, out_dir: str, first, last) -> list[str]:
     rows = (audit_rows.where(change_day.between(lo, hi))
             .withColumn("export_date", F.date_add(change_day, 1))
             .select("export_date", *audit.AUDIT_COLUMNS))
-    staging = f"{out_dir}/_staging"
+    staging = f"{out_dir}/_staging-{uuid.uuid4().hex[:12]}"
     # Range partitioning spreads a busy day over several writers; each writes its
     # own part into the day's folder, and parts follow the change-time order.
     (rows.repartitionByRange("export_date", "changed_at").sortWithinPartitions("export_date", "changed_at")
@@ -115,6 +117,7 @@ def export_range(audit_rows: DataFrame, out_dir: str, first, last) -> list[str]:
         if day.isoformat() in written:
             moves.append((written[day.isoformat()], target))
         else:
+            set_aside(spark, target)
             exports.write_header_only_csv(spark, target, list(audit.AUDIT_COLUMNS))
         paths.append(target)
         day += _dt.timedelta(days=1)
@@ -126,8 +129,7 @@ def audit_export_backfill(spark: SparkSession, data_dir: str, first="2024-01-02"
                           last="2024-07-01") -> DataFrame:
     """Daily exports for a range of run dates, read back with their run date."""
     out_dir = work_path(spark, "audit_exports")
-    export_range(_audit_table(spark, data_dir), out_dir, first, last)
-    files = exports.read_csv(spark, f"{out_dir}/{EXPORT_PREFIX}*{EXPORT_SUFFIX}", AUDIT_SCHEMA)
+    files = exports.read_csv(spark, export_range(_audit_table(spark, data_dir), out_dir, first, last), AUDIT_SCHEMA)
     stamp = F.regexp_extract(F.input_file_name(), EXPORT_PREFIX + r"(\d{4}-\d{2}-\d{2})", 1)
     return files.select(F.to_date(stamp).alias("export_date"), *audit.AUDIT_COLUMNS)
 
@@ -137,6 +139,26 @@ def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.current_versions(_versions(spark, data_dir))
 
 
+def audit_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value each user's fields held, checked against the current users.
+
+    Fields whose last value differs from the users table are written to a
+    report table, and a warning names their number and that table.
+    """
+    versions = _versions(spark, data_dir)
+    history = pin(audit.field_history(versions))
+    report = work_path(spark, "history_differences")
+    audit.history_differences(history, audit.current_versions(versions)).write.parquet(report)
+    if differences := spark.read.parquet(report).count():
+        logging.getLogger(__name__).warning("%d fields differ from the users table: %s", differences, report)
+    return history
+
+
+def undo_account_changes(spark: SparkSession, data_dir: str, account: str = "op_anna") -> DataFrame:
+    """The users table after undoing every change that ``account`` made."""
+    return audit.undo_changes(_versions(spark, data_dir), account)
+
+
 def daily_field_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes and changed users per day and field."""
     return audit.daily_field_change_counts(audit.audit_rows(_versions(spark, data_dir)))
@@ -210,6 +232,30 @@ AUDIT_CHANGE_STREAM_SQL = f"""WITH {_CHANGES}
 SELECT CAST(4 * seq + field_rank + 1 AS BIGINT) AS id, user_id, updated_at AS changed_at, changed_by,
        field_changed, old_value, new_value FROM c"""
 
+_FIRST = "first AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)"
+
+AUDIT_USER_HISTORY_SQL = f"""WITH {_CHANGES}, {_FIRST}
+SELECT id AS user_id, field, 0 AS step, value, NULL::TIMESTAMP AS changed_at, NULL::VARCHAR AS changed_by FROM (
+  SELECT id, 'name' AS field, name AS value FROM first UNION ALL SELECT id, 'email', email FROM first
+  UNION ALL SELECT id, 'role', role FROM first)
+UNION ALL
+SELECT user_id, field_changed, CAST(row_number() OVER (PARTITION BY user_id, field_changed ORDER BY seq) AS INTEGER),
+       new_value, changed_at, changed_by FROM a"""
+
+UNDO_ACCOUNT_CHANGES_SQL = f"""WITH {_CHANGES}, {_FIRST},
+last AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+o AS (SELECT * FROM c WHERE changed_by IS DISTINCT FROM 'op_anna'
+      QUALIFY row_number() OVER (PARTITION BY user_id, field_changed ORDER BY seq DESC) = 1),
+r AS (SELECT f.id, CASE WHEN n.seq IS NULL THEN f.name ELSE n.new_value END AS name,
+             CASE WHEN e.seq IS NULL THEN f.email ELSE e.new_value END AS email,
+             CASE WHEN r.seq IS NULL THEN f.role ELSE r.new_value END AS role
+      FROM first f LEFT JOIN o n ON n.user_id = f.id AND n.field_changed = 'name'
+      LEFT JOIN o e ON e.user_id = f.id AND e.field_changed = 'email'
+      LEFT JOIN o r ON r.user_id = f.id AND r.field_changed = 'role')
+SELECT r.*, CAST(r.name IS DISTINCT FROM l.name AS INTEGER) + CAST(r.email IS DISTINCT FROM l.email AS INTEGER)
+       + CAST(r.role IS DISTINCT FROM l.role AS INTEGER) AS fields_undone
+FROM r JOIN last l ON l.id = r.id"""
+
 CURRENT_USERS_SQL = """
 SELECT id, seq, name, email, role, updated_at, changed_by FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM user_versions) WHERE rn = 1

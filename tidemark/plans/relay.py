@@ -45,8 +45,10 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_sent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outbox with every row matching an unsent row's key flagged sent."""
-    return relay.mark_sent(read_outbox(spark, data_dir))
+    """A new version of the outbox with every row matching an unsent row's key flagged sent."""
+    root = work_path(spark, "login_outbox")
+    versioned.publish(relay.mark_sent(read_outbox(spark, data_dir)), root)
+    return versioned.read_current(spark, root, LOGIN_OUTBOX)
 
 
 def parse_published(records: DataFrame) -> DataFrame:
@@ -75,30 +77,30 @@ def relay_once(spark: SparkSession, outbox_root: str, topic: Topic, initial: Dat
     return sent
 
 
-LEDGER_SCHEMA = "username STRING, event_type STRING, event_time TIMESTAMP_NTZ"
+LEDGER_SCHEMA = "username STRING, event_type STRING, event_time TIMESTAMP_NTZ, messages BIGINT"
 
 
 def relay_with_ledger(spark: SparkSession, outbox: DataFrame, ledger_root: str, topic: Topic) -> int:
     """Relay from an outbox Spark reads but cannot update, such as a JDBC table.
 
-    A row is sent when its flag is false and its key is not yet in the ledger
-    of sent keys at ``ledger_root``.  The rows to send are pinned, published,
-    and then their keys are appended to the ledger as one new folder, so a
-    rerun sends nothing new (at least once, as with flags).  Returns the
-    number of messages sent.
+    The ledger at ``ledger_root`` holds how many messages were sent per key.  Of
+    the rows whose flag is false, those beyond that number are sent, so a new
+    row equal to a sent one still goes out.  What to send is pinned, published,
+    and then appended to the ledger as one new folder: a rerun sends nothing
+    new (at least once, as with flags).  Returns the number of messages sent.
     """
-    unsent = relay.select_unsent(outbox)
+    due = relay.select_unsent(outbox).groupBy(*relay.KEY).agg(F.count(F.lit(1)).alias("messages"))
     if path_exists(spark, ledger_root):
         ledger = spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(ledger_root)
-        done = ledger.select(*[F.col(k).alias(f"_l_{k}") for k in relay.KEY]).distinct()
-        cond = [unsent[k].eqNullSafe(done[f"_l_{k}"]) for k in relay.KEY]
-        unsent = unsent.join(done, cond, "left_anti")
-    pinned = pin(unsent)
-    sent = pinned.count()
+        done = ledger.groupBy(*[F.col(k).alias(f"_l_{k}") for k in relay.KEY]).agg(F.sum("messages").alias("_sent"))
+        cond = [F.col(k).eqNullSafe(F.col(f"_l_{k}")) for k in relay.KEY]
+        due = due.join(done, cond, "left").withColumn("messages", F.col("messages") - F.coalesce("_sent", F.lit(0)))
+    pinned = pin(due.where("messages > 0").select(*relay.KEY, "messages"))
+    sent = pinned.agg(F.sum("messages")).first()[0] or 0
     if sent:
-        publish(relay.outbox_messages(pinned), topic)
-        (pinned.select(*relay.KEY).distinct().write.mode("errorifexists")
-         .parquet(f"{ledger_root}/run-{uuid.uuid4().hex[:12]}"))
+        rows = pinned.select(*relay.KEY, F.lit(False).alias(relay.FLAG), F.explode(F.sequence(F.lit(1), F.col("messages"))))
+        publish(relay.outbox_messages(rows), topic)
+        pinned.write.mode("errorifexists").parquet(f"{ledger_root}/run-{uuid.uuid4().hex[:12]}")
     return sent
 
 

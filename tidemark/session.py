@@ -89,8 +89,17 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Keep what an earlier run left at ``path`` beside it, under a name ending in ``.replaced-<id>``."""
+    if path_exists(spark, path):
+        rename(spark, path, f"{path}.replaced-{uuid.uuid4().hex[:12]}")
+
+
 def rename_many(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
-    """Rename each ``(src, dst)`` pair; all destinations share one parent folder, made once."""
+    """Rename each ``(src, dst)`` pair; all destinations share one parent folder, made once.
+
+    An earlier result at a destination is set aside, not deleted.
+    """
     if not moves:
         return
     jvm = spark.sparkContext._jvm
@@ -99,6 +108,7 @@ def rename_many(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
     if parent is not None:
         fs.mkdirs(parent)
     for src, dst in moves:
+        set_aside(spark, dst)
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 

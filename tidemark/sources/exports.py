@@ -29,9 +29,7 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-# On read, an unquoted empty field comes back NULL by itself; ``nullValue`` is set to a
-# control character so that a quoted empty field stays ``''``.
-CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", nullValue="\u0001", emptyValue="", mode="FAILFAST")
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", emptyValue="", mode="FAILFAST")
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = False) -> None:
@@ -61,8 +59,13 @@ def write_header_only_csv(spark: SparkSession, path: str, columns: list[str]) ->
     write_small_file(spark, f"{path}/_SUCCESS", "")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
+    """Read exports back unchanged.
+
+    An unquoted empty field comes back NULL by itself; ``nullValue`` is a fresh
+    random text, which no value equals, so that a quoted empty field stays ``''``.
+    """
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS | {"nullValue": uuid.uuid4().hex}).csv(path)
 
 
 def write_json_report(df: DataFrame, path: str) -> None:

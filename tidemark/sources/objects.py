@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import utc_wall_clock
-from tidemark.operators.numbering import number_rows, spread_bucket
+from tidemark.operators.numbering import number_rows
 from tidemark.operators.objects import load_objects
 
 
@@ -26,7 +26,7 @@ def read_files_as_puts(spark: SparkSession, src_glob: str, first_seq: int = 1) -
     """
     files = spark.read.format("binaryFile").load(src_glob)
     meta = files.select("path", F.unix_micros("modificationTime").alias("_mtime"))
-    numbered = number_rows(meta, [], ["_mtime", "path"], spread_bucket(meta, "_mtime"), name="_n")
+    numbered = number_rows(meta, [], ["_mtime", "path"], name="_n")
     return (files.join(numbered.select("path", "_n"), "path")
             .select((F.col("_n") + F.lit(first_seq - 1)).cast("long").alias("seq"),
                     "path", "content", F.col("length").cast("long").alias("length"),
