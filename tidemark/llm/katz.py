@@ -6,9 +6,10 @@ unigram probability times the predecessor's backoff weight, which makes the
 probabilities of all words sum to one.  Unigrams are add-one estimates with one
 share for unknown words.
 
-Bigrams are dealt by predecessor to shards that hold the counts.  A shard scores
-all tokens whose predecessor it owns; what depends on the corpus-wide discounts is
-kept apart and added once these are known.
+Documents are gathered in blocks.  Each block sends its distinct bigrams, once
+each, to shards that add up the counts and send them back; the bigrams of frequent
+predecessors are spread over many shards.  With the backoff weights of its words, a
+block then scores its own tokens.
 
 Tokens are words between white space with A-Z lower-cased, then one end of text;
 the end also precedes the first word.  Null and empty texts are one end token.
@@ -33,7 +34,9 @@ from tidemark.session import pin, work_path
 DISCOUNTED = 5  # counts up to this one are discounted
 BLOCK_CHARS = 12_000_000
 SHARD_TOKENS = 2_000_000
+SPREAD_TOKENS = 100_000  # a predecessor's bigrams go to one more shard for every so many uses
 BLOCKS = "block long, words array<string>, train array<int>, doc_ids array<long>, counts array<int>, refs binary"
+NUMBERED = "block long, doc_ids array<long>, counts array<int>, refs binary, number array<long>, times array<long>"
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, ...]:
@@ -91,96 +94,98 @@ def word_counts(pairs: DataFrame) -> DataFrame:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    return bpe.pack_numbers(numbers.astype(np.uint32))
+    """Compress whole numbers by byte planes; the empty high planes cost next to nothing."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return pa.compress(np.ascontiguousarray(planes).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    raw = pa.decompress(packed, decompressed_size=8 * count, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+class BlockPairs:
+    """The distinct bigrams of a block, and which of them go to which shard.
+
+    ``refs`` are the block's tokens as positions in ``number`` and ``times``, the
+    numbers and training counts of its words.  ``of_token`` gives each token's bigram.
+    ``order`` lists the bigrams that training text may hold, by shard, and ``cuts``
+    where each of the shards ``found`` begins.  A history's bigrams share a shard,
+    but for frequent ones, which are spread over several.
+    """
+
+    def __init__(self, refs: np.ndarray, number: np.ndarray, times: np.ndarray, shards: int) -> None:
+        self.last = np.roll(refs, 1)  # every text ends in the end token, which precedes the next first word
+        pairs, self.of_token = np.unique(self.last.astype(np.int64) * len(number) + refs, return_inverse=True)
+        self.before, self.word = np.divmod(pairs, max(len(number), 1))
+        usable = np.flatnonzero((times[self.before] > 0) & (times[self.word] > 0))
+        before, word = number[self.before[usable]], number[self.word[usable]]
+        spread = (1 + times[self.before[usable]] // SPREAD_TOKENS).astype(np.uint64)
+        salt = tx.mix(word.astype(np.uint64)) % spread
+        shard = (tx.mix(before.astype(np.uint64) + (salt << np.uint64(40))) % np.uint64(shards)).astype(np.int64)
+        order = np.lexsort((before, word, shard))
+        self.order = usable[order]
+        self.found, at = np.unique(shard[order], return_index=True)
+        self.cuts = at[1:]
 
 
 def bigrams(blocks: DataFrame, shards: int, folds: int, fold: int) -> DataFrame:
-    """Every token with its predecessor, dealt to shards by predecessor; one row per block and shard."""
+    """Training counts of each block's distinct bigrams; one row per block and shard."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                block, doc_ids, counts, refs, known = (batch.column(c)[i] for c in range(5))
-                counts, known = counts.values.to_numpy(), known.values
-                refs = bpe.unpack_numbers(refs.as_py(), int(counts.sum()))
-                position = known.field(0).to_numpy()
-                number, times = np.zeros((2, len(position)), np.int64)
-                number[position], times[position] = known.field(1).to_numpy(), known.field(2).to_numpy()
-                word, doc = number[refs], np.repeat(np.arange(len(counts)), counts)
-                before = np.roll(word, 1)  # every text ends in the end token, which precedes the next first word
-                shard = before % shards
-                order = np.lexsort((word, before, shard))
-                found, at = np.unique(shard[order], return_index=True)
-                held = np.packbits([is_held_out(d, folds, fold) for d in doc_ids.as_py()]).tobytes()
-                for s, mine in zip(found.tolist(), np.split(order, at[1:])):
-                    steps = np.diff(before[mine] // shards, prepend=0)
-                    yield pa.RecordBatch.from_pylist([{"shard": s, "block": block.as_py(), "size": len(mine), "held": held, "before": _pack(steps),
-                                                       "word": _pack(word[mine]), "times": _pack(times[refs[mine]]), "doc": _pack(doc[mine])}])
-
-    return blocks.select("block", "doc_ids", "counts", "refs", "known").mapInArrow(
-        emit, "shard long, block long, size long, held binary, before binary, word binary, times binary, doc binary")
-
-
-def score_shards(pairs: DataFrame, total: int) -> DataFrame:
-    """Counts of a shard's bigrams and, per block, the scores of its tokens as far as they are known.
-
-    ``total`` is the denominator of unigram probabilities.  Rows hold, for the
-    documents ``doc`` of a block: tokens, known tokens, the unigram score, the
-    undiscounted bigram score, tokens by small count, and the backed-off tokens'
-    predecessors as positions in the shard's history table (``seen``: share of
-    large counts, words by small count, unigram share of seen words).
+                block, doc_ids, counts, refs, number, times = (batch.column(c)[i] for c in range(6))
+                counts, number, times = (x.values.to_numpy() for x in (counts, number, times))
+                pairs = BlockPairs(bpe.unpack_numbers(refs.as_py(), int(counts.sum())), number, times, shards)
+                learn = np.repeat([not is_held_out(d, folds, fold) for d in doc_ids.as_py()], counts)
+                n = np.bincount(pairs.of_token, learn, len(pairs.word)).astype(np.int64)
+                for s, mine in zip(pairs.found.tolist(), np.split(pairs.order, pairs.cuts)):
+                    word = pairs.word[mine]
+                    yield pa.RecordBatch.from_pylist([{
+                        "shard": s, "block": block.as_py(), "size": len(mine), "word": _pack(np.diff(number[word], prepend=0)),
+                        "before": _pack(number[pairs.before[mine]]), "times": _pack(times[word]), "n": _pack(n[mine])}])
+
+    return blocks.select("block", "doc_ids", "counts", "refs", "number", "times").mapInArrow(
+        emit, "shard long, block long, size long, word binary, before binary, times binary, n binary")
+
+
+def count_shards(pairs: DataFrame, total: int) -> DataFrame:
+    """Corpus-wide counts of each shard's bigrams, in the order in which the blocks sent them.
+
+    One row per shard also holds, per history, how many bigrams have each small
+    count (``few``) and the unigram share of its seen words (``lower``), and how
+    many bigrams of the shard have each count.  ``total`` is the denominator of
+    unigram probabilities.
     """
 
     def count(table: pa.Table) -> pa.Table:
-        rows, parts = table.to_pylist(), []
-        for k, r in enumerate(rows):
-            before, word, times, doc = (bpe.unpack_numbers(r[c], r["size"]).astype(np.int64) for c in ("before", "word", "times", "doc"))
-            held = np.unpackbits(np.frombuffer(r["held"], np.uint8))[doc].astype(bool)
-            parts.append((np.cumsum(before), word, times, doc, held, np.full(len(doc), k)))
-        before, word, times, doc, held, source = (np.concatenate(c) for c in zip(*parts))
+        sizes = table["size"].to_numpy()
+        column = lambda name: [_unpack(x.as_py(), n) for x, n in zip(table[name], sizes)]
+        word = np.concatenate([np.cumsum(x) for x in column("word")])
+        before, times, n = (np.concatenate(column(c)) for c in ("before", "times", "n"))
         order = np.lexsort((word, before))
-        before, word, times, doc, held, source = (x[order] for x in (before, word, times, doc, held, source))
-        new_before = np.diff(before, prepend=-1) != 0
-        new = new_before | (np.diff(word, prepend=-1) != 0)
-        pair, history = np.cumsum(new) - 1, np.cumsum(new_before) - 1
-        r = np.bincount(pair, ~held).astype(np.int64)  # training count of each distinct bigram
-        first = np.flatnonzero(new)
-        owner, n = history[first], int(history[-1]) + 1
-        uses = np.bincount(owner, r, minlength=n)
-        small = (r > 0) & (r <= DISCOUNTED)
-        groups = np.zeros((n, DISCOUNTED + 1))
-        np.add.at(groups, (owner[small], r[small]), 1)
-        uses += (uses > 0) & (groups.sum(1) == 0)  # no small count gives up a share: leave one count for other words
-        groups[:, 0] = np.bincount(owner, r * (r > DISCOUNTED), minlength=n)
-        lower = np.bincount(owner, (r > 0) * (times[first] + 1) / total, minlength=n)
-        count_of, seen = r[pair], r[pair] > 0
-        unigram = np.log10((times + 1) / total)
-        plain = np.where(seen, np.log10(np.maximum(count_of, 1) / np.maximum(uses[history], 1)), unigram)
+        word, before = word[order], before[order]
+        new = (np.diff(word, prepend=-1) != 0) | (np.diff(before, prepend=-1) != 0)
+        pair, first = np.cumsum(new) - 1, np.flatnonzero(new)
+        r = np.bincount(pair, n[order]).astype(np.int64)
+        back = np.empty_like(order)
+        back[order] = r[pair]
+        seen = r > 0
+        histories, owner = np.unique(before[first][seen], return_inverse=True)
+        lower = np.bincount(owner, (times[order][first][seen] + 1) / total, len(histories))
+        r = r[seen]
+        few = np.column_stack([np.bincount(owner, r == k, len(histories)) for k in range(1, DISCOUNTED + 1)])
         of_counts = np.bincount(np.minimum(r, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
-        stats = np.column_stack([uses, groups, lower])
-        out = []
-        for k, row in enumerate(rows):
-            mine = np.flatnonzero(source == k)
-            docs, at = np.unique(doc[mine], return_inverse=True)
-            total_of = lambda x: np.bincount(at, x, minlength=len(docs))
-            by_count = np.zeros((len(docs), DISCOUNTED + 1))
-            few = count_of[mine] <= DISCOUNTED
-            np.add.at(by_count, (at[few], count_of[mine][few]), 1)
-            back = mine[~seen[mine] & (uses[history[mine]] > 0)]
-            needed, position = np.unique(history[back], return_inverse=True)
-            out.append({"block": row["block"], "doc": docs, "tokens": np.bincount(at), "known": total_of(times[mine] > 0),
-                        "unigram": total_of(unigram[mine]), "plain": total_of(plain[mine]), "by_count": by_count.ravel(),
-                        "back_doc": np.searchsorted(docs, doc[back]), "back_history": position, "histories": stats[needed].ravel(),
-                        "of_counts": of_counts if k == 0 else np.zeros(DISCOUNTED + 1, np.int64)})
-        return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), *((c, pa.list_(pa.int32())) for c in ("doc", "tokens")),
-                                                    *((c, pa.list_(pa.float64())) for c in ("known", "unigram", "plain", "by_count")),
-                                                    *((c, pa.list_(pa.int32())) for c in ("back_doc", "back_history")),
-                                                    ("histories", pa.list_(pa.float64())), ("of_counts", pa.list_(pa.int64()))]))
-
-    ints, doubles = "array<int>", "array<double>"
+        blank = [None] * (len(sizes) - 1)
+        return pa.table({
+            "block": table["block"], "shard": table["shard"], "size": table["size"],
+            "counts": pa.array([_pack(x) for x in np.split(back, np.cumsum(sizes)[:-1])], pa.binary()),
+            "histories": pa.array([histories, *blank], pa.list_(pa.int64())), "few": pa.array([few.ravel(), *blank], pa.list_(pa.float64())),
+            "lower": pa.array([lower, *blank], pa.list_(pa.float64())), "of_counts": pa.array([of_counts, *blank], pa.list_(pa.int64()))})
+
     return pairs.groupBy("shard").applyInArrow(count, (
-        f"block long, doc {ints}, tokens {ints}, known {doubles}, unigram {doubles}, plain {doubles}, by_count {doubles}, "
-        f"back_doc {ints}, back_history {ints}, histories {doubles}, of_counts array<long>"))
+        "block long, shard long, size long, counts binary, histories array<long>, few array<double>, lower array<double>, of_counts array<long>"))
 
 
 def good_turing(of_counts: list[int]) -> np.ndarray:
@@ -194,29 +199,65 @@ def good_turing(of_counts: list[int]) -> np.ndarray:
     return (r - 0.5) / r
 
 
-def finish(scored: DataFrame, blocks: DataFrame, factors: np.ndarray) -> DataFrame:
-    """Add discounts and backoff weights, and sum the shards' shares per document."""
+def backoff_weights(counted: DataFrame, words: DataFrame, factors: np.ndarray) -> DataFrame:
+    """``number``, ``uses`` and ``weight`` (log10) of every history.
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The discounts free a share of a history's uses for the words not seen after
+    it.  Where no count is small enough to be discounted, one more use is assumed
+    and left to these words.
+    """
+    freed = (1 - factors) * np.arange(1, DISCOUNTED + 1)
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for r in batch.to_pylist():
-                seen = np.array(r["histories"]).reshape(-1, DISCOUNTED + 3)
-                used = (seen[:, 1] + seen[:, 2:-1] @ (factors * np.arange(1, DISCOUNTED + 1))) / np.maximum(seen[:, 0], 1)
-                weight = np.log10(np.maximum(1 - used, 1e-300) / np.maximum(1 - seen[:, -1], 1e-300))
-                score = np.array(r["plain"]) + np.array(r["by_count"]).reshape(-1, DISCOUNTED + 1)[:, 1:] @ np.log10(factors)
-                score += np.bincount(np.array(r["back_doc"], int), weight[np.array(r["back_history"], int)], minlength=len(score))
-                columns = [np.full(len(score), r["block"]), np.array(r["doc"], np.int32), np.array(r["tokens"], np.int64), np.array(r["known"]).astype(np.int64), np.array(r["unigram"]), score]
-                yield pa.record_batch([pa.array(c) for c in columns], ["block", "doc", "n_tokens", "n_known", "base_score", "score"])
+            for histories, few, lower in zip(*batch.columns):
+                free = few.values.to_numpy().reshape(-1, DISCOUNTED) @ freed
+                yield pa.record_batch([histories.values, pa.array(free), lower.values], ["number", "free", "lower"])
+
+    parts = counted.where("histories is not null").select("histories", "few", "lower").mapInArrow(shares, "number long, free double, lower double")
+    whole = parts.groupBy("number").agg(F.sum("free").alias("free"), F.sum("lower").alias("lower"))
+    one_more = F.when(F.col("free") > 0, 0).otherwise(1)
+    return (whole.join(words.select("number", "times"), "number")
+            .select("number", (F.col("times") + one_more).alias("uses"), (F.col("free") + one_more).alias("free"), "lower")
+            .select("number", "uses", F.log10(F.col("free") / F.col("uses") / F.greatest(1 - F.col("lower"), F.lit(1e-300))).alias("weight")))
 
-    shares = (scored.drop("of_counts").mapInArrow(weigh, "block long, doc int, n_tokens long, n_known long, base_score double, score double")
-              .groupBy("block", "doc").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]))
-    return blocks.select("block", F.posexplode("doc_ids").alias("doc", "id")).join(shares, ["block", "doc"]).drop("block", "doc")
+
+def evaluate(blocks: DataFrame, shards: int, total: int, factors: np.ndarray) -> DataFrame:
+    """Score the tokens of every block that has its bigram counts and backoff weights; sum them per document."""
+    discount = np.concatenate([[1.0], factors, [1.0]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                doc_ids, counts, refs, number, times, parts, weights = (batch.column(c)[i] for c in range(7))
+                counts, number, times = (x.values.to_numpy() for x in (counts, number, times))
+                refs = bpe.unpack_numbers(refs.as_py(), int(counts.sum()))
+                pairs = BlockPairs(refs, number, times, shards)
+                r = np.zeros(len(pairs.word), np.int64)
+                if parts := parts.as_py():
+                    r[pairs.order] = np.concatenate([_unpack(p["counts"], p["size"]) for p in sorted(parts, key=lambda p: p["shard"])])
+                uses, weight = np.ones(len(number)), np.zeros(len(number))
+                if weights.is_valid:
+                    position, *values = (weights.values.field(k).to_numpy() for k in range(3))
+                    uses[position], weight[position] = values
+                unigram = np.log10((times + 1) / total)
+                seen = np.log10(np.maximum(r, 1) * discount[np.minimum(r, DISCOUNTED + 1)] / uses[pairs.before])
+                of_pair = np.where(r > 0, seen, weight[pairs.before] + unigram[pairs.word])
+                starts = np.cumsum(counts) - counts  # every text has at least its end token
+                per_doc = lambda x: np.add.reduceat(x, starts)
+                yield pa.record_batch(
+                    [doc_ids.values, pa.array(counts.astype(np.int64)), pa.array(per_doc((times > 0)[refs].astype(np.int64))),
+                     pa.array(per_doc(unigram[refs])), pa.array(per_doc(of_pair[pairs.of_token]))],
+                    ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    return blocks.select("doc_ids", "counts", "refs", "number", "times", "parts", "weights").mapInArrow(
+        run, "id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def score(docs: DataFrame, folds: int = 7, fold: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document by a model of the documents outside the held-out fold."""
     spark = docs.sparkSession
-    path = work_path(spark, "token-blocks")
+    path, numbered_path = work_path(spark, "token-blocks"), work_path(spark, "numbered-blocks")
     token_blocks(docs, folds, fold, id_col, text_col).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.schema(BLOCKS).parquet(path)
     pairs = (blocks.select("block", F.posexplode(F.arrays_zip("words", "train")).alias("position", "x"))
@@ -224,12 +265,22 @@ def score(docs: DataFrame, folds: int = 7, fold: int = 2, id_col: str = "doc_id"
     words = pin(word_counts(pairs))
     learned, distinct = words.where("times > 0").select(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     size = blocks.select(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    shards, total = size // SHARD_TOKENS + 11, learned + distinct + 1
+
     known = (pairs.join(words, "word").groupBy("block")
-             .agg(F.collect_list(F.struct("position", "number", "times")).alias("known")))
-    dealt = bigrams(blocks.drop("words", "train").join(known, "block"), size // SHARD_TOKENS + 11, folds, fold)
-    scored = pin(score_shards(dealt, learned + distinct + 1))
-    of_counts = scored.select(*[F.sum(F.col("of_counts")[i]) for i in range(DISCOUNTED + 1)]).first()
+             .agg(F.array_sort(F.collect_list(F.struct("position", "number", "times"))).alias("known")))
+    (blocks.drop("words", "train").join(known, "block")
+     .select("block", "doc_ids", "counts", "refs", F.col("known.number").alias("number"), F.col("known.times").alias("times"))
+     .write.option("compression", "zstd").parquet(numbered_path))
+    numbered = spark.read.schema(NUMBERED).parquet(numbered_path)
+
+    counted = pin(count_shards(bigrams(numbered, shards, folds, fold), total))
+    factors = good_turing([n or 0 for n in counted.select(*[F.sum(F.col("of_counts")[i]) for i in range(DISCOUNTED + 1)]).first()])
+    parts = counted.groupBy("block").agg(F.collect_list(F.struct("shard", "size", "counts")).alias("parts"))
+    weights = (numbered.select("block", F.posexplode("number").alias("position", "number"))
+               .join(backoff_weights(counted, words, factors), "number")
+               .groupBy("block").agg(F.collect_list(F.struct("position", F.col("uses").cast("double").alias("uses"), "weight")).alias("weights")))
     held = F.coalesce(F.crc32(F.col("id").cast("string")) % folds == fold, F.lit(False))
-    return finish(scored, blocks, good_turing([n or 0 for n in of_counts])).select(
+    return evaluate(numbered.join(parts, "block", "left").join(weights, "block", "left"), shards, total, factors).select(
         F.col("id").alias(id_col), held.alias("held_out"), "n_tokens", "n_known",
         F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")
