@@ -131,9 +131,10 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_rows: i
         yield pa.record_batch([pa.array([words.view(np.int64).tolist()]), pa.array([[m.tolist() for m in models]], pa.list_(pa.list_(pa.float64())))], ["words", "models"])
 
     known = labels.select(F.col(id_col).alias("id"), *(F.col(c).cast("double") for c in categories)).dropna()
+    # At most ``max_rows`` rows, so they can go to every task and the texts stay where they are.
     known = known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sample = texts.join(known, "id").orderBy(F.xxhash64("id", "text")).limit(max_rows)
+    sample = texts.join(F.broadcast(known), "id").orderBy(F.xxhash64("id", "text")).limit(max_rows)
     fitted = sample.coalesce(1).mapInArrow(fit, "words array<long>, models array<array<double>>").first()
     if fitted is None:  # no labelled document
         return np.zeros(0, np.uint64), [np.zeros(0) for _ in categories]
