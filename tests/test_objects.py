@@ -75,3 +75,23 @@ def test_put_objects_appends_to_the_object_table(spark, tmp_path):
     store = str(tmp_path / "store")
     rows = put_objects(spark, str(tmp_path / "in" / "*"), store).collect()
     assert [(r.object_key, r.seq, bytes(r.content)) for r in rows] == [("report.txt", 1, b"abc")]
+
+
+def test_store_serves_the_newer_bytes_until_the_key_expires(spark, tmp_path):
+    from tidemark.sources.objects import expire_stored, put_objects, stored_current, stored_puts
+
+    (tmp_path / "in").mkdir()
+    source, store = str(tmp_path / "in" / "*"), str(tmp_path / "store")
+    keys = spark.createDataFrame([("report.txt",)], "object_key STRING")
+    for body in ("old", "newer"):
+        (tmp_path / "in" / "report.txt").write_text(body)
+        put_objects(spark, source, store)
+    got = objects.get_objects(stored_puts(spark, store), keys, stored_current(spark, store)).collect()
+    assert [(r.seq, bytes(r.content)) for r in got] == [(2, b"newer")]
+    marked = expire_stored(spark, store, dt.datetime.now() + dt.timedelta(days=10)).collect()
+    assert [(r.object_key, r.expired) for r in marked] == [("report.txt", True)]
+    assert objects.list_objects(stored_current(spark, store)).count() == 0
+    assert not objects.objects_exist(stored_current(spark, store), keys).first()["exists"]
+    (tmp_path / "in" / "report.txt").rename(tmp_path / "in" / "other.txt")
+    put_objects(spark, source, store)  # another key's put does not bring the expired one back
+    assert [r.object_key for r in objects.list_objects(stored_current(spark, store)).collect()] == ["other.txt"]

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.nested import fit, merge_types
 from tidemark.functions.time import as_date, next_midnight_at_or_after, shift_days, wall_clock
 
 REGISTERED_DAYS = 30
@@ -82,8 +83,8 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, key: str = "_id") -> Da
     """Insert new keys; for a matched key set the supplied columns and keep the others.
 
     A supplied NULL overwrites.  Columns only ``target`` has keep their values
-    for matched keys and are NULL for new ones.  Keys must be unique on both
-    sides.
+    for matched keys and are NULL for new ones.  Nested documents keep the fields
+    of both sides.  Keys must be unique on both sides.
     """
     t = target.alias("t")
     u = updates.withColumn("_supplied", F.lit(True)).alias("u")
@@ -95,7 +96,9 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, key: str = "_id") -> Da
         if c == key:
             continue
         if c in update_cols:
-            cols.append(F.when(supplied, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            old, new = target.schema[c].dataType, updates.schema[c].dataType
+            both = merge_types(old, new)
+            cols.append(F.when(supplied, fit(F.col(f"u.{c}"), new, both)).otherwise(fit(F.col(f"t.{c}"), old, both)).alias(c))
         else:
             cols.append(F.col(f"t.{c}").alias(c))
     for c in update_cols:

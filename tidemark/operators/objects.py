@@ -12,7 +12,7 @@ unique ``seq``, which spreads evenly whatever a key's popularity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import object_key
@@ -20,14 +20,19 @@ from tidemark.functions.time import shift_days, wall_clock
 from tidemark.operators.numbering import number_rows
 
 
+def key_of(puts: DataFrame) -> Column:
+    """The object key: stored objects have it, put rows get it from their path."""
+    return F.col("object_key") if "object_key" in puts.columns else object_key("path").alias("object_key")
+
+
 def load_objects(puts: DataFrame) -> DataFrame:
     """Put rows as object rows ``(object_key, seq, content, last_modified)``."""
-    return puts.select(object_key("path").alias("object_key"), "seq", "content", "last_modified")
+    return puts.select(key_of(puts), "seq", "content", "last_modified")
 
 
 def object_versions(puts: DataFrame) -> DataFrame:
     """Every put with its ``version`` (1 for a key's lowest seq) and ``is_current``."""
-    meta = puts.select(object_key("path").alias("object_key"), "seq", "length", "last_modified")
+    meta = puts.select(key_of(puts), "seq", "length", "last_modified")
     numbered = number_rows(meta, ["object_key"], ["seq"], name="version", total="_versions")
     return numbered.select("object_key", "seq", F.col("version").cast("int").alias("version"),
                            (F.col("version") == F.col("_versions")).alias("is_current"),
@@ -36,14 +41,14 @@ def object_versions(puts: DataFrame) -> DataFrame:
 
 def current_seqs(puts: DataFrame) -> DataFrame:
     """``(object_key, seq)`` of every key's current put: a partial-aggregated max."""
-    return (puts.select(object_key("path").alias("object_key"), "seq")
+    return (puts.select(key_of(puts), "seq")
             .groupBy("object_key").agg(F.max("seq").alias("seq")))
 
 
 def current_objects(puts: DataFrame) -> DataFrame:
     """The current put of every key, with its content."""
     cur = current_seqs(puts)
-    return (puts.join(cur, "seq")
+    return (puts.drop("object_key").join(cur, "seq")
             .select("object_key", "seq", "content", "length", "last_modified"))
 
 
@@ -52,14 +57,15 @@ def list_objects(current: DataFrame, prefix: str = "") -> DataFrame:
     return current.where(F.col("object_key").startswith(F.lit(prefix))).select("object_key")
 
 
-def get_objects(puts: DataFrame, keys: DataFrame) -> DataFrame:
+def get_objects(puts: DataFrame, keys: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Current ``seq`` and ``content`` for each requested key; a missing key fails the job.
 
     Keys are resolved to their current ``seq`` without touching content, and
-    the bytes are then fetched by a join on that unique ``seq``.
+    the bytes are then fetched by a join on that unique ``seq``.  ``current`` is
+    a maintained table of current objects; without it, the latest puts count.
     """
     wanted = keys.select("object_key").distinct()
-    resolved = wanted.join(current_seqs(puts), "object_key", "left")
+    resolved = wanted.join(current_seqs(puts) if current is None else current.select("object_key", "seq"), "object_key", "left")
     missing = F.raise_error(F.concat(F.lit("object not found: "), F.col("object_key")))
     checked = resolved.select(
         "object_key",

@@ -9,12 +9,14 @@ what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import as_datetime, utc_date, utc_instant, whole_seconds
 from tidemark.operators import expiry, retention as ret, rollup
-from tidemark.session import work_path
+from tidemark.session import list_dir, rename, work_path
 from tidemark.sources import versioned
 from tidemark.sources.tables import USER_EVENTS, read_table
 from tidemark.streaming import jobs as streams
@@ -124,13 +126,45 @@ def ingest_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_event_table(spark, root)
 
 
+def store_by_date(events: DataFrame, table_root: str) -> None:
+    """Append events with all their columns to a table of ``event_date`` folders."""
+    (events.withColumn("event_date", utc_date("event_time")).repartitionByRange("event_time")
+     .sortWithinPartitions("event_date", "event_time").write.mode("append").partitionBy("event_date").parquet(table_root))
+
+
+def read_by_date(spark: SparkSession, table_root: str) -> DataFrame:
+    return spark.read.schema(USER_EVENTS + ", event_date DATE").parquet(table_root)
+
+
+def expire_event_dates(spark: SparkSession, table_root: str, as_of, days: int = 30) -> str:
+    """Drop events ``days`` old at ``as_of`` from a table of date folders.
+
+    Folders of expired dates leave the table by a rename, and only the date on
+    which the lifetime ends is rewritten.  What left the table is kept beside it,
+    in the folder returned, until its owner clears it.
+    """
+    cutoff = as_datetime(as_of) - dt.timedelta(days=days)
+    last = f"event_date={cutoff.date().isoformat()}"
+    expired, rewritten = (f"{table_root}-{kind}-{uuid.uuid4().hex[:12]}" for kind in ("expired", "rewritten"))
+    folders = [name for name in list_dir(spark, table_root) if name.startswith("event_date=")]
+    if last in folders:
+        day = read_by_date(spark, table_root).where(F.col("event_date") == F.lit(cutoff.date()))
+        expiry.expire_events(day, as_of, days).write.partitionBy("event_date").parquet(rewritten)
+    for name in folders:
+        if name <= last or name == "event_date=__HIVE_DEFAULT_PARTITION__":  # an event without a time has no lifetime left
+            rename(spark, f"{table_root}/{name}", f"{expired}/{name}")
+    if last in list_dir(spark, rewritten):
+        rename(spark, f"{rewritten}/{last}", f"{table_root}/{last}")
+    return expired
+
+
 def expire_raw_events(spark: SparkSession, data_dir: str, as_of="2024-06-15 00:00:00",
                       days: int = 30) -> DataFrame:
-    """Rewrite the event table without rows ``days`` old at ``as_of``; states are not touched."""
+    """Store the events by date and expire those ``days`` old at ``as_of``; states are not touched."""
     root = work_path(spark, "raw_events")
-    current = versioned.read_current_or(spark, root, _events(spark, data_dir))
-    versioned.publish(expiry.expire_events(current, as_of, days), root)
-    return versioned.read_current(spark, root)
+    store_by_date(_events(spark, data_dir), root)
+    expire_event_dates(spark, root, as_of, days)
+    return read_by_date(spark, root).drop("event_date")
 
 
 def expire_rollups(spark: SparkSession, data_dir: str, as_of="2024-07-15 00:00:00",

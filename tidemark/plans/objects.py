@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import objects
 from tidemark.session import work_path
-from tidemark.sources import versioned
+from tidemark.sources.objects import append_puts, expire_stored
 from tidemark.sources.tables import read_table
 
 
@@ -51,15 +51,13 @@ def objects_exist_for(spark: SparkSession, data_dir: str, keys: DataFrame) -> Da
 
 def expire_objects(spark: SparkSession, data_dir: str, as_of="2024-06-01 00:00:00", days: int = 3,
                    prefix: str = "") -> DataFrame:
-    """Mark current objects expired by age, and publish the live set without them.
+    """Store all puts, then expire current objects by age; returns them with the mark.
 
-    Only the current-version table is rewritten; the put log with every older
-    version is left alone, so no older version becomes current.
+    Only the table of current objects is rewritten.
     """
-    marked = objects.expire_objects(objects.current_objects(_puts(spark, data_dir)), as_of, days, prefix)
-    root = work_path(spark, "current_objects")
-    versioned.publish(marked.where("NOT expired").drop("expired"), root)
-    return marked
+    store = work_path(spark, "object_store")
+    append_puts(_puts(spark, data_dir), store)
+    return expire_stored(spark, store, as_of, days, prefix)
 
 
 # --- equivalent SQL (DuckDB) -------------------------------------------------------------------

@@ -2,8 +2,8 @@
 
 A document store maps onto a DataFrame with a declared nested schema: absent
 fields read as NULL, an absent sub-document reads as a NULL struct (distinct
-from a present one with NULL fields), and columns the schema does not name are
-kept when the source is Parquet and the schema is taken from the files.
+from a present one with NULL fields), and fields the schema does not name, at any
+depth, are kept as they are stored.
 """
 
 from __future__ import annotations
@@ -11,21 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.functions.nested import merge_types
+
 
 def read_documents(spark: SparkSession, path: str, schema: str | T.StructType | None = None,
                    fmt: str = "parquet") -> DataFrame:
     """Read documents at ``path`` in ``fmt`` (``parquet``, ``json``, ...).
 
     With ``schema`` the declared fields are read with those types and missing
-    ones come back NULL.  For Parquet, fields of the files that the schema does
-    not declare are appended as they are stored, so unknown fields pass through.
+    ones come back NULL.  Fields of the files that the schema does not declare
+    follow them, inside nested documents as well.  To find these, text formats
+    such as JSON are read once more.
     """
     reader = spark.read.format(fmt)
     if schema is None:
         return reader.load(path)
     declared = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
-    if fmt != "parquet":
-        return reader.schema(declared).load(path)
-    stored = spark.read.parquet(path).schema
-    extra = [f for f in stored.fields if f.name not in set(declared.fieldNames())]
-    return reader.schema(T.StructType(list(declared.fields) + extra)).load(path)
+    stored = reader.load(path).schema
+    known = T.StructType([f for f in stored.fields if f.name != "_corrupt_record"])
+    return spark.read.format(fmt).schema(merge_types(declared, known)).load(path)

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import utc_wall_clock
 from tidemark.operators.numbering import number_rows
-from tidemark.operators.objects import load_objects
+from tidemark.operators.objects import current_seqs, expire_objects, key_of
+from tidemark.session import path_exists
+from tidemark.sources import versioned
+
+STORED = ("object_key", "seq", "content", "length", "last_modified")
 
 
 def read_files_as_puts(spark: SparkSession, src_glob: str, first_seq: int = 1) -> DataFrame:
@@ -33,11 +37,53 @@ def read_files_as_puts(spark: SparkSession, src_glob: str, first_seq: int = 1) -
                     utc_wall_clock("modificationTime").alias("last_modified")))
 
 
-def put_objects(spark: SparkSession, src_glob: str, store_path: str, first_seq: int = 1) -> DataFrame:
-    """Load the files matching ``src_glob`` and append them to the object table at ``store_path``.
+def append_puts(puts: DataFrame, store: str) -> None:
+    """Append put rows to the object store at ``store`` and bring its current objects up to date.
+
+    ``<store>/puts`` keeps every version with its bytes, ``<store>/current`` the
+    latest version of each key without them.  The latter is derived from the
+    former, so a run that stopped between the two is mended by the next.  An
+    expired key stays expired until it is put again.
+    """
+    spark = puts.sparkSession
+    puts.select(key_of(puts), *STORED[1:]).write.mode("append").parquet(f"{store}/puts")
+    versions = stored_puts(spark, store).select("object_key", "seq", "length", "last_modified")
+    latest = versions.join(current_seqs(versions), ["object_key", "seq"])
+    if versioned.current_version_path(spark, f"{store}/current") is None:
+        marked = latest.withColumn("live", F.lit(True))
+    else:
+        expired = versioned.read_current(spark, f"{store}/current").where("NOT live").select("object_key", "seq", "live")
+        marked = latest.join(expired, ["object_key", "seq"], "left").withColumn("live", F.coalesce("live", F.lit(True)))
+    versioned.publish(marked, f"{store}/current")
+
+
+def stored_puts(spark: SparkSession, store: str) -> DataFrame:
+    """Every stored version: ``(object_key, seq, content, length, last_modified)``."""
+    return spark.read.parquet(f"{store}/puts").select(*STORED)
+
+
+def stored_current(spark: SparkSession, store: str) -> DataFrame:
+    """Current objects of the store, without their bytes; what every lookup starts from."""
+    return versioned.read_current(spark, f"{store}/current").where("live").drop("live")
+
+
+def expire_stored(spark: SparkSession, store: str, as_of, days: int = 3, prefix: str = "") -> DataFrame:
+    """Expire current objects of the store by age; returns them with the mark ``expired``.
+
+    No older version becomes current.
+    """
+    table = versioned.read_current(spark, f"{store}/current")
+    marked = expire_objects(table.where("live"), as_of, days, prefix)
+    kept = table.join(marked.select("object_key", "seq", "expired"), ["object_key", "seq"], "left")
+    versioned.publish(kept.withColumn("live", F.col("live") & ~F.coalesce("expired", F.lit(False))).drop("expired"), f"{store}/current")
+    return marked
+
+
+def put_objects(spark: SparkSession, src_glob: str, store: str) -> DataFrame:
+    """Load the files matching ``src_glob`` into the object store at ``store``; returns all its versions.
 
-    Returns the object table after the append: ``(object_key, seq, content, last_modified)``.
+    Their ``seq`` continues after the highest stored one.
     """
-    rows = load_objects(read_files_as_puts(spark, src_glob, first_seq))
-    rows.write.mode("append").parquet(store_path)
-    return spark.read.parquet(store_path)
+    last = stored_puts(spark, store).agg(F.max("seq")).first()[0] if path_exists(spark, f"{store}/puts/_SUCCESS") else None
+    append_puts(read_files_as_puts(spark, src_glob, (last or 0) + 1), store)
+    return stored_puts(spark, store)
