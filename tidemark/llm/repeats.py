@@ -70,6 +70,16 @@ def _bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts], dtype=np.int64)
 
 
+def _squeeze(values: np.ndarray) -> bytes:
+    """The values' bytes, compressed for the way between tasks, after their number."""
+    return values.nbytes.to_bytes(8, "little") + pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
+
+
+def _release(packed: bytes) -> bytes:
+    size = int.from_bytes(packed[:8], "little")
+    return pa.decompress(packed[8:], decompressed_size=size, codec="zstd", asbytes=True) if size else b""
+
+
 def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Positions of the keys of each shard."""
     shard = (tx.mix(keys) % np.uint64(shards)).astype(np.int64)
@@ -89,17 +99,16 @@ def shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
                 anchors, places, _, _ = stretches(data, ends)
                 owner = np.searchsorted(ends, places, "right")
                 places = places - np.concatenate([[0], ends])[owner]
-                out = [(s, anchors[i].tobytes(), owner[i].astype(np.int32).tobytes(), places[i].astype(np.int32).tobytes(), docs[a:b].tobytes(), keys[a:b].tobytes())
+                out = [(s, anchors[i].tobytes(), *map(_squeeze, (docs[a:b][owner[i]], keys[a:b][owner[i]], places[i].astype(np.int32))))
                        for s, i in _deal(anchors, shards)]
                 if out:
-                    yield pa.record_batch([pa.array(c) for c in zip(*out)], ["shard", "anchors", "owners", "places", "docs", "keys"])
+                    yield pa.record_batch([pa.array(c) for c in zip(*out)], ["shard", "anchors", "docs", "keys", "places"])
 
     def find(table: pa.Table) -> pa.Table:
         parts = []
         for row in table.to_batches(max_chunksize=64):
-            for _, anchors, owners, places, docs, keys in zip(*(c.to_pylist() for c in row.columns)):
-                owners = np.frombuffer(owners, np.int32)
-                parts.append((np.frombuffer(anchors, np.uint64), np.frombuffer(docs, np.int64)[owners], np.frombuffer(keys, np.int64)[owners], np.frombuffer(places, np.int32)))
+            for _, anchors, docs, keys, places in zip(*(c.to_pylist() for c in row.columns)):
+                parts.append((np.frombuffer(anchors, np.uint64), *(np.frombuffer(_release(x), kind) for x, kind in ((docs, np.int64), (keys, np.int64), (places, np.int32)))))
         anchors, docs, keys, places = (np.concatenate(c) for c in zip(*parts))
         codes = pd.factorize(anchors)[0]
         one = np.zeros(codes.max() + 1 if len(codes) else 0, np.int64)
@@ -113,7 +122,7 @@ def shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(found["place"].to_numpy()))
         return pa.table({"doc": found["doc"].to_numpy()[new], "text_key": found["text_key"].to_numpy()[new], "places": lists})
 
-    packed = rows.mapInArrow(emit, "shard long, anchors binary, owners binary, places binary, docs binary, keys binary")
+    packed = rows.mapInArrow(emit, "shard long, anchors binary, docs binary, keys binary, places binary")
     return packed.groupBy("shard").applyInArrow(find, "doc long, text_key long, places array<int>")
 
 
@@ -174,8 +183,8 @@ def repeat_groups(rows: DataFrame, anchors: DataFrame, shards: int) -> DataFrame
                 found, first, last, owner = found[keep], first[keep], last[keep], owner[keep]
                 sizes, out = last - first + LENGTH, []
                 for s, i in _deal(found, shards):
-                    out.append((s, found[i].tobytes(), docs[a:b][owner[i]].tobytes(), keys[a:b][owner[i]].tobytes(),
-                                (first - begins[owner])[i].tobytes(), sizes[i].tobytes(), data[tx.ragged(first[i], sizes[i])].tobytes()))
+                    out.append((s, *map(_squeeze, (found[i], docs[a:b][owner[i]], keys[a:b][owner[i]], (first - begins[owner])[i],
+                                                   sizes[i], data[tx.ragged(first[i], sizes[i])]))))
                 if out:
                     yield pa.record_batch([pa.array(c) for c in zip(*out)], ["shard", "anchors", "docs", "keys", "starts", "sizes", "texts"])
 
@@ -183,7 +192,8 @@ def repeat_groups(rows: DataFrame, anchors: DataFrame, shards: int) -> DataFrame
         parts, texts = [], []
         for row in table.to_batches(max_chunksize=64):
             for _, *numbers, text in zip(*(c.to_pylist() for c in row.columns)):
-                parts.append([np.frombuffer(n, np.int64) for n in numbers])
+                parts.append([np.frombuffer(_release(n), np.int64) for n in numbers])
+                text = _release(text)
                 ends = np.cumsum(parts[-1][4]).tolist()
                 texts += [text[a:b] for a, b in zip([0, *ends], ends)]
         anchors, docs, keys, starts, sizes = (np.concatenate(c) for c in zip(*parts))
