@@ -69,8 +69,9 @@ def test_packing_holds_every_piece_once_and_is_tight(docs, empty, tokenizer_path
     assert packing.pack(empty, tokenizer_path).count() == 0
 
 
-def test_repeats_equal_a_search_of_all_windows(docs, empty):
-    rows, first = [(i, (t or "").encode()) for i, t in TEXTS], {}
+def without_earlier_windows(texts):
+    """What is left of each text without the windows of 50 bytes that an earlier document has."""
+    rows, first = [(i, (t or "").encode()) for i, t in texts], {}
     for i, b in rows:
         for p in range(len(b) - 49):
             first[b[p:p + 50]] = min(first.get(b[p:p + 50], repeats.LAST), repeats.LAST if i is None else i)
@@ -81,12 +82,32 @@ def test_repeats_equal_a_search_of_all_windows(docs, empty):
             if first[b[p:p + 50]] < (repeats.LAST if i is None else i):
                 gone[p:p + 50] = b"\1" * 50
         wanted.append((i, len(b), sum(gone), len(re.findall(b"\1+", gone)), bytes(x for x, g in zip(b, gone) if not g)))
+    return wanted
+
+
+def test_repeats_equal_a_search_of_all_windows(docs, empty):
     got = repeats.remove_repeats(docs)
     assert got.columns[:5] == docs.columns
-    same([(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got.collect()], wanted)
+    same([(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got.collect()], without_earlier_windows(TEXTS))
     assert repeats.clean(docs).columns == docs.columns and repeats.remove_repeats(empty).count() == 0
 
 
+def test_runs_and_common_passages_stay_small_and_are_cut_exactly(spark):
+    for period in ("-", "ab ", "=-" * 7 + "|"):  # a run is a few stretches, however long it is
+        data = np.frombuffer((period * 100_000).encode()[:100_000], np.uint8)
+        assert len(repeats.stretches(data, np.array([len(data)]))[0]) < 10
+    rng = np.random.default_rng(4)
+    parts = [" " * 30, " " * 90, "-" * 400, "ab " * 70, "=-" * 40, BASE[:45], BASE[:130], BASE[200:260]]
+    texts = []
+    for i in range(120):  # made up: runs and shared passages between words that no other text has
+        pieces = [p for k in rng.integers(0, len(parts), 5) for p in (parts[k], f"<{rng.integers(1 << 40)}>")]
+        texts.append((int(rng.integers(0, 100)) if i % 9 else None, "".join(pieces[i % 2:])))
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    for parts in (1, 7):
+        got = repeats.remove_repeats(rows.repartition(parts)).collect()
+        same([(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got], without_earlier_windows(texts))
+
+
 def test_near_duplicates_find_copies_and_near_copies(docs, empty):
     rows = near_duplicates.join(docs).collect()
     groups = {r.doc_id: (r.class_id, r.links) for r in rows}

@@ -8,8 +8,13 @@ a repeat can only lie where an anchor occurs in several documents:
 2. the stretches of text around shared anchors are dealt to shards by anchor;
 3. each shard sorts the stretches' suffixes, computes their common prefixes, and
    scans the resulting interval tree with a stack.  An interval whose members
-   differ in the byte before them is a maximal repeat; all its occurrences and
-   its smallest document are reported.
+   differ in the byte before them is a maximal repeat; all its occurrences in
+   later documents are reported.
+
+Text that very many documents hold does not pile up in a shard.  Each slice of
+documents settles what it can by itself: an anchor or a stretch is sent to its
+shard for one or two documents of the slice, whatever the number that hold it.
+A stretch that repeats itself in a run, such as a row of dashes, is sent once.
 
 A repeat longer than a stretch is reported as overlapping pieces, which add up
 when spans are merged.  Texts are whole UTF-8; null is empty.  A null id counts as
@@ -38,9 +43,11 @@ LAST = (1 << 63) - 1
 
 
 def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: its fingerprint and position, first window and last window.
+    """Runs of windows with one anchor: its fingerprint and position, first window, last window and reach.
 
     ``data`` holds the bytes of all texts and ``ends`` their ends; no window crosses one.
+    Where equal stretches follow each other, as in periodic text, the first stands for
+    all, and ``reach`` is the distance to the last.
     """
     out, mask = [], np.uint64((1 << 22) - 1)
     span = LENGTH - GRAM + 1
@@ -48,6 +55,9 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         part = data[begin:begin + CHUNK + LENGTH - 1]
         at = np.arange(len(part) - GRAM + 1)
         grams = tx.fingerprints(part, at, at + GRAM, tx.symbol_values())
+        changes = np.cumsum(np.diff(part, prepend=part[:1]) != 0)
+        flat = changes[GRAM - 1:] == changes[:len(at)]  # one byte over and over: common, so the last choice
+        grams = (grams >> np.uint64(1)) | (flat.astype(np.uint64) << np.uint64(63))
         least, reach = (grams & ~mask) | at.astype(np.uint64), 1  # of equal fingerprints the first counts
         while 2 * reach <= span:
             least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
@@ -61,8 +71,16 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         change = np.append(np.flatnonzero(new | ~whole), len(least))
         last = change[np.searchsorted(change, first, "right")] - 1
         anchor = (least[first] & mask).astype(np.int64)
-        out.append((grams[anchor], begin + anchor, begin + first, begin + last))
-    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64))
+        found, head = grams[anchor], np.ones(len(first), bool)
+        again = 1 + np.flatnonzero((found[1:] == found[:-1]) & (first[1:] == last[:-1] + 1) & (owner[first[1:]] == owner[first[:-1]]))
+        if len(again):
+            both = np.concatenate([again, again - 1])
+            prints = tx.fingerprints(part, first[both], last[both] + LENGTH, tx.symbol_values())
+            head[again] = prints[:len(again)] != prints[len(again):]
+        heads = np.flatnonzero(head)
+        reach = first[np.append(heads[1:], len(first)) - 1] - first[heads] if len(heads) else heads
+        out.append((found[heads], begin + anchor[heads], begin + first[heads], begin + last[heads], reach))
+    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.uint64), *np.zeros((4, 0), np.int64))
 
 
 def _bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,19 +106,40 @@ def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     return zip(found.tolist(), np.split(order, at[1:]))
 
 
+def _equal_texts(text: bytes, sizes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each of the joined texts, the distinct texts, and the smallest document of each."""
+    ends = np.cumsum(sizes).tolist()
+    codes, distinct = pd.factorize(np.array([text[a:b] for a, b in zip([0, *ends], ends)], object))
+    first_docs = np.full(len(distinct), LAST)
+    np.minimum.at(first_docs, codes, docs)
+    return codes, distinct, first_docs
+
+
 def shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
-    """``doc``, ``text_key`` and position of each anchor that another document has."""
+    """``doc``, ``text_key`` and first position of each anchor that another document has.
+
+    Of the documents of a slice that hold an anchor, only the smallest and the largest
+    are compared with other slices.  Those in between share it in any case; they take
+    the shards from ``shards`` on, which compare nothing.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, keys, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
             for a, b in tx.slices(texts, 8 * tx.SLICE_CHARS):
                 data, ends = _bytes(texts[a:b])
-                anchors, places, _, _ = stretches(data, ends)
+                anchors, places, *_ = stretches(data, ends)
                 owner = np.searchsorted(ends, places, "right")
-                places = places - np.concatenate([[0], ends])[owner]
-                out = [(s, anchors[i].tobytes(), *map(_squeeze, (docs[a:b][owner[i]], keys[a:b][owner[i]], places[i].astype(np.int32))))
-                       for s, i in _deal(anchors, shards)]
+                once = ~pd.DataFrame({"owner": owner, "anchor": anchors}).duplicated().to_numpy()
+                anchors, places, owner = anchors[once], places[once], owner[once]
+                places, doc, key = places - np.concatenate([[0], ends])[owner], docs[a:b][owner], keys[a:b][owner]
+                same = pd.Series(doc).groupby(anchors)
+                between = (doc != same.transform("min").to_numpy()) & (doc != same.transform("max").to_numpy())
+                ask, known = np.flatnonzero(~between), np.flatnonzero(between)
+                parts = [(s, anchors[ask[i]].tobytes(), ask[i]) for s, i in _deal(anchors[ask], shards)]
+                if len(known):
+                    parts.append((shards + int(keys[a]) % shards, b"", known))
+                out = [(s, sent, *map(_squeeze, (doc[i], key[i], places[i].astype(np.int32)))) for s, sent, i in parts]
                 if out:
                     yield pa.record_batch([pa.array(c) for c in zip(*out)], ["shard", "anchors", "docs", "keys", "places"])
 
@@ -110,12 +149,14 @@ def shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
             for _, anchors, docs, keys, places in zip(*(c.to_pylist() for c in row.columns)):
                 parts.append((np.frombuffer(anchors, np.uint64), *(np.frombuffer(_release(x), kind) for x, kind in ((docs, np.int64), (keys, np.int64), (places, np.int32)))))
         anchors, docs, keys, places = (np.concatenate(c) for c in zip(*parts))
-        codes = pd.factorize(anchors)[0]
-        one = np.zeros(codes.max() + 1 if len(codes) else 0, np.int64)
-        one[codes] = docs
-        several = np.zeros(len(one), bool)
-        several[codes[docs != one[codes]]] = True
-        keep = several[codes]
+        keep = np.ones(len(docs), bool)
+        if table["shard"][0].as_py() < shards:
+            codes = pd.factorize(anchors)[0]
+            one = np.zeros(codes.max() + 1 if len(codes) else 0, np.int64)
+            one[codes] = docs
+            several = np.zeros(len(one), bool)
+            several[codes[docs != one[codes]]] = True
+            keep = several[codes]
         found = pd.DataFrame({"doc": docs[keep], "text_key": keys[keep], "place": places[keep]}).sort_values(["doc", "text_key"])
         new = np.flatnonzero((found[["doc", "text_key"]].diff() != 0).any(axis=1))
         cuts = np.append(new, len(found)).astype(np.int32)
@@ -169,40 +210,53 @@ def maximal_repeats(texts: list[bytes], first_docs: np.ndarray) -> Iterator[tupl
 
 
 def repeat_groups(rows: DataFrame, anchors: DataFrame, shards: int) -> DataFrame:
-    """Occurrences of repeats: document, start, length and the smallest document of the group."""
+    """Document, start and length of all text that an earlier document has.
+
+    A stretch that an earlier document of the same slice has as well is settled there;
+    its span takes the shards from ``shards`` on, which compare nothing.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, keys, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
             for a, b in tx.slices(texts, 8 * tx.SLICE_CHARS):
                 data, ends = _bytes(texts[a:b])
-                found, places, first, last = stretches(data, ends)
+                found, places, first, last, reach = stretches(data, ends)
                 owner, begins = np.searchsorted(ends, first, "right"), np.concatenate([[0], ends])
                 wanted = [np.concatenate([np.asarray(p.as_py(), np.int64) for p in batch.column(3)[i].values]) + begins[i - a] for i in range(a, b)]
-                keep = np.isin(places, np.concatenate(wanted))
-                found, first, last, owner = found[keep], first[keep], last[keep], owner[keep]
-                sizes, out = last - first + LENGTH, []
+                keep = np.isin(found, found[np.isin(places, np.concatenate(wanted))])
+                found, first, last, reach, owner = found[keep], first[keep], last[keep], reach[keep], owner[keep]
+                sizes, doc, key, starts = last - first + LENGTH, docs[a:b][owner], keys[a:b][owner], first - begins[owner]
+                out, settled = [], np.zeros(len(found), bool)
                 for s, i in _deal(found, shards):
-                    out.append((s, *map(_squeeze, (found[i], docs[a:b][owner[i]], keys[a:b][owner[i]], (first - begins[owner])[i],
-                                                   sizes[i], data[tx.ragged(first[i], sizes[i])]))))
+                    codes, _, first_docs = _equal_texts(data[tx.ragged(first[i], sizes[i])].tobytes(), sizes[i], doc[i])
+                    settled[i] = doc[i] > first_docs[codes]
+                    i = i[~settled[i]]
+                    out.append((s, *map(_squeeze, (found[i], doc[i], key[i], starts[i], sizes[i], reach[i], data[tx.ragged(first[i], sizes[i])]))))
+                if settled.any():
+                    i = np.flatnonzero(settled)
+                    stop = starts[i] + sizes[i] + reach[i]
+                    new = np.append(True, (owner[i[1:]] != owner[i[:-1]]) | (starts[i[1:]] > stop[:-1]))
+                    stop, i = stop[np.append(np.flatnonzero(new)[1:], len(i)) - 1], i[new]
+                    none = np.zeros(0, np.int64)
+                    out.append((shards + int(keys[a]) % shards, *map(_squeeze, (none, doc[i], key[i], starts[i], stop - starts[i], none, none))))
                 if out:
-                    yield pa.record_batch([pa.array(c) for c in zip(*out)], ["shard", "anchors", "docs", "keys", "starts", "sizes", "texts"])
+                    yield pa.record_batch([pa.array(c) for c in zip(*out)], ["shard", "anchors", "docs", "keys", "starts", "sizes", "reach", "texts"])
 
     def scan(table: pa.Table) -> pa.Table:
         parts, texts = [], []
         for row in table.to_batches(max_chunksize=64):
             for _, *numbers, text in zip(*(c.to_pylist() for c in row.columns)):
                 parts.append([np.frombuffer(_release(n), np.int64) for n in numbers])
-                text = _release(text)
-                ends = np.cumsum(parts[-1][4]).tolist()
-                texts += [text[a:b] for a, b in zip([0, *ends], ends)]
-        anchors, docs, keys, starts, sizes = (np.concatenate(c) for c in zip(*parts))
-        codes, distinct = pd.factorize(np.array(texts, object))
-        first_docs, anchor_of = np.full(len(distinct), LAST), np.zeros(len(distinct), np.int64)
-        np.minimum.at(first_docs, codes, docs)
+                texts.append(_release(text))
+        anchors, docs, keys, starts, sizes, reach = (np.concatenate(c) for c in zip(*parts))
+        if table["shard"][0].as_py() >= shards:
+            return pa.table({"doc": docs, "text_key": keys, "start": starts, "length": sizes})
+        codes, distinct, first_docs = _equal_texts(b"".join(texts), sizes, docs)
+        anchor_of = np.zeros(len(distinct), np.int64)
         anchor_of[codes] = anchors
         later = docs > first_docs[codes]  # a whole stretch that an earlier document has as well
-        out = [(docs[later], keys[later], starts[later], sizes[later], first_docs[codes][later])]
+        out = [(docs[later], keys[later], starts[later], (sizes + reach)[later])]
         own = np.flatnonzero(~later)  # where else could a stretch's first document have its text from?
         own = own[np.argsort(codes[own], kind="stable")]
         at = np.searchsorted(codes[own], np.arange(len(distinct) + 1))
@@ -214,12 +268,12 @@ def repeat_groups(rows: DataFrame, anchors: DataFrame, shards: int) -> DataFrame
             members, offsets = members[new], offsets[new]
             times = at[members + 1] - at[members]
             rows_of = own[tx.ragged(at[members], times)]
-            out.append((docs[rows_of], keys[rows_of], starts[rows_of] + np.repeat(offsets, times), np.full(len(rows_of), length), np.full(len(rows_of), doc)))
-        return pa.table(dict(zip(("doc", "text_key", "start", "length", "first_doc"), (np.concatenate(c) for c in zip(*out)))))
+            out.append((docs[rows_of], keys[rows_of], starts[rows_of] + np.repeat(offsets, times), length + reach[rows_of]))
+        return pa.table(dict(zip(("doc", "text_key", "start", "length"), (np.concatenate(c) for c in zip(*out)))))
 
     chosen = rows.join(anchors.groupBy("doc", "text_key").agg(F.collect_list("places").alias("places")), ["doc", "text_key"])
-    packed = chosen.mapInArrow(emit, "shard long, anchors binary, docs binary, keys binary, starts binary, sizes binary, texts binary")
-    return packed.groupBy("shard").applyInArrow(scan, "doc long, text_key long, start long, length long, first_doc long")
+    packed = chosen.mapInArrow(emit, "shard long, anchors binary, docs binary, keys binary, starts binary, sizes binary, reach binary, texts binary")
+    return packed.groupBy("shard").applyInArrow(scan, "doc long, text_key long, start long, length long")
 
 
 def _merge(spans: list) -> Iterator[tuple[int, int]]:
