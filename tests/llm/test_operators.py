@@ -126,6 +126,20 @@ def test_fixed_patterns_equal_plain_searches_and_masking(docs, empty):
     assert pii.clean(docs).columns == docs.columns and pii.find(empty).count() == 0
 
 
+def test_values_after_a_term_are_found_whatever_their_shape(spark):
+    values = {  # made up: none of these belongs to anybody
+        "My PIN {} works.": "4821", "password: {}, ok": "hunter2", "password: {}": "sunshine", "IBAN {} please": "GB29 NWBK 6016 1331 9268 19",
+        "é iban: {} and more": "DE89 3704 0044 0532 0130 00", "my ssn {}.": "123-45-6789", "Password is {}.": "tr0ub4dor&3"}
+    texts = [(i, k.format(v)) for i, (k, v) in enumerate(values.items())]
+    texts += [(100 + i, f'token = "{hashlib.sha1(b"%d" % i).hexdigest()}" and file-{i:05d} is here') for i in range(60)]
+    texts += [(200 + i, "the key to success, on account of rain") for i in range(300)]
+    rows = pii.clean(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    got = {r.doc_id: r.text for r in rows}
+    assert [got[i] for i in range(len(values))] == [k.format("<secret>") for k in values]
+    assert all(got[100 + i] == f'token = "<secret>" and file-{i:05d} is here' for i in range(60))
+    assert all(got[i] == t for i, t in texts if i >= 200)
+
+
 def test_backoff_probabilities_sum_to_one(spark, empty):
     train = ["a b a c", "a b b", "c a b", "b"]
     words = ["a", "b", "c"]

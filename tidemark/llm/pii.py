@@ -2,11 +2,13 @@
 
 Emails, IP addresses, card numbers and phone numbers follow fixed patterns.
 Other identifiers (account keys, tokens, document numbers) have no pattern of
-their own.  For these, three labelers vote on every word that holds a digit: its
-shape (regex), known words around it (gazetteer) and how it is introduced
-(context).  Expectation-maximisation estimates how reliable each labeler is from
-their agreement over all documents, and its beliefs train the span classifier
-that decides.  Only counts per combination of votes and features reach the driver.
+their own.  For these, three labelers vote on every long word that holds a digit,
+and on whatever follows a term such as "password" or "IBAN", be it a short word, a
+word without digits or a number in groups: its shape (regex), known words around it
+(gazetteer) and how it is introduced (context).  Expectation-maximisation estimates how reliable each labeler is from
+their agreement over all documents, and its beliefs train the span classifier.
+A span is personal if the classifier says so or, after a term, if the belief in its
+votes does: shapes that are rare in a corpus teach the classifier little.  Only counts per combination of votes and features reach the driver.
 
 Everything runs as built-in column expressions.  Positions are code points, ends
 exclusive.  Null and empty texts have no spans.
@@ -32,7 +34,14 @@ PATTERNS = {
     "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+",
 }
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}  # a text without this character has no match
-NAMED = r"(?i)\b(token|key|secret|password|passwd|pin|account|iban|ssn|passport|licence number|user id)\b"
+TERMS = "token|key|secret|password|passwd|pin|account|iban|ssn|passport|licence number|user id"
+NAMED = rf"(?i)\b({TERMS})\b"
+LINK = r"(?:\s(?:is|was|no\.?|number|code)(?=[\s:=#]))?"
+LED = rf"(?i)\b(?:{TERMS})\b{LINK}[\s\"'(]+$"
+SIGN = r"[=:#]\s*[\"']?$"
+# A term, what links it to its value, and the value: short groups that end in one with a digit, or one word.
+PATTERNS["named"] = (rf"(?i:\b(?:{TERMS})\b{LINK})[\s:=#\"'(]{{1,6}}+(?!(?i:{TERMS})\b)"
+                     r"((?:[A-Z0-9]{1,4}\x20){1,12}[A-Z]*[0-9][A-Z0-9]*\b|[^\s\"'<>]*[^\s\"'<>.,;:!?)\]])")
 HARMLESS = r"(?i)\b(version|isbn|page|chapter|copyright|figure|table|rfc)\b"
 CONTEXT = 24  # characters before a candidate that the labelers see
 ROUNDS = 50
@@ -67,20 +76,44 @@ def valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def named_value(span: Column) -> Column:
+    """The span of the value alone, for a match of a term and its value."""
+    value = F.regexp_extract(span["value"], PATTERNS["named"], 1)
+    lead = F.left(span["value"], F.length(span["value"]) - F.length(value))
+    return F.struct((span["end"] - F.length(value)).alias("start"), span["rank"].alias("rank"), span["end"].alias("end"), span["kind"].alias("kind"),
+                    value.alias("value"), F.right(F.concat(span["before"], lead), F.lit(CONTEXT)).alias("before"))
+
+
+def apart(spans: str | Column, others: str) -> Column:
+    """The spans that overlap none of the others."""
+    return F.filter(spans, lambda s: ~F.exists(others, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+
+
 def with_candidates(docs: DataFrame, text_col: str) -> DataFrame:
     """All columns in ``row``, the text, the fixed-pattern spans ``base`` and the unsure ones ``candidates``."""
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     text, none = F.col("text"), F.array().cast("array<string>")
-    for kind in KINDS:
-        has = F.contains(text, F.lit(NEEDED[kind])) if kind in NEEDED else text.rlike("[0-9]{2}|[0-9][ -][0-9]" if kind == "card" else "[0-9]")
+    signs = {"card": "[0-9]{2}|[0-9][ -][0-9]", "secret": "[0-9]", "named": NAMED}
+    for kind in PATTERNS:
+        has = F.contains(text, F.lit(NEEDED[kind])) if kind in NEEDED else text.rlike(signs[kind])
         rows = rows.withColumns({
             f"{kind}_values": F.when(has, F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))).otherwise(none)})
         rows = rows.withColumn(f"{kind}_gaps", F.when(F.size(f"{kind}_values") > 0, F.split(text, PATTERNS[kind], -1)).otherwise(none))
-    found = rows.select("row", "text", *[matches(k, text, F.col(f"{k}_gaps"), F.col(f"{k}_values")).alias(k) for k in KINDS])
+    found = rows.select("row", "text", *[matches("secret" if k == "named" else k, text, F.col(f"{k}_gaps"), F.col(f"{k}_values")).alias(k) for k in PATTERNS])
     base = F.array_sort(F.concat(*[F.filter(k, partial(valid, k)) for k in KINDS[:4]]))
-    found = found.select("row", "text", base.alias("base"), "secret")
-    free = F.filter("secret", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return found.select("row", "text", "base", free.alias("candidates"))
+    found = found.select("row", "text", base.alias("base"), "secret", F.transform("named", named_value).alias("named"))
+    found = found.select("row", "text", "base", apart("secret", "base").alias("secret"), apart("named", "base").alias("named"))
+    return found.select("row", "text", "base", F.concat("named", apart("secret", "named")).alias("candidates"))
+
+
+def plain(span: Column) -> Column:
+    """Whether the span reads on from the words before it, as in "the key to"."""
+    return ~span["value"].rlike("[0-9]") & ~span["before"].rlike(SIGN)
+
+
+def named(span: Column) -> Column:
+    """Whether a term comes before the span and may name it."""
+    return span["before"].rlike(NAMED) & ~plain(span)
 
 
 def votes(span: Column) -> list[Column]:
@@ -88,8 +121,8 @@ def votes(span: Column) -> list[Column]:
     value, before = span["value"], span["before"]
     vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
     return [vote(value.rlike("^(?=.*[A-Za-z])[A-Za-z0-9_-]{16,}$") | value.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), F.length(value) < 10),
-            vote(before.rlike(NAMED), before.rlike(HARMLESS)),
-            vote(before.rlike(r"[=:#]\s*[\"']?$"), before.rlike(r"[A-Za-z,.]\s+$"))]
+            vote(named(span), before.rlike(HARMLESS)),
+            vote(before.rlike(SIGN) | (before.rlike(LED) & value.rlike("[0-9]") & (F.length(value) >= 4)), before.rlike(r"[A-Za-z,.]\s+$"))]
 
 
 def features(span: Column) -> list[Column]:
@@ -98,7 +131,7 @@ def features(span: Column) -> list[Column]:
     digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
     return [F.least(F.floor(F.length(value) / 8), F.lit(6)).cast("int"), F.floor(4 * digits / F.length(value)).cast("int"),
             value.rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("int"), span["before"].rlike("[\"'=:]\\s?$").cast("int"),
-            span["before"].rlike(NAMED).cast("int")]
+            named(span).cast("int")]
 
 
 def estimate_reliabilities(counts: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], float]:
@@ -119,9 +152,9 @@ def estimate_reliabilities(counts: dict[tuple[int, ...], int]) -> dict[tuple[int
     return belief
 
 
-def train(found: DataFrame) -> tuple[float, dict[tuple[int, int], float]]:
-    """The span classifier: a bias and a weight for every value of every feature."""
-    spans = found.select(F.explode("candidates").alias("s"))
+def train(found: DataFrame) -> tuple[float, dict[tuple[int, int], float], list[tuple[int, ...]]]:
+    """The span classifier, a bias and a weight for every value of every feature, and the votes that suffice after a term."""
+    spans = found.select(F.explode("candidates").alias("s")).where(~plain(F.col("s")))  # ordinary prose would outnumber the rest
     described = spans.select(F.array(*votes(F.col("s"))).alias("votes"), F.array(*features(F.col("s"))).alias("features"))
     rows = described.groupBy("votes", "features").count().collect()  # at most a few thousand combinations
     counts = defaultdict(int)
@@ -135,13 +168,13 @@ def train(found: DataFrame) -> tuple[float, dict[tuple[int, int], float]]:
             for x in enumerate(r["features"]):
                 seen[truth][x] += r["count"] * weight
     weights = {x: log(seen[1][x] / total[1]) - log(seen[0][x] / total[0]) for x in {*seen[0], *seen[1]}}
-    return log(total[1] / total[0]), weights
+    return log(total[1] / total[0]), weights, sorted(v for v, b in belief.items() if v[1] == 1 and b > 0.5)
 
 
 def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """All columns of ``docs`` plus ``base_spans`` and ``spans`` (fixed patterns and classified ones)."""
     found = with_candidates(docs, text_col)
-    bias, weights = train(found)
+    bias, weights, trusted = train(found)
 
     def personal(span: Column) -> Column:
         parts = []
@@ -150,7 +183,8 @@ def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
             if known:
                 table = F.create_map(*[F.lit(x) for v, w in sorted(known.items()) for x in (v, w)])
                 parts.append(F.coalesce(table[feature], F.lit(0.0)))
-        return reduce(lambda a, b: a + b, parts, F.lit(bias)) > 0
+        believed = [reduce(lambda a, b: a & b, [x == v for x, v in zip(votes(span), pattern)]) for pattern in trusted]
+        return reduce(lambda a, b: a | b, believed, reduce(lambda a, b: a + b, parts, F.lit(bias)) > 0)
 
     spans = F.array_sort(F.concat("base", F.filter("candidates", personal)))
     return found.select("row.*", F.col("base").alias("base_spans"), spans.alias("spans"))
