@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
@@ -198,3 +199,21 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     found = list(warc.salvage(b"".join(members) + b"junk"))
     assert [f.get("page_id") for f in found] == [1, None, 3, 4, None]
     assert found[1]["end"] - found[1]["start"] == len(members[1]) and found[-1]["end"] - found[-1]["start"] == 4
+
+
+def test_records_with_digests_of_other_writers_are_read():
+    page = b"<p>made up for the test" * 9
+    chunked = b"10\r\n" + page[:16] + b"\r\n%x;x=y\r\n" % len(page[16:]) + page[16:] + b"\r\n0\r\n\r\n"
+    sha1 = hashlib.sha1(page)
+    base32 = "sha1:" + base64.b32encode(sha1.digest()).decode()
+
+    def read(digest, payload=page, head=b"HTTP/1.1 200 OK\r\n"):
+        data = warc.record(1, "u", payload, "", None).replace(b"sha256:", digest.encode()).replace(b"HTTP/1.1 200 OK\r\n", head)
+        length = len(data.partition(b"\r\n\r\n")[2]) - 4
+        data = re.sub(rb"\r\nContent-Length: [0-9]+", b"\r\nContent-Length: %d" % length, data)
+        return [(r.get("payload"), r.get("payload_digest")) for r in warc.salvage(data)]
+
+    for digest in (base32, f"sha1:{sha1.hexdigest()}", f"SHA-256:{hashlib.sha256(page).hexdigest()}", "blake3:unknown"):
+        assert read(digest) == [(page, digest)]
+    assert read(base32, chunked, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n") == [(chunked, base32)]
+    assert set(read(base32, page[:-1] + b"?")) == {(None, None)}  # deliberately damaged

@@ -6,7 +6,8 @@ name it.  Payloads under ``MIN_SHARED`` bytes are always stored.
 
 The reader checks every record: member checksum, version line, length, digest.
 After a failed check it looks for the next gzip member or version line that
-begins a valid record, and reports the bytes in between as a gap.
+begins a valid record, and reports the bytes in between as a gap.  Digests may be
+MD5, SHA-1, SHA-256 or SHA-512, in hex or base32; others cannot be checked and pass.
 
 A null payload counts as empty.  A page without an id is stored under the id
 ``none``.  Repeated rows give repeated records.
@@ -14,6 +15,7 @@ A null payload counts as empty.  A page without an id is stored under the id
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -95,6 +97,34 @@ def _member(data: memoryview, at: int) -> tuple[bytes, int]:
     return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)
 
 
+def _unchunked(payload: bytes) -> bytes:
+    """The payload without the chunk sizes of HTTP's chunked transfer, as far as it has them."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]{1,8})[^\r\n]*\r\n").match(payload, at):
+        at = size.end() + int(size[1], 16)
+        parts.append(payload[size.end():at])
+        at += 2
+    return b"".join(parts)
+
+
+def digest_fits(labelled: str, head: bytes, payload: bytes) -> bool:
+    """Whether a payload has the digest ``algorithm:value``.
+
+    Writers take the digest of a chunked payload with or without the chunk sizes.
+    """
+    name, _, value = labelled.partition(":")
+    name, value = name.strip().lower().replace("-", ""), value.strip().rstrip("=")
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+
+    def fits(content: bytes) -> bool:
+        found = hashlib.new(name, content).digest()
+        return value.lower() == found.hex() or value.upper() == base64.b32encode(found).decode().rstrip("=")
+
+    chunked = re.search(rb"(?im)^transfer-encoding:.*chunked", head)
+    return fits(payload) or bool(chunked and fits(_unchunked(payload)))
+
+
 def parse(data: memoryview, at: int) -> tuple[dict, int]:
     """The record that begins at ``at`` and the position after it; ValueError if a check fails."""
     packed = bytes(data[at:at + 3]) == b"\x1f\x8b\x08"
@@ -116,13 +146,13 @@ def parse(data: memoryview, at: int) -> tuple[dict, int]:
         body, end = bytes(data[at:at + last + 4]), at + last + 4
     if body[last:last + 4] != b"\r\n\r\n":
         raise ValueError("the length does not fit the record")
-    payload = body[first:last].partition(b"\r\n\r\n")[2]
-    digest, kind = fields.get("WARC-Payload-Digest", "").removeprefix("sha256:"), fields.get("WARC-Type")
-    if kind == "response" and digest and digest != hashlib.sha256(payload).hexdigest():
+    http_head, _, payload = body[first:last].partition(b"\r\n\r\n")
+    digest, kind = fields.get("WARC-Payload-Digest", ""), fields.get("WARC-Type")
+    if kind == "response" and not digest_fits(digest, http_head, payload):
         raise ValueError("the payload does not match its digest")
     number = lambda key: int(m[1]) if (m := re.search(r":(-?[0-9]+)>$", fields.get(key, ""))) else None
     return {"record_type": kind, "page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "refers_to": number("WARC-Refers-To"),
-            "payload_digest": digest, "payload_bytes": int(fields.get("X-Payload-Length", len(payload))), "payload": payload}, end
+            "payload_digest": digest.removeprefix("sha256:"), "payload_bytes": int(fields.get("X-Payload-Length", len(payload))), "payload": payload}, end
 
 
 def salvage(data: bytes) -> Iterator[dict]:
