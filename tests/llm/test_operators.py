@@ -217,3 +217,10 @@ def test_records_with_digests_of_other_writers_are_read():
         assert read(digest) == [(page, digest)]
     assert read(base32, chunked, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n") == [(chunked, base32)]
     assert set(read(base32, page[:-1] + b"?")) == {(None, None)}  # deliberately damaged
+
+
+def test_plain_records_may_have_long_headers():
+    page, url = b"<p>made up for the test" * 9, "http://a.example/" + "x" * 200_000
+    data = warc.record(1, url, page, hashlib.sha256(page).hexdigest(), None)
+    cut_off = data[:100_000]  # deliberately damaged: the header has no end
+    assert [(r.get("url"), r.get("payload")) for r in warc.salvage(data + cut_off + data)] == [(url, page), (None, None), (url, page)]

@@ -29,6 +29,8 @@ MIN_SHARED = 100
 RECORDS_PER_FILE = 2000
 MEMBER_BYTES = (1 << 24) - 1  # below this size a gzip member ends in a zero byte
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+HEAD_END = re.compile(rb"\r\n\r\n|WARC/1\.[01]\r\n")  # a blank line, or the next record where this one is cut off
 RECORDS = ("path string, start long, end long, record_type string, page_id long, url string, "
            "refers_to long, payload_digest string, payload_bytes long, payload binary")
 
@@ -128,7 +130,12 @@ def digest_fits(labelled: str, head: bytes, payload: bytes) -> bool:
 def parse(data: memoryview, at: int) -> tuple[dict, int]:
     """The record that begins at ``at`` and the position after it; ValueError if a check fails."""
     packed = bytes(data[at:at + 3]) == b"\x1f\x8b\x08"
-    body, end = _member(data, at) if packed else (bytes(data[at:at + 65536]), at)
+    if packed:
+        body, end = _member(data, at)
+    else:
+        line = VERSION.match(data, at)
+        stop = HEAD_END.search(data, line.end()) if line else None
+        body, end = bytes(data[at:stop.end()]) if stop else b"", at
     version, gap, rest = body.partition(b"\r\n")
     head, blank, _ = rest.partition(b"\r\n\r\n")
     if not re.fullmatch(rb"WARC/1\.[01]", version) or not blank:
