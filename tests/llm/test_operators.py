@@ -118,6 +118,14 @@ def test_near_duplicates_find_copies_and_near_copies(docs, empty):
     assert near_duplicates.join(empty).count() == 0
 
 
+def test_links_do_not_depend_on_ids(spark):
+    texts = [BASE, BASE + " tail", BASE.replace("word30", "other"), "one two three four five six", " ".join(BASE.split()[:100]), BASE.upper()]
+    links = lambda ids: sorted((r.links for r in near_duplicates.join(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")).collect()))
+    wanted = links(range(6))
+    assert wanted[0] == 0 and wanted[-1] > 2
+    assert links([None] * 6) == wanted and links([7, 7, 7, 7, 8, 8]) == wanted
+
+
 def test_fixed_patterns_equal_plain_searches_and_masking(docs, empty):
     row = pii.find(docs).where("doc_id = 8").select(pii.listed(F.col("base_spans")).alias("s"), pii.masked(F.col("text"), F.col("base_spans")).alias("m")).first()
     text = TEXTS[7][1]

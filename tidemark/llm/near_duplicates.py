@@ -71,6 +71,12 @@ def signatures(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.column_stack([np.minimum.reduceat((values * a) >> np.uint64(32), starts) for a in _factors()]).astype(np.uint32)
 
 
+def _nodes(words: np.ndarray, counts: np.ndarray) -> list[int | None]:
+    """A fingerprint of each text's words; None without words."""
+    return [int.from_bytes(hashlib.blake2b(words[e - n:e].tobytes(), digest_size=8).digest(), "little", signed=True) if n else None
+            for e, n in zip(np.cumsum(counts).tolist(), counts.tolist())]
+
+
 def text_classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id``, ``node`` (fingerprint of the words; null without words) and ``signature`` per document."""
 
@@ -79,17 +85,29 @@ def text_classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             texts = batch.column(1).to_pylist()
             for first, last in tx.slices(texts):
                 values, sizes, words, counts = shingles(texts[first:last])
-                some, ends = sizes > 0, np.cumsum(counts)
+                some, nodes = sizes > 0, _nodes(words, counts)
                 found = iter(signatures(values, sizes[some]) if some.any() else [])
-                rows = [(int.from_bytes(hashlib.blake2b(words[e - n:e].tobytes(), digest_size=8).digest(), "little", signed=True), next(found).tobytes())
-                        if n else (None, None) for e, n in zip(ends.tolist(), counts.tolist())]
-                nodes, signs = zip(*rows)
+                signs = [None if node is None else next(found).tobytes() for node in nodes]
                 yield pa.record_batch([batch.column(0)[first:last], pa.array(nodes, pa.int64()), pa.array(signs, pa.binary())], ["id", "node", "signature"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return rows.mapInArrow(sign, "id long, node long, signature binary")
 
 
+def class_texts(docs: DataFrame, text_col: str) -> DataFrame:
+    """``node`` and one ``text`` of every text class."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for first, last in tx.slices(texts):
+                words, _, _, counts = tx.white_space_words(texts[first:last])
+                yield pa.record_batch([pa.array(_nodes(words, counts), pa.int64()), batch.column(0)[first:last]], ["node", "text"])
+
+    rows = docs.select(F.col(text_col).alias("text")).where("text is not null").mapInArrow(name, "node long, text string")
+    return rows.where("node is not null").groupBy("node").agg(F.first("text").alias("text"))
+
+
 def candidate_groups(texts: DataFrame) -> DataFrame:
     """``node`` and ``root`` of texts that share a band of MinHash values with another."""
     width = 4 * BAND_ROWS
@@ -191,8 +209,7 @@ def join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     members = (members.withColumn("other", partner)
                .withColumn("bin", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(bins))).otherwise(F.col("root")))
                .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
-    full = docs.select(F.col(id_col).cast("long").alias("full_id"), F.col(text_col).alias("text")).dropDuplicates(["full_id", "text"])
-    with_text = members.join(full, F.col("id").eqNullSafe(F.col("full_id"))).drop("full_id")
+    with_text = members.join(class_texts(docs, text_col), "node")
     compared = pin(with_text.groupBy("bin", "i", "j").applyInArrow(_compare, "node long, links long, least long"))
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(compared.select(F.col("node").alias("a"), F.col("least").alias("b")))
