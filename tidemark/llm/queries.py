@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, katz, near_duplicates, packing, pii, repeats, toxicity, vectors, warc
+from tidemark.llm import (bpe, byte_bpe, divergence, hard_negatives, katz, near_duplicates, packing, pii, repeats, toxicity,
+                          vectors, warc)
 from tidemark.session import work_path
 
 
@@ -16,6 +17,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def ranks_file(folder: str | None = None) -> str:
+    """The file of byte-level ranks for many languages, in ``folder`` or the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
@@ -82,3 +88,27 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a backoff model of the training documents."""
     return katz.score(read(spark, data_dir, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of other labels that score 80 to 100 % of each positive of every hundredth vector.
+
+    Every seventh row counts under the next label, which stands for noisy labelling.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, label=label)
+
+
+def encode_document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document at byte level; report token counts and digests of ids and bytes."""
+    path = ranks_file()
+    encoded = byte_bpe.decode(byte_bpe.encode(read(spark, data_dir, "documents"), path), path)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divergence between the sources of each language, and the terms that each source overuses."""
+    return divergence.compare(read(spark, data_dir, "documents"))
