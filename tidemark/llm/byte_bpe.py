@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 2048
 SEGMENT_CHARS = 1 << 20  # texts beyond this length are encoded by several tasks
+OUT_IDS = 1_000_000  # ids per batch returned to Spark
 NEAR_TOKENS = 24  # tokens searched for a cut before an edge within a match will do
 KINDS = {"letter": r"\p{L}", "number": r"\p{N}", "space": r"\s"}
 
@@ -126,8 +127,13 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(ranks_path)
         for batch in batches:
-            ids = [tokenizer.encode(text) for text in batch["text"].to_pylist()]
-            yield pa.record_batch([*batch.columns[:-1], pa.array(ids, pa.list_(pa.int32()))], [*batch.schema.names[:-1], "ids"])
+            first, ids, size = 0, [], 0
+            for last, text in enumerate(batch["text"], 1):
+                ids.append(np.array(tokenizer.encode(text.as_py()), np.int32))  # lists of Python numbers take nine times the memory
+                size += len(ids[-1])
+                if size >= OUT_IDS or last == len(batch):
+                    yield pa.record_batch([*batch.slice(first, last - first).columns[:-1], pa.array(ids, pa.list_(pa.int32()))], [*batch.schema.names[:-1], "ids"])
+                    first, ids, size = last, [], 0
 
     def reduce(table: pa.Table) -> pa.Table:
         tokenizer, parts = load(ranks_path), table.sort_by("segment")["ids"].to_pylist()
