@@ -35,11 +35,11 @@ FEW_ROWS = 256  # as many rows are scored in full at once
 LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
-def usable(vectors: DataFrame, label: Column, scale: int, id_col: str, vec_col: str) -> DataFrame:
+def usable(vectors: DataFrame, scale: int, id_col: str, vec_col: str, label_col: str) -> DataFrame:
     """Valid rows as ``vec_id``, ``label`` and ``vec`` (array<long>), one for each id."""
     vec = F.col(vec_col).cast("array<double>")
     finite = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), label.cast("long").alias("label"), vec.alias("vec"))
+    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).cast("long").alias("label"), vec.alias("vec"))
     rows = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("vec") > 0) & finite)
     whole = F.transform("vec", lambda x: F.floor(x * scale).cast("long"))
     return (rows.groupBy("vec_id").agg(F.min(F.struct("label", "vec")).alias("row"))
@@ -113,13 +113,13 @@ def _scan(rows: DataFrame, anchors: DataFrame, search: Callable[[Shard, dict], l
 
 
 def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 5, low_percent: int = 80, high_percent: int = 100,
-         label: Column | None = None, scale: int = 256, id_col: str = "vec_id", vec_col: str = "embedding", shard_rows: int = SHARD_ROWS) -> DataFrame:
+         scale: int = 256, id_col: str = "vec_id", vec_col: str = "embedding", label_col: str = "label", shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The best ``negatives`` below each of the best ``positives`` of every anchor.
 
     Components are ``floor(scale * x)``, and scores are inner products.  ``is_anchor`` is a condition on ``vec_id``.
     A negative has another label and a score of ``low_percent`` to ``high_percent`` of the positive's.
     """
-    rows = pin(usable(vectors, F.col("label") if label is None else label, scale, id_col, vec_col))
+    rows = pin(usable(vectors, scale, id_col, vec_col, label_col))
 
     def own_label(shard: Shard, anchor: dict) -> list[tuple]:
         same = np.flatnonzero((shard.labels == anchor["label"]) & (shard.ids != anchor["vec_id"]))

@@ -90,13 +90,9 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return katz.score(read(spark, data_dir, "documents"))
 
 
-def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of other labels that score 80 to 100 % of each positive of every hundredth vector.
-
-    Every seventh row counts under the next label, which stands for noisy labelling.
-    """
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives.mine(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, label=label)
+def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Rows of other labels that score 80 to 100 % of each positive of every hundredth vector."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
 
 
 def encode_document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
