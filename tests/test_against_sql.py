@@ -21,6 +21,7 @@ CASES = [
     (analytics.new_user_retention_7d, analytics.NEW_USER_RETENTION_7D_SQL),
     (analytics.late_arrivals_per_day, analytics.LATE_ARRIVALS_PER_DAY_SQL),
     (analytics.weekly_active_users, analytics.WEEKLY_ACTIVE_USERS_SQL),
+    (analytics.rolling_active_users, analytics.ROLLING_ACTIVE_USERS_SQL),
     (audit.pair_versions, audit.PAIR_VERSIONS_SQL),
     (audit.field_changes, audit.FIELD_CHANGES_SQL),
     (audit.audit_user_changes, audit.AUDIT_USER_CHANGES_SQL),

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from tidemark.operators import objects
+from tidemark.sources.objects import read_upload_folder, stored_files, sync_files
 
 PUTS = "seq BIGINT, path STRING, content BINARY, length BIGINT, last_modified TIMESTAMP_NTZ"
 D = dt.datetime(2024, 1, 20)
@@ -95,3 +96,23 @@ def test_store_serves_the_newer_bytes_until_the_key_expires(spark, tmp_path):
     (tmp_path / "in" / "report.txt").rename(tmp_path / "in" / "other.txt")
     put_objects(spark, source, store)  # another key's put does not bring the expired one back
     assert [r.object_key for r in objects.list_objects(stored_current(spark, store)).collect()] == ["other.txt"]
+
+
+def test_an_upload_folder_is_loaded_file_by_file_once(spark, tmp_path):
+    folder, store = tmp_path / "up", str(tmp_path / "store")
+    folder.mkdir()
+    sync = lambda: sync_files(read_upload_folder(spark, f"{folder}/*"), store)
+    loaded = lambda: sorted((r.object_key, bytes(r.content)) for r in stored_files(spark, store).collect())
+    assert stored_files(spark, store) is None
+    for name in "ab":
+        (folder / name).write_bytes(b"1" + name.encode())
+    sync(), sync()
+    assert loaded() == [("a", b"1a"), ("b", b"1b")]
+    (folder / "a").write_bytes(b"2a")
+    os.utime(folder / "a", (2_000_000_000, 2_000_000_000))
+    (folder / "c").write_bytes(b"1c")
+    stopped = sync()
+    os.remove(f"{stopped}/_SUCCESS")  # as if the load had stopped before its end
+    assert loaded() == [("a", b"1a"), ("b", b"1b")]
+    sync(), sync()
+    assert loaded() == [("a", b"1a"), ("a", b"2a"), ("b", b"1b"), ("c", b"1c")]

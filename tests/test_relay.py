@@ -137,3 +137,12 @@ def test_ledger_relay_sends_once_without_updating_the_source(spark, sf001):
     sent = sorted(map(tuple, jobs.parse_published(read_messages(spark, topic)).collect()), key=repr)
     want = sorted(map(tuple, relay.to_message_fields(relay.select_unsent(outbox)).collect()), key=repr)
     assert sent == want
+
+
+def test_verified_delivery_counts_every_copy(spark):
+    at = dt.datetime(2024, 5, 1, 12, 0, 0, 700_000)
+    landed_at = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
+    outbox = [("a", "login", at, True), ("a", "login", at, False), ("b", "login", at, True), ("c", "login", at, None), (None, "login", at, True), ("d", None, None, True)]
+    landed = [("a", "login", landed_at)] * 3 + [("b", "login", landed_at), ("e", "login", landed_at)]
+    rows = relay.verify_delivery(spark.createDataFrame(outbox, LOGIN_OUTBOX), spark.createDataFrame(landed, "username string, event_type string, event_time timestamp"))
+    assert sorted(((r.username, r.relayed, r.landed) for r in rows.collect()), key=str) == [("a", 2, 3), ("d", 1, 0), ("e", 0, 1), (None, 1, 0)]

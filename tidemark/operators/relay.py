@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.messages import encode_message, parse_messages
-from tidemark.functions.time import to_epoch_seconds
+from tidemark.functions.time import from_epoch_seconds, to_epoch_seconds
 
 OUTBOX_COLUMNS = ("username", "event_type", "event_time", "sent_to_kafka")
 KEY = ("username", "event_type", "event_time")
@@ -82,3 +82,18 @@ def split_rejects(records: DataFrame) -> DataFrame:
     d = decode_records(records)
     return d.where(F.col("m.reason").isNotNull()).select(
         "partition", "offset", F.col("m.raw").alias("raw"), F.col("m.reason").alias("reason"))
+
+
+def verify_delivery(outbox: DataFrame, landed: DataFrame, flag: str = FLAG) -> DataFrame:
+    """Relayed logins whose number of rows in the login table differs from that in the outbox.
+
+    Compares both tables as multisets of ``(username, event_type, event_time)`` at whole
+    seconds, NULLs being equal.  Outbox rows with an unknown flag were not relayed.
+    Both sides are counted before they meet, so a frequent key is one row per task.
+    """
+    second = from_epoch_seconds(to_epoch_seconds("event_time")).alias("event_time")
+    count = lambda relayed: [F.lit(int(relayed)).alias("relayed"), F.lit(int(not relayed)).alias("landed")]
+    rows = (outbox.where(F.col(flag).isNotNull()).select("username", "event_type", second, *count(True))
+            .unionAll(landed.select("username", "event_type", "event_time", *count(False))))
+    counts = rows.groupBy(*KEY).agg(F.sum("relayed").alias("relayed"), F.sum("landed").alias("landed"))
+    return counts.where("relayed <> landed")

@@ -120,3 +120,20 @@ def weekly_metrics_exact(events: DataFrame) -> DataFrame:
                  F.sum("points_spent").cast("long").alias("total_spent"),
                  F.count(F.lit(1)).alias("total_actions"))
             .orderBy("week_start", "event_type"))
+
+
+def trends(daily: DataFrame, first, last) -> DataFrame:
+    """Per event type, the daily average and the least-squares slope per day of users, points and actions.
+
+    ``daily`` is a report of :func:`finalize_states`.  Dates from ``first`` to ``last``
+    that a type lacks count as zeros, so that a type that stops being used falls.
+    """
+    values = {"users": "unique_users", "spent": "total_spent", "actions": "total_actions"}
+    dates = F.explode(F.sequence(date_literal(first), date_literal(last))).alias("event_date")
+    in_range = states_in_range(daily, first, last)
+    series = (in_range.select("event_type").distinct().select("event_type", dates)
+              .join(in_range, ["event_type", "event_date"], "left").na.fill(0, list(values.values())))
+    day = F.datediff("event_date", date_literal(first))
+    figures = [f(name, F.col(column).cast("double")) for name, column in values.items()
+               for f in (lambda n, c: F.avg(c).alias(f"{n}_per_day"), lambda n, c: F.regr_slope(c, day).alias(f"{n}_trend"))]
+    return series.groupBy("event_type").agg(*figures).orderBy("event_type")

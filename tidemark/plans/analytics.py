@@ -9,15 +9,14 @@ what they read back.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import as_datetime, utc_date, utc_instant, whole_seconds
-from tidemark.operators import expiry, retention as ret, rollup
-from tidemark.session import list_dir, rename, work_path
-from tidemark.sources import versioned
+from tidemark.operators import expiry, presence, retention as ret, rollup
+from tidemark.session import list_dir, work_path
+from tidemark.sources import partitions, versioned
 from tidemark.sources.tables import USER_EVENTS, read_table
 from tidemark.streaming import jobs as streams
 
@@ -140,22 +139,21 @@ def expire_event_dates(spark: SparkSession, table_root: str, as_of, days: int =
     """Drop events ``days`` old at ``as_of`` from a table of date folders.
 
     Folders of expired dates leave the table by a rename, and only the date on
-    which the lifetime ends is rewritten.  What left the table is kept beside it,
-    in the folder returned, until its owner clears it.
+    which the lifetime ends is rewritten; a run that stopped is finished by the
+    next.  What left the table is kept beside it, in the folder returned, until
+    its owner clears it.
     """
+    partitions.settle(spark, table_root)
     cutoff = as_datetime(as_of) - dt.timedelta(days=days)
     last = f"event_date={cutoff.date().isoformat()}"
-    expired, rewritten = (f"{table_root}-{kind}-{uuid.uuid4().hex[:12]}" for kind in ("expired", "rewritten"))
     folders = [name for name in list_dir(spark, table_root) if name.startswith("event_date=")]
+    # An event without a time has no lifetime left.
+    expired = [name for name in folders if name <= last or name == "event_date=__HIVE_DEFAULT_PARTITION__"]
+    live = None
     if last in folders:
         day = read_by_date(spark, table_root).where(F.col("event_date") == F.lit(cutoff.date()))
-        expiry.expire_events(day, as_of, days).write.partitionBy("event_date").parquet(rewritten)
-    for name in folders:
-        if name <= last or name == "event_date=__HIVE_DEFAULT_PARTITION__":  # an event without a time has no lifetime left
-            rename(spark, f"{table_root}/{name}", f"{expired}/{name}")
-    if last in list_dir(spark, rewritten):
-        rename(spark, f"{rewritten}/{last}", f"{table_root}/{last}")
-    return expired
+        live = expiry.expire_events(day, as_of, days)
+    return partitions.replace_partitions(spark, table_root, expired, "event_date", live)
 
 
 def expire_raw_events(spark: SparkSession, data_dir: str, as_of="2024-06-15 00:00:00",
@@ -197,6 +195,35 @@ def retained_daily_metrics(spark: SparkSession, data_dir: str, as_of="2024-07-15
     return rollup.finalize_states(versioned.read_current(spark, state_root))
 
 
+def _kept_after_expiry(spark: SparkSession, data_dir: str, kept: DataFrame, as_of, event_days: int, kept_days: int) -> DataFrame:
+    """Store daily rows, expire them and the raw events they came from at ``as_of``, and read the former back."""
+    event_root, kept_root = work_path(spark, "raw_events"), work_path(spark, "kept_per_date")
+    versioned.seed(spark, kept_root, kept)
+    versioned.publish(expiry.expire_events(_events(spark, data_dir), as_of, event_days), event_root)
+    versioned.publish(expiry.expire_rollups(versioned.read_current(spark, kept_root), as_of, kept_days), kept_root)
+    return versioned.read_current(spark, kept_root)
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str, first="2024-02-16", last="2024-06-30", as_of="2024-07-15 00:00:00",
+                         event_days: int = 30, kept_days: int = 180) -> DataFrame:
+    """Exact users of the last 1, 7 and 30 dates for each date, from stored bitmaps after the raw events expired."""
+    bitmaps = presence.daily_bitmaps(_events(spark, data_dir, ["user_id", "event_time"]))
+    return presence.rolling_active_users(_kept_after_expiry(spark, data_dir, bitmaps, as_of, event_days, kept_days), first, last)
+
+
+def retention_after_expiry(spark: SparkSession, data_dir: str, as_of="2024-07-15 00:00:00",
+                           event_days: int = 30, kept_days: int = 180) -> DataFrame:
+    """Seven-day retention per cohort from stored daily sketches, also for dates whose raw events are gone."""
+    sketches = presence.daily_sketches(_events(spark, data_dir, ["user_id", "event_time"]))
+    return presence.retention_of_sketches(_kept_after_expiry(spark, data_dir, sketches, as_of, event_days, kept_days))
+
+
+def event_type_trends(spark: SparkSession, data_dir: str, first="2024-01-03", last="2024-06-30") -> DataFrame:
+    """Which event types gain or lose users, points and actions over the kept daily aggregates."""
+    states = rollup.states_in_range(rollup.rollup_states(_events(spark, data_dir, EVENT_COLUMNS)), first, last)
+    return rollup.trends(rollup.finalize_states(states, order=False), first, last)
+
+
 # --- streaming rollup -----------------------------------------------------------------------
 
 def stream_user_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
@@ -369,3 +396,22 @@ WHERE event_time + INTERVAL 30 DAY > TIMESTAMPTZ '2024-06-15 00:00:00+00'
 INGEST_USER_EVENTS_SQL = """
 SELECT user_id, event_type, points_spent, date_trunc('second', event_time) AS event_time FROM user_events
 """
+
+ROLLING_ACTIVE_USERS_SQL = f"""
+WITH {_USER_DAYS},
+c AS (SELECT CAST(unnest(generate_series(DATE '2024-02-16', DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS event_date)
+SELECT event_date, count(DISTINCT user_id) FILTER (WHERE day = event_date) AS users_1d,
+       count(DISTINCT user_id) FILTER (WHERE day > event_date - 7) AS users_7d, count(DISTINCT user_id) AS users_30d
+FROM c LEFT JOIN d ON day BETWEEN event_date - 29 AND event_date GROUP BY event_date
+"""
+
+EVENT_TYPE_TRENDS_EXACT_SQL = f"""
+WITH c AS (SELECT CAST(unnest(generate_series(DATE '2024-01-03', DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day),
+e AS (SELECT {_UTC_DATE} AS day, event_type, count(DISTINCT user_id) AS users, sum(points_spent) AS spent, count(*) AS actions
+      FROM user_events GROUP BY 1, 2),
+s AS (SELECT t.event_type, c.day - DATE '2024-01-03' AS x, coalesce(users, 0) AS users, coalesce(spent, 0) AS spent, coalesce(actions, 0) AS actions
+      FROM (SELECT DISTINCT event_type FROM e WHERE day BETWEEN '2024-01-03' AND '2024-06-30') t CROSS JOIN c LEFT JOIN e USING (event_type, day))
+SELECT event_type, avg(users) AS users_per_day, regr_slope(users, x) AS users_trend, avg(spent) AS spent_per_day,
+       regr_slope(spent, x) AS spent_trend, avg(actions) AS actions_per_day, regr_slope(actions, x) AS actions_trend
+FROM s GROUP BY event_type
+"""

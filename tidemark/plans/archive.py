@@ -12,6 +12,7 @@ from tidemark.operators import archive
 from tidemark.session import list_dir, pin, rename_many, work_path
 from tidemark.sources import exports, versioned
 from tidemark.sources.documents import read_documents
+from tidemark.sources.keyed import KeyedTable
 from tidemark.sources.tables import ACTIVITY_DOCS, ARCHIVED_DOCS, table_path
 
 AS_OF = "2024-05-01 00:00:00"
@@ -126,6 +127,41 @@ def archive_inactive_users(spark: SparkSession, data_dir: str, as_of=AS_OF) -> D
     return versioned.read_current_or(spark, archive_root, archived)
 
 
+def run_keyed_archival(spark: SparkSession, live: KeyedTable, archived: KeyedTable, report_dir: str, as_of) -> int:
+    """One daily archival run that rewrites only the buckets its users and documents fall in; returns the users moved.
+
+    ``live`` is keyed by ``user_id`` and ``archived`` by ``_id``.  The order of steps is that of
+    :func:`run_archival`: archive, report, live table, so a retry after a crash converges.
+    """
+    docs = live.read(spark)
+    users = pin(archive.find_inactive_users(docs, as_of).select("user_id"))
+    n_users = users.count()
+    if n_users:
+        moved = pin(archive.documents_of_users(docs, users))
+        archived.change(moved, lambda old: archive.upsert_by_key(old, moved, "_id"))
+        exports.write_json_report(archive.archive_report(users, as_of), f"{report_dir}/{dated_name(REPORT_PREFIX, as_of, REPORT_SUFFIX)}")
+        live.change(users, lambda old: archive.documents_not_of_users(old, users))
+    return n_users
+
+
+def archive_folder(spark: SparkSession, live_path: str, archived_path: str, dates: list[str], buckets: int = 16) -> tuple[KeyedTable, KeyedTable]:
+    """Load document folders into keyed tables and run the archival for each of ``dates`` in turn.
+
+    The files of a folder may differ in their fields; all fields of all files are
+    kept.  Returns the live and the archive table.
+    """
+    docs = read_documents(spark, live_path, ACTIVITY_DOCS)
+    live = KeyedTable(work_path(spark, "live_docs"), ("user_id",), buckets)
+    archived = KeyedTable(work_path(spark, "archived_docs"), ("_id",), buckets)
+    live.create(docs)
+    # Upserting no documents gives the archive the fields of the live ones.
+    archived.create(archive.upsert_by_key(read_documents(spark, archived_path, ARCHIVED_DOCS), docs.limit(0), "_id"))
+    reports = work_path(spark, "archive_reports")
+    for as_of in dates:
+        run_keyed_archival(spark, live, archived, reports, as_of)
+    return live, archived
+
+
 def backfill_archival(spark: SparkSession, live: DataFrame, archived: DataFrame, first, last,
                       live_root: str, archive_root: str, report_dir: str) -> DataFrame:
     """Daily archival for every date from ``first`` to ``last`` in turn, computed in one pass.

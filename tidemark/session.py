@@ -89,6 +89,16 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file, through the Hadoop FileSystem."""
+    fs, jpath = hadoop_fs(spark, path)
+    source = fs.open(jpath)
+    try:
+        return bytes(source.readAllBytes()).decode("utf-8")
+    finally:
+        source.close()
+
+
 def set_aside(spark: SparkSession, path: str) -> None:
     """Keep what an earlier run left at ``path`` beside it, under a name ending in ``.replaced-<id>``."""
     if path_exists(spark, path):

@@ -20,10 +20,11 @@ def read_documents(spark: SparkSession, path: str, schema: str | T.StructType |
 
     With ``schema`` the declared fields are read with those types and missing
     ones come back NULL.  Fields of the files that the schema does not declare
-    follow them, inside nested documents as well.  To find these, text formats
-    such as JSON are read once more.
+    follow them, inside nested documents as well, whichever files have them.  To
+    find these, the footers of all Parquet files are read, and text formats such
+    as JSON are read once more.
     """
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).option("mergeSchema", "true")
     if schema is None:
         return reader.load(path)
     declared = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema

@@ -8,13 +8,16 @@ puts instead (see :func:`tidemark.operators.objects.load_objects`).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import object_key
 from tidemark.functions.time import utc_wall_clock
 from tidemark.operators.numbering import number_rows
 from tidemark.operators.objects import current_seqs, expire_objects, key_of
-from tidemark.session import path_exists
+from tidemark.session import list_dir, path_exists
 from tidemark.sources import versioned
 
 STORED = ("object_key", "seq", "content", "length", "last_modified")
@@ -37,6 +40,34 @@ def read_files_as_puts(spark: SparkSession, src_glob: str, first_seq: int = 1) -
                     utc_wall_clock("modificationTime").alias("last_modified")))
 
 
+def stored_files(spark: SparkSession, store: str) -> DataFrame | None:
+    """All file versions that :func:`sync_files` loaded, or None before the first; unfinished loads do not count."""
+    loads = [f"{store}/{name}" for name in list_dir(spark, store) if name.startswith("load-")]
+    done = [path for path in loads if path_exists(spark, f"{path}/_SUCCESS")]
+    return spark.read.parquet(*done) if done else None
+
+
+def sync_files(files: DataFrame, store: str, version: tuple[str, ...] = ("path", "last_modified", "length")) -> str:
+    """Load the files of an upload folder that the table at ``store`` does not hold yet, each version once.
+
+    ``files`` lists the folder as it is now, with ``path``, ``content`` and the columns of
+    ``version``, which tell whether a file was replaced since.  The loaded rows are
+    the memory of what was loaded: each load is a folder of its own that counts
+    once it is complete, so a load that stopped is simply run again.
+    """
+    known = stored_files(files.sparkSession, store)
+    new = files if known is None else files.join(known.select(*version), list(version), "left_anti")
+    path = f"{store}/load-{uuid.uuid4().hex}"
+    new.select(object_key("path").alias("object_key"), *files.columns).write.parquet(path)
+    return path
+
+
+def read_upload_folder(spark: SparkSession, src_glob: str) -> DataFrame:
+    """The files matching ``src_glob`` as ``(path, content, length, last_modified)``."""
+    files = spark.read.format("binaryFile").load(src_glob)
+    return files.select("path", "content", "length", utc_wall_clock("modificationTime").alias("last_modified"))
+
+
 def append_puts(puts: DataFrame, store: str) -> None:
     """Append put rows to the object store at ``store`` and bring its current objects up to date.
 
