@@ -28,15 +28,16 @@ from tidemark.operators.rollup import DEFAULT_LG_K, compact_states, rollup_state
 from tidemark.functions.time import utc_date
 from tidemark.session import list_dir, path_exists
 from tidemark.sources import versioned
+from tidemark.streaming.history import PAIRS, PairVersions
 
 
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: str, mode: str = "append") -> StreamingQuery:
     # A unique name, so the same job can run more than once in a session at a time.
-    writer = (stream.writeStream.foreachBatch(fn)
+    writer = (stream.writeStream.foreachBatch(fn).outputMode(mode)
               .option("checkpointLocation", checkpoint).queryName(f"{name}_{uuid.uuid4().hex[:8]}"))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -213,6 +214,7 @@ def ingest_messages(records: DataFrame, sink_path: str, rejects_path: str, check
 
 VERSION_SCHEMA = ("id BIGINT, seq BIGINT, name STRING, email STRING, role STRING, "
                   "updated_at TIMESTAMP_NTZ, changed_by STRING, batch_id BIGINT, id_bucket INT")
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Hash buckets of ids in the version store; a batch reads only the row groups of its ids' buckets.
 ID_BUCKETS = 256
 FRAGMENT_SCHEMA = ("user_id BIGINT, seq BIGINT, field_rank INT, changed_at TIMESTAMP_NTZ, "
@@ -236,7 +238,6 @@ def audit_stream(changes: DataFrame, store_path: str, audit_path: str, checkpoin
     batch reads only the row groups of the buckets its ids fall in.
     """
     spark = changes.sparkSession
-    touched_path = f"{audit_path}_touched"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cols = ["id", "seq", *FIELDS, "updated_at", "changed_by"]
@@ -262,18 +263,45 @@ def audit_stream(changes: DataFrame, store_path: str, audit_path: str, checkpoin
             by_old = (pairs.join(seqs.withColumnRenamed("seq", "old_seq"), "old_seq", "left_semi")
                       .join(seqs.withColumnRenamed("seq", "new_seq"), "new_seq", "left_anti"))
             affected = by_new.unionByName(by_old)
-            rows = field_changes(affected).select(
-                "user_id", "seq", "field_rank", F.col("updated_at").alias("changed_at"), "changed_by",
-                "field_changed", "old_value", "new_value")
-            rows.write.mode("overwrite").parquet(_batch_path(audit_path, batch_id))
-            (affected.select(F.col("new_seq").alias("seq"))
-             .write.mode("overwrite").parquet(_batch_path(touched_path, batch_id)))
+            _write_audit(affected, audit_path, batch_id)
         finally:
             pairs.unpersist()
 
     return _start(changes, process, checkpoint, available_now, "audit_stream")
 
 
+def _write_audit(pairs: DataFrame, audit_path: str, batch_id: int) -> None:
+    """Write a batch's audit rows, and the ``seq`` of every pair it computed."""
+    rows = field_changes(pairs).select(
+        "user_id", "seq", "field_rank", F.col("updated_at").alias("changed_at"), "changed_by",
+        "field_changed", "old_value", "new_value")
+    rows.write.mode("overwrite").parquet(_batch_path(audit_path, batch_id))
+    pairs.select(F.col("new_seq").alias("seq")).write.mode("overwrite").parquet(_batch_path(f"{audit_path}_touched", batch_id))
+
+
+def keyed_audit_stream(changes: DataFrame, audit_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """The audit of :func:`audit_stream` with each user's versions in Spark's state store.
+
+    A batch reads the state of its own users only, however long the history, which
+    suits a stream that keeps running; :func:`audit_stream` works through a large
+    backlog faster.  Read the result with :func:`read_audit`.  State needs the RocksDB
+    provider, which this sets for the session.
+    """
+    spark = changes.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    columns = ["id", "seq", *FIELDS, "updated_at", "changed_by"]
+    pairs = changes.select(*columns).groupBy("id").transformWithState(PairVersions(), PAIRS, "Update", "None")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.groupBy("new_seq").agg(F.max_by(F.struct("*"), "turn").alias("pair")).select("pair.*").persist()
+        try:
+            _write_audit(latest, audit_path, batch_id)
+        finally:
+            latest.unpersist()
+
+    return _start(pairs, process, checkpoint, available_now, "keyed_audit_stream", "update")
+
+
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
     """The audit table kept by :func:`audit_stream`, with ids derived from ``(seq, field)``.
 
