@@ -146,3 +146,11 @@ def test_verified_delivery_counts_every_copy(spark):
     landed = [("a", "login", landed_at)] * 3 + [("b", "login", landed_at), ("e", "login", landed_at)]
     rows = relay.verify_delivery(spark.createDataFrame(outbox, LOGIN_OUTBOX), spark.createDataFrame(landed, "username string, event_type string, event_time timestamp"))
     assert sorted(((r.username, r.relayed, r.landed) for r in rows.collect()), key=str) == [("a", 2, 3), ("d", 1, 0), ("e", 0, 1), (None, 1, 0)]
+
+
+def test_text_after_a_message_is_a_reject_and_json_is_parsed_once(spark):
+    good = '{"user": "a", "event": "login", "timestamp": 1}'
+    texts = [good, good + ',"#end"]', good + ',"#end"]]', good + "]", good + ', "x"', good + " x", "[" + good + "]"]
+    rows = relay.split_rejects(spark.createDataFrame([(0, i, t.encode()) for i, t in enumerate(texts)], "partition int, offset long, value binary"))
+    assert sorted((r.offset, r.reason) for r in rows.collect()) == [(i, "not valid JSON") for i in range(1, 6)] + [(6, "not a JSON object")]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1

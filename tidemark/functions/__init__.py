@@ -2,11 +2,9 @@
 
 from tidemark.functions.messages import encode_message, parse_messages
 from tidemark.functions.numbers import guarded_percent, value_changed
-from tidemark.functions.text import dated_name, dated_name_col, object_key
+from tidemark.functions.text import dated_name, object_key
 from tidemark.functions.time import (
     from_epoch_seconds,
-    instant_epoch_seconds,
-    ntz_date,
     shift_days,
     to_epoch_seconds,
     utc_date,
@@ -17,12 +15,9 @@ from tidemark.functions.time import (
 
 __all__ = [
     "dated_name",
-    "dated_name_col",
     "encode_message",
     "from_epoch_seconds",
     "guarded_percent",
-    "instant_epoch_seconds",
-    "ntz_date",
     "object_key",
     "parse_messages",
     "shift_days",

@@ -8,9 +8,13 @@ Everything stays in JVM expressions; no Python runs per message.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.rows import once
+
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 # Seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC: the range a TIMESTAMP holds.
 _MIN_EPOCH = -62_135_596_800
@@ -30,25 +34,21 @@ def parse_messages(records: DataFrame, value: str = "value") -> DataFrame:
     ``event_time`` (``TIMESTAMP`` at the whole second at or before the epoch
     number) and ``reason`` (NULL for a valid message).
 
-    The work is staged over three projections: the payload is parsed once,
-    the three fields are extracted once, and their JSON types are read once;
-    the checks then only compare short type names.  (Written as one
-    expression, the parse would be repeated inside every branch of the
-    checks.)
+    Each stage's columns come out of a generator, which fixes their values: as plain
+    projections the stages would be merged, and the payload parsed anew for every use.
     """
     raw = F.col(value).cast("string")
-    # The parser stops after one value; a closing mark shows whether the text held anything else.
-    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"#end"]')))
-    closed = (F.try_variant_get("_list", "$[1]", "string") == "#end") & F.variant_get("_list", "$[2]", "variant").isNull()
-    parsed = records.withColumns({"_raw": raw, "_list": listed}).withColumn(
-        "_doc", F.when(closed, F.variant_get("_list", "$[0]", "variant"))).drop("_list")
-    fields = parsed.withColumns({
-        "_doc_type": F.schema_of_variant("_doc"),
-        "_user": F.variant_get("_doc", "$.user", "variant"),
-        "_event": F.variant_get("_doc", "$.event", "variant"),
-        "_stamp": F.variant_get("_doc", "$.timestamp", "variant"),
+    # The parser stops after one value; a closing mark that no text can foresee shows whether it held anything else.
+    mark = uuid.uuid4().hex
+    listed = once(records, {"_raw": raw, "_list": F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{mark}"]')))})
+    closed = (F.try_variant_get("_list", "$[1]", "string") == mark) & F.variant_get("_list", "$[2]", "variant").isNull()
+    fields = once(listed, {
+        "_doc_type": F.when(closed, F.schema_of_variant(F.variant_get("_list", "$[0]", "variant"))),
+        "_user": F.try_variant_get("_list", "$[0].user", "variant"),
+        "_event": F.try_variant_get("_list", "$[0].event", "variant"),
+        "_stamp": F.try_variant_get("_list", "$[0].timestamp", "variant"),
     })
-    typed = fields.withColumns({
+    typed = once(fields, {
         "_user_type": F.schema_of_variant("_user"),
         "_event_type": F.schema_of_variant("_event"),
         "_stamp_type": F.schema_of_variant("_stamp"),
@@ -57,7 +57,7 @@ def parse_messages(records: DataFrame, value: str = "value") -> DataFrame:
     seconds = F.col("_seconds")
     reason = (
         F.when(F.col(value).isNull(), F.lit("no payload"))
-        .when(F.col("_doc").isNull(), F.lit("not valid JSON"))
+        .when(F.col("_doc_type").isNull(), F.lit("not valid JSON"))
         .when(~F.col("_doc_type").startswith("OBJECT<"), F.lit("not a JSON object"))
         .when(~F.coalesce(F.col("_user_type") == "STRING", F.lit(False)),
               F.lit("user missing or not a string"))
@@ -68,7 +68,7 @@ def parse_messages(records: DataFrame, value: str = "value") -> DataFrame:
         .when(seconds.isNull() | (seconds < _MIN_EPOCH) | (seconds > _MAX_EPOCH),
               F.lit("timestamp out of range"))
     )
-    checked = typed.withColumn("_reason", reason)
+    checked = once(typed, {"_reason": reason})
     valid = F.col("_reason").isNull()
     decoded = F.struct(
         F.col("_raw").alias("raw"),
@@ -77,6 +77,4 @@ def parse_messages(records: DataFrame, value: str = "value") -> DataFrame:
         F.when(valid, F.timestamp_seconds(seconds.cast("long"))).alias("event_time"),
         F.col("_reason").alias("reason"),
     )
-    helpers = ["_raw", "_doc", "_doc_type", "_user", "_event", "_stamp", "_user_type", "_event_type",
-               "_stamp_type", "_seconds", "_reason"]
-    return checked.withColumn("m", decoded).drop(*helpers)
+    return checked.select(*records.columns, decoded.alias("m"))

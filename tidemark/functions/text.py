@@ -13,11 +13,6 @@ def dated_name(prefix: str, day, suffix: str) -> str:
     return f"{prefix}{as_date(day).isoformat()}{suffix}"
 
 
-def dated_name_col(prefix: str, day: Column, suffix: str) -> Column:
-    """Column form of :func:`dated_name` for a ``DATE`` column."""
-    return F.concat(F.lit(prefix), F.date_format(day, "yyyy-MM-dd"), F.lit(suffix))
-
-
 def object_key(path: Column | str) -> Column:
     """The base name of a path: the text after its last ``/``, byte for byte."""
     path = F.col(path) if isinstance(path, str) else path

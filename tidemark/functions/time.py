@@ -60,21 +60,21 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
-def ntz_date(ts: Column | str) -> Column:
-    """The calendar date of a ``TIMESTAMP_NTZ`` reading."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(ts)
-
-
 def whole_seconds(ts: Column | str) -> Column:
     """Truncate a ``TIMESTAMP`` down to the whole second."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_seconds(F.unix_seconds(ts))
 
 
-def shift_days(ts: Column | str, days: int) -> Column:
-    """Add (or, for negative ``days``, subtract) whole days to a timestamp or date."""
+def shift_days(ts: Column | str, days: int, instant: bool = False) -> Column:
+    """Add (or, for negative ``days``, subtract) whole days to a date or ``TIMESTAMP_NTZ`` reading.
+
+    For a ``TIMESTAMP``, set ``instant``: a day is then 24 hours in every session
+    time zone, also where the clocks change.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
+    if instant:
+        return F.timestamp_micros(F.unix_micros(ts) + F.lit(days * SECONDS_PER_DAY * 1_000_000))
     return ts + F.make_dt_interval(days=F.lit(days))
 
 
@@ -85,12 +85,6 @@ def to_epoch_seconds(ts_ntz: Column | str) -> Column:
     return since.cast("interval second").cast("decimal(20,6)").cast("double")
 
 
-def instant_epoch_seconds(ts: Column | str) -> Column:
-    """Seconds since 1970-01-01 of a ``TIMESTAMP`` instant, fraction kept."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_micros(ts).cast("double") / F.lit(1_000_000.0)
-
-
 def from_epoch_seconds(seconds: Column | str) -> Column:
     """A ``TIMESTAMP`` at the whole second at or before an epoch-seconds number."""
     seconds = F.col(seconds) if isinstance(seconds, str) else seconds

@@ -8,7 +8,8 @@ bucket's share.  What crosses bucket borders (row offsets, the last row of the
 previous bucket) is computed on a table with one row per ``(key, bucket)`` and
 joined back on the partitioning the big side already has after its window.
 
-Rows with a NULL key form a group of their own.
+Rows with a NULL key form a group of their own: keys are compared as texts that
+are never NULL, so that windows and joins can share one shuffle.
 """
 
 from __future__ import annotations
@@ -30,21 +31,25 @@ def bucket_bounds(df: DataFrame, order_col: str, buckets: int = BUCKETS) -> list
     return sorted(set(values.approxQuantile("value", shares, 0.25 / buckets)))
 
 
-def _with_bucket(df: DataFrame, order_col: str, bounds: list[float] | None) -> DataFrame:
-    """Add ``_bucket``, which never falls along ``order_col``; NULL comes first, as in a sort."""
+def _with_bucket(df: DataFrame, keys: Sequence[str], order_col: str, bounds: list[float] | None) -> DataFrame:
+    """Add ``_bucket``, which never falls along ``order_col`` (NULL comes first, as in a sort), and the keys as texts."""
     low, high = float("-inf"), float("inf")
     bounds = bucket_bounds(df, order_col) if bounds is None else bounds
     value = F.coalesce(F.col(order_col).cast("double"), F.lit(low))
     parts = Bucketizer(splits=[low, *(bounds or [0.0]), high], inputCol="_order", outputCol="_bucket")
-    return parts.transform(df.withColumn("_order", value)).drop("_order")
+    texts = {name: F.concat(F.col(k).isNotNull().cast("int").cast("string"), F.coalesce(F.col(k).cast("string"), F.lit("")))
+             for name, k in zip(_texts(keys), keys)}
+    return parts.transform(df.withColumns({**texts, "_order": value})).drop("_order").withColumn("_bucket", F.col("_bucket").cast("int"))
+
+
+def _texts(keys: Sequence[str]) -> list[str]:
+    return [f"_key_{i}" for i in range(len(keys))]
 
 
 def _join_buckets(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a per-bucket table back on keys and bucket; NULL keys match."""
-    names = [*keys, "_bucket"]
-    table = table.withColumnsRenamed({k: f"_of_{k}" for k in names})
-    on = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in names]
-    return rows.join(table, on).drop(*[f"_of_{k}" for k in names])
+    """Join a per-bucket table back on keys and bucket."""
+    names = [*_texts(keys), "_bucket"]
+    return rows.join(table, names).drop(*names)
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], bounds: list[float] | None = None,
@@ -57,17 +62,18 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], bounds
     bucket borders when ``df`` is costly to compute.
     """
     keys = list(keys)
-    b = _with_bucket(df, order[0], bounds)
-    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
-    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    by_key = Window.partitionBy(*keys).orderBy("_bucket")
+    same = _texts(keys)
+    b = _with_bucket(df, keys, order[0], bounds)
+    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(*same, "_bucket").orderBy(*order)))
+    counts = b.groupBy(*same, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    by_key = Window.partitionBy(*same).orderBy("_bucket")
     offsets = counts.select(
-        *keys, "_bucket", (F.sum("_cnt").over(by_key) - F.col("_cnt")).alias("_offset"),
-        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_total"))
+        *same, "_bucket", (F.sum("_cnt").over(by_key) - F.col("_cnt")).alias("_offset"),
+        F.sum("_cnt").over(Window.partitionBy(*same)).alias("_total"))
     out = _join_buckets(local, offsets, keys).withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
     if total:
         out = out.withColumn(total, F.col("_total").cast("long"))
-    return out.drop("_bucket", "_local", "_offset", "_total")
+    return out.drop("_local", "_offset", "_total")
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str],
@@ -83,13 +89,14 @@ def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Seque
     """
     keys = list(keys)
     packed = F.struct(*[F.col(c) for c in cols])
-    w = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-    lagged = (_with_bucket(df, order_col, bounds).withColumn("_prev", F.lag(packed).over(w))
+    same = _texts(keys)
+    w = Window.partitionBy(*same, "_bucket").orderBy(order_col)
+    lagged = (_with_bucket(df, keys, order_col, bounds).withColumn("_prev", F.lag(packed).over(w))
               .withColumn("_is_tail", F.lead(F.lit(1)).over(w).isNull()))
     carry = lagged.where("_is_tail").select(
-        *keys, "_bucket", F.lag(packed).over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
+        *same, "_bucket", F.lag(packed).over(Window.partitionBy(*same).orderBy("_bucket")).alias("_carry"))
     out = (_join_buckets(lagged, carry, keys).withColumn(name, F.coalesce("_prev", "_carry"))
-           .drop("_bucket", "_prev", "_carry", "_is_tail"))
+           .drop("_prev", "_carry", "_is_tail"))
     if drop_repeats:
         out = out.where(~F.col(f"{name}.{order_col}").eqNullSafe(F.col(order_col)))
     return out
