@@ -126,6 +126,45 @@ def test_links_do_not_depend_on_ids(spark):
     assert links([None] * 6) == wanted and links([7, 7, 7, 7, 8, 8]) == wanted
 
 
+def test_copies_with_null_or_repeated_ids_do_not_stay(spark):
+    other = "a text of its own with more than five words"
+    texts = [(7, BASE), (None, BASE), (7, BASE + " tail"), (7, other), (None, other + " twice over"), (None, None), (None, "..."), (7, None)]
+    rows = near_duplicates.clean(spark.createDataFrame([(i, t, "k", "n", "r") for i, t in texts], "doc_id long, text string, key string, node string, row string"))
+    assert rows.columns == ["doc_id", "text", "key", "node", "row"]
+    kept = sorted(((r.doc_id, r.text) for r in rows.collect()), key=str)
+    assert len(kept) == 6 and sum((t or "").startswith(BASE) for _, t in kept) == 1
+    assert {other, other + " twice over", "...", None} <= {t for _, t in kept}
+    no_ids = near_duplicates.clean(spark.createDataFrame([(None, BASE), (None, BASE + " tail"), (None, BASE)], "doc_id long, text string"))
+    assert no_ids.count() == 1
+
+
+def test_personal_data_in_a_text_with_many_matches(spark):
+    text = "\n".join(f"host{i}: 10.0.{i % 250}.7 key={hashlib.sha1(b'%d' % i).hexdigest()[:20]} a{i}@b.co" for i in range(2500))  # made up
+    found = pii.find(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("base_spans", "spans").first()
+    plain = [m.span() for p in (r"10\.0\.[0-9]+\.7", r"a[0-9]+@b\.co") for m in re.finditer(p, text)]
+    kinds = {"ip", "email"}
+    assert sorted((s.start, s.end) for s in found.base_spans if s.kind in kinds) == sorted(plain) and len(found.spans) >= 7500
+
+
+def test_fixed_patterns_equal_plain_searches_on_random_texts(spark):
+    rng = np.random.default_rng(6)
+    parts = ["a@b.co", "x.y+z@d-e.f.gh", "@", ".", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "5500-0000-0000-0004", "+1 (372) 555-7739", "+", "12", " ", "-", "é", "k"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 25))) for _ in range(1500)]
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda v: re.sub("[^0-9]", "", v)
+    kinds = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: max(map(int, v.split("."))) <= 255),
+             ("card", r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15)]
+    wanted = {i: ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(
+        (m.start(), k, m.end(), kind) for k, (kind, pattern, ok) in enumerate(kinds) for m in re.finditer(pattern, t) if ok(m[0]))) for i, t in enumerate(texts)}
+    rows = pii.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select("doc_id", pii.listed(F.col("base_spans")))
+    assert dict(map(tuple, rows.collect())) == wanted
+
+
 def test_fixed_patterns_equal_plain_searches_and_masking(docs, empty):
     row = pii.find(docs).where("doc_id = 8").select(pii.listed(F.col("base_spans")).alias("s"), pii.masked(F.col("text"), F.col("base_spans")).alias("m")).first()
     text = TEXTS[7][1]

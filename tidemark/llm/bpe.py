@@ -1,9 +1,9 @@
 """BPE encoding through a table of distinct words, and decoding through the vocabulary.
 
 Word splitting turns documents into blocks: the block's distinct words, and every
-document as numbers of those words.  The (word, block, position) rows are
-partitioned by word, so each distinct word of the corpus is encoded once; its ids
-go back to the blocks, where each document's word numbers are replaced by ids.
+document as numbers of those words.  The blocks' words are dealt to shards by
+word, so each distinct word of the corpus is encoded once; its ids go back to the
+blocks, where each document's word numbers are replaced by ids.
 
 ``encode`` treats a null text as empty and gives one row per input row, repeated
 ids included; a document without words has an empty id list.  Columns besides
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import text as tx
 from tidemark.llm import tokenizer as tk
+from tidemark.llm.words import SHARD_WORDS, deal, positions, words_of
 from tidemark.session import work_path
 
 BLOCK_CHARS = 24_000_000  # characters of a block: its documents are assembled in one go
-PACK_WORDS = 500_000  # encoded words packed into rows at a time
 OUT_IDS = 1_000_000  # ids per batch returned to Spark
 
 BLOCKS = "block long, words array<string>, doc_ids array<long>, counts array<int>, refs binary"
@@ -106,49 +106,24 @@ def word_blocks(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str
     return rows.mapInArrow(split, BLOCKS)
 
 
-def encode_words(pairs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Encode each distinct word once; return its ids to every (block, position) that asks.
+def encode_words(dealt: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Encode each distinct word of every shard once; return its ids to all blocks that have it."""
 
-    ``pairs`` has word, block and position.  Its rows are sorted by word within
-    partitions and read as a stream, so a word of any number of blocks fits.
-    """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, last, waiting, rows = tk.load(tokenizer_path), (None, []), [], 0
-
-        def packed() -> pa.RecordBatch:
-            blocks, positions, sizes, flat = (np.concatenate(x) for x in zip(*waiting))
-            order = np.argsort(blocks, kind="stable")
-            begin = np.cumsum(sizes) - sizes
-            ids = flat[tx.ragged(begin[order], sizes[order])]
-            found, at = np.unique(blocks[order], return_index=True)
-            cuts = np.append(at, len(order)).astype(np.int32)
-            id_cuts = np.concatenate([[0], np.cumsum(sizes[order])])[cuts].astype(np.int32)
-            as_binary = lambda bounds, v: pa.array([pack_numbers(x) for x in np.split(v, bounds[1:-1])])
-            return pa.record_batch([pa.array(found), pa.array(np.diff(cuts)), pa.array(np.diff(id_cuts)), as_binary(cuts, positions[order]), as_binary(cuts, sizes[order]), as_binary(id_cuts, ids)],
-                                   ["block", "n_words", "n_ids", "positions", "sizes", "ids"])
+    def encode(rows: pa.Table) -> pa.Table:
+        tokenizer = tk.load(tokenizer_path)
+        refs, distinct = words_of(rows)
+        special = tokenizer.special
+        ids = [[special[word]] if word in special else tokenizer.encode_word(word) for word in distinct]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat, begin = np.fromiter((i for x in ids for i in x), np.int64, int(sizes.sum())), np.cumsum(sizes) - sizes
+        out = []
+        for block, packed, mine in zip(rows["block"].to_pylist(), rows["positions"], np.split(refs, np.cumsum(rows["size"].to_numpy())[:-1])):
+            mine_ids = flat[tx.ragged(begin[mine], sizes[mine])]
+            out.append((block, len(mine), len(mine_ids), pack_numbers(positions(packed.as_py(), len(mine))), pack_numbers(sizes[mine]), pack_numbers(mine_ids)))
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*out), types)], ["block", "n_words", "n_ids", "positions", "sizes", "ids"])
 
-        for batch in batches:
-            coded = batch.column(0).dictionary_encode()
-            ids = []
-            for word in coded.dictionary.to_pylist():
-                if word != last[0]:
-                    special = tokenizer.special.get(word)
-                    last = (word, tokenizer.encode_word(word) if special is None else [special])
-                ids.append(last[1])
-            sizes = np.array([len(x) for x in ids], np.int64)
-            flat = np.array([i for x in ids for i in x], np.int64)
-            refs = coded.indices.to_numpy()
-            waiting.append((batch.column(1).to_numpy(), batch.column(2).to_numpy(), sizes[refs], flat[tx.ragged((np.cumsum(sizes) - sizes)[refs], sizes[refs])]))
-            rows += len(refs)
-            if rows >= PACK_WORDS:
-                yield packed()
-                waiting, rows = [], 0
-        if waiting:
-            yield packed()
-
-    by_word = pairs.select("word", "block", "position").repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(encode, "block long, n_words int, n_ids int, positions binary, sizes binary, ids binary")
+    return dealt.groupBy("shard").applyInArrow(encode, "block long, n_words int, n_ids int, positions binary, sizes binary, ids binary")
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,8 +157,9 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     path = work_path(spark, "word-blocks")
     word_blocks(docs, tokenizer_path, id_col, text_col).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    pairs = blocks.select("block", F.posexplode("words").alias("position", "word"))
-    parts = (encode_words(pairs, tokenizer_path)
+    total = blocks.select(F.sum(F.size("words"))).first()[0] or 0
+    dealt = deal(blocks.select("block", "words", F.array().cast("array<int>").alias("counts")), total // SHARD_WORDS + 1)
+    parts = (encode_words(dealt, tokenizer_path)
              .groupBy("block").agg(F.collect_list(F.struct("n_words", "n_ids", "positions", "sizes", "ids")).alias("parts")))
     return (blocks.drop("words").join(parts, "block", "left")
             .select("doc_ids", "counts", "refs", F.coalesce("parts", F.array()).alias("parts"))

@@ -193,8 +193,8 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("node", "links", "least"), (np.concatenate(c) for c in zip(*out)))))
 
 
-def join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``id_col``, ``class_id`` (smallest id of its group) and ``links`` (similar documents)."""
+def grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per document: ``id``, its text class ``node``, the ``root`` of its group and ``links``.  Texts without words have neither class nor group."""
     classes = pin(text_classes(docs, id_col, text_col))
     texts = (classes.where("node is not null").groupBy("node")
              .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
@@ -213,16 +213,41 @@ def join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     compared = pin(with_text.groupBy("bin", "i", "j").applyInArrow(_compare, "node long, links long, least long"))
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(compared.select(F.col("node").alias("a"), F.col("least").alias("b")))
-    placed = (classes.select("id", "node").join(texts.select("node", "copies"), "node", "left")
-              .join(links, "node", "left").join(roots, "node", "left")
-              .withColumn("root", F.coalesce("root", "node"))
-              .withColumn("links", F.coalesce(F.col("links"), F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))))
+    return (classes.select("id", "node").join(texts.select("node", "copies"), "node", "left")
+            .join(links, "node", "left").join(roots, "node", "left")
+            .withColumn("root", F.coalesce("root", "node"))
+            .withColumn("links", F.coalesce(F.col("links"), F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))))
+
+
+def join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: ``id_col``, ``class_id`` (smallest id of its group) and ``links`` (similar documents)."""
+    placed = grouped(docs, id_col, text_col)
     first = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("class_id"))
     return placed.join(first, "root", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), "links")
 
 
+def text_class(texts: pa.Array) -> pa.Array:
+    """The class of every text, as in :func:`text_classes`; null without words."""
+    nodes, values = [], texts.fill_null("").to_pylist()
+    for first, last in tx.slices(values):
+        words, _, _, counts = tx.white_space_words(values[first:last])
+        nodes.append(pa.array(_nodes(words, counts), pa.int64()))
+    return pa.concat_arrays(nodes) if nodes else pa.array([], pa.int64())
+
+
 def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group, the one of the smallest id."""
-    first = join(docs, id_col, text_col).where(F.col("class_id").eqNullSafe(F.col(id_col))).select(F.col(id_col).alias("kept_id")).distinct()
-    return docs.join(first, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates([id_col, text_col])
+    """``docs`` with one document of each group: the one of the smallest id, null being the largest.
+
+    Documents are told apart by id and text, so null and repeated ids leave no copy
+    behind.  Of rows that share both, one stays.
+    """
+    chosen = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "node")).alias("first")
+    first = (grouped(docs, id_col, text_col).where("root is not null").groupBy("root").agg(chosen)
+             .select(F.col("first.id").alias("kept_id"), F.col("first.node").alias("key"), F.lit(True).alias("kept")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.arrow_udf(text_class, "long")(text_col).alias("node"))
+    # Texts without a class all stay; a key of their own spreads them.
+    rows = rows.withColumn("key", F.coalesce("node", F.xxhash64("id", F.col("row")[text_col])))
+    # A class has one row in ``first`` at most, so the key alone finds it.
+    stay = rows.join(first, "key", "left").where("node IS NULL OR (kept AND id <=> kept_id)")
+    return stay.dropDuplicates(["key", "id"]).select("row.*")

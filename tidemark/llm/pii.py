@@ -17,12 +17,15 @@ exclusive.  Null and empty texts have no spans.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import partial, reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.rows import once
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 # A match begins where its first run of characters begins or the last match ended: the same
 # matches as without the look-behind, but long runs are read once.
@@ -45,22 +48,29 @@ PATTERNS["named"] = (rf"(?i:\b(?:{TERMS})\b{LINK})[\s:=#\"'(]{{1,6}}+(?!(?i:{TER
 HARMLESS = r"(?i)\b(version|isbn|page|chapter|copyright|figure|table|rfc)\b"
 CONTEXT = 24  # characters before a candidate that the labelers see
 ROUNDS = 50
-SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string,before:string>>"
 
 
-def matches(kind: str, text: Column, gaps: Column, values: Column) -> Column:
-    """Spans of all matches, from the texts between them and the matches themselves."""
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
+def running(items: Column, begin: int, step: Callable[[Column, Column], Column]) -> Column:
+    """The whole number after each item, starting with ``begin``; ``step`` takes the number so far and an item.
+
+    The numbers are gathered in a text: a list would be copied value by value at each step.
+    """
+    state = F.struct(F.lit(begin).alias("number"), F.lit("").alias("all"))
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-                        pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+    def add(so_far: Column, item: Column) -> Column:
+        number = step(so_far["number"], item)
+        return F.struct(number.alias("number"), F.concat(so_far["all"], F.lit(" "), number.cast("string")).alias("all"))
 
+    return F.aggregate(items, state, add, lambda s: F.slice(F.split(s["all"], " "), 2, 2**30).cast("array<int>"))
+
+
+def matches(kind: str, gaps: Column, values: Column) -> Column:
+    """Spans of all matches, from the texts between them and the matches themselves."""
     pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    return F.aggregate(pairs, begin, step, lambda s: s["found"])
+    ends = running(pairs, 0, lambda at, pair: at + F.length(pair["gap"]) + F.length(pair["value"]))
+    return F.zip_with(pairs, ends, lambda pair, end: F.struct(
+        (end - F.length(pair["value"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
+        pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT)).alias("before")))
 
 
 def valid(kind: str, span: Column) -> Column:
@@ -84,26 +94,36 @@ def named_value(span: Column) -> Column:
                     value.alias("value"), F.right(F.concat(span["before"], lead), F.lit(CONTEXT)).alias("before"))
 
 
-def apart(spans: str | Column, others: str) -> Column:
-    """The spans that overlap none of the others."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+def apart(rows: DataFrame, spans: str, others: str, name: str) -> DataFrame:
+    """Add the spans that overlap none of the others as ``name``, in passes over both by their start."""
+    tagged = lambda of, own: F.transform(of, lambda s: F.struct(s["start"].alias("start"), F.lit(own).alias("own"), s.alias("span")))
+    other = lambda x, value, otherwise: F.when(x["own"] == 0, x["span"][value]).otherwise(otherwise)
+    last = 2**31 - 1
+    rows = once(rows, {"_both": F.array_sort(F.concat(tagged(others, 0), tagged(spans, 1)))})
+    rows = once(rows, {
+        "_reached": running(F.col("_both"), 0, lambda at, x: F.greatest(at, other(x, "end", 0))),
+        "_next": F.reverse(running(F.reverse("_both"), last, lambda at, x: F.least(at, other(x, "start", last))))})
+    clear = lambda x, i: (x["own"] == 1) & (F.col("_reached")[i] <= x["start"]) & (F.col("_next")[i] >= x["span"]["end"])
+    return once(rows, {name: F.transform(F.filter("_both", clear), lambda x: x["span"])}).drop("_both", "_reached", "_next")
 
 
 def with_candidates(docs: DataFrame, text_col: str) -> DataFrame:
-    """All columns in ``row``, the text, the fixed-pattern spans ``base`` and the unsure ones ``candidates``."""
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    """All columns as ``column_0``, ``column_1``, ..., the fixed-pattern spans ``base`` and the unsure ones ``candidates``."""
+    own = [f"column_{i}" for i in range(len(docs.columns))]  # no name of theirs can clash with one used here
+    rows = docs.toDF(*own).withColumn("text", F.coalesce(F.col(own[docs.columns.index(text_col)]), F.lit("")))
     text, none = F.col("text"), F.array().cast("array<string>")
     signs = {"card": "[0-9]{2}|[0-9][ -][0-9]", "secret": "[0-9]", "named": NAMED}
-    for kind in PATTERNS:
-        has = F.contains(text, F.lit(NEEDED[kind])) if kind in NEEDED else text.rlike(signs[kind])
-        rows = rows.withColumns({
-            f"{kind}_values": F.when(has, F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))).otherwise(none)})
-        rows = rows.withColumn(f"{kind}_gaps", F.when(F.size(f"{kind}_values") > 0, F.split(text, PATTERNS[kind], -1)).otherwise(none))
-    found = rows.select("row", "text", *[matches("secret" if k == "named" else k, text, F.col(f"{k}_gaps"), F.col(f"{k}_values")).alias(k) for k in PATTERNS])
+    has = {k: F.contains(text, F.lit(NEEDED[k])) if k in NEEDED else text.rlike(signs[k]) for k in PATTERNS}
+    # Every step reads the lists of the step before many times, so each is computed once.
+    rows = once(rows, {f"{k}_values": F.when(has[k], F.regexp_extract_all(text, F.lit(PATTERNS[k]), F.lit(0))).otherwise(none) for k in PATTERNS})
+    rows = once(rows, {f"{k}_gaps": F.when(F.size(f"{k}_values") > 0, F.split(text, PATTERNS[k], -1)).otherwise(none) for k in PATTERNS})
+    found = once(rows, {k: matches("secret" if k == "named" else k, F.col(f"{k}_gaps"), F.col(f"{k}_values")) for k in PATTERNS})
     base = F.array_sort(F.concat(*[F.filter(k, partial(valid, k)) for k in KINDS[:4]]))
-    found = found.select("row", "text", base.alias("base"), "secret", F.transform("named", named_value).alias("named"))
-    found = found.select("row", "text", "base", apart("secret", "base").alias("secret"), apart("named", "base").alias("named"))
-    return found.select("row", "text", "base", F.concat("named", apart("secret", "named")).alias("candidates"))
+    found = once(found.select(*own, *PATTERNS), {"base": base, "named_values": F.transform("named", named_value)})
+    found = apart(apart(found, "secret", "base", "apart_secret"), "named_values", "base", "apart_named")
+    found = apart(found, "apart_secret", "apart_named", "others")
+    found = once(found, {"candidates": F.concat("apart_named", "others")})
+    return found.select(*own, "base", "candidates")
 
 
 def plain(span: Column) -> Column:
@@ -186,8 +206,9 @@ def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
         believed = [reduce(lambda a, b: a & b, [x == v for x, v in zip(votes(span), pattern)]) for pattern in trusted]
         return reduce(lambda a, b: a | b, believed, reduce(lambda a, b: a + b, parts, F.lit(bias)) > 0)
 
-    spans = F.array_sort(F.concat("base", F.filter("candidates", personal)))
-    return found.select("row.*", F.col("base").alias("base_spans"), spans.alias("spans"))
+    found = once(found, {"spans": F.array_sort(F.concat("base", F.filter("candidates", personal)))})
+    names = [F.col(f"column_{i}").alias(name) for i, name in enumerate(docs.columns)]
+    return found.select(*names, F.col("base").alias("base_spans"), "spans")
 
 
 def listed(spans: Column) -> Column:
@@ -196,19 +217,20 @@ def listed(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets."""
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """The text with every span replaced by its kind in angle brackets; of overlapping spans, the first counts."""
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def step(state: Column, s: Column) -> Column:
-        part = F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("<"), s["kind"], F.lit(">"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], F.concat(state["parts"], F.array(part))).otherwise(state["parts"]).alias("parts"))
+        upto = F.concat(state["done"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("<"), s["kind"], F.lit(">"))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], upto).otherwise(state["done"]).alias("done"))
 
-    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
+    rest = lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text)))
     return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text)
 
 
 def clean(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data masked."""
-    found = find(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
-    return found.select(*[masked(F.col("text"), F.col("spans")).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+    own = [f"kept_{i}" for i in range(len(docs.columns))]
+    text = own[docs.columns.index(text_col)]
+    found = find(docs.toDF(*own), text)
+    return found.select(*[(masked(F.col(c), F.col("spans")) if c == text else F.col(c)).alias(name) for c, name in zip(own, docs.columns)])

@@ -7,6 +7,7 @@ array code of :mod:`tidemark.llm.text`.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import cache
 
@@ -17,6 +18,9 @@ from tokenizers import Tokenizer
 from tidemark.llm import text as tx
 
 KNOWN_WORDS = 300_000  # encoded words a worker keeps before it starts anew
+# Beyond these blocks (Latin to Cyrillic, punctuation, East Asian) Python's Unicode tables may differ from the
+# tokenizer's.  Its own normaliser is always right, but 25 times slower.
+UNSETTLED = re.compile(r"[^\x00-\u052f\u1e00-\u1eff\u2000-\u206f\u20a0-\u20bf\u3000-\u312f\u3400-\u4dbf\u4e00-\u9fff\uff00-\uffef]")
 CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")  # split off after a lone apostrophe
 
 
@@ -45,6 +49,8 @@ class WordTokenizer:
     def _symbols(self, text: str) -> np.ndarray:
         if text.isascii():
             text = text.lower()
+        elif UNSETTLED.search(text):
+            text = self.tokenizer.normalizer.normalize_str(text)
         else:  # character by character, so a capital sigma has one lower case
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
