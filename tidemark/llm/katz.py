@@ -24,11 +24,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe
 from tidemark.llm import text as tx
+from tidemark.llm.words import SHARD_WORDS, deal, pack, positions, unpack, words_of
 from tidemark.session import pin, work_path
 
 DISCOUNTED = 5  # counts up to this one are discounted
@@ -85,23 +86,52 @@ def token_blocks(docs: DataFrame, folds: int, fold: int, id_col: str, text_col:
     return rows.mapInArrow(split, BLOCKS)
 
 
-def word_counts(pairs: DataFrame) -> DataFrame:
-    """``word``, its training count ``times`` and a ``number``, small for frequent words."""
-    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    totals = pairs.groupBy("word").agg(F.sum("n").alias("times")).withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)))
-    rank = F.row_number().over(Window.partitionBy("part").orderBy(F.desc("times"), "word"))
-    return totals.select("word", "times", (F.col("part") + parts * (rank - 1).cast("long")).alias("number"))
+def number_words(dealt: DataFrame, shards: int) -> DataFrame:
+    """Every block's words in each shard as numbers, small for frequent words, with their training counts.
+
+    A word's number leaves its shard as the remainder by ``shards``.  One row of each
+    shard also holds the counts of all its training words by their numbers (``totals``).
+    """
+
+    def count(rows: pa.Table) -> pa.Table:
+        refs, distinct = words_of(rows)
+        sizes = rows["size"].to_pylist()
+        counts = np.concatenate([unpack(x.as_py(), n) for x, n in zip(rows["counts"], sizes)])
+        times = np.bincount(refs, counts, len(distinct)).astype(np.int64)
+        order = np.lexsort((np.array(distinct), -times))
+        number = np.empty_like(order)
+        number[order] = np.arange(len(order)) * shards + rows["shard"][0].as_py()
+        blank, cuts = [None] * (len(sizes) - 1), np.cumsum(sizes)[:-1]
+        packed = lambda x: pa.array([pack(part) for part in np.split(x[refs], cuts)], pa.binary())
+        return pa.table({"shard": rows["shard"], "block": rows["block"], "size": rows["size"], "positions": rows["positions"], "number": packed(number),
+                         "times": packed(times), "totals": pa.array([times[order][times[order] > 0], *blank], pa.list_(pa.int64()))})
+
+    return dealt.groupBy("shard").applyInArrow(
+        count, "shard long, block long, size long, positions binary, number binary, times binary, totals array<long>")
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers by byte planes; the empty high planes cost next to nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return pa.compress(np.ascontiguousarray(planes).tobytes(), codec="zstd", asbytes=True)
+def gather(parts: list[dict], **kinds: str) -> list[np.ndarray]:
+    """Arrays over the words of a block from what the shards sent, one for each name and type."""
+    out = [np.zeros(sum(part["size"] for part in parts), kind) for kind in kinds.values()]
+    for part in parts:
+        at = positions(part["positions"], part["size"])
+        for values, name in zip(out, kinds):
+            values[at] = unpack(part[name], part["size"]).view(values.dtype)
+    return out
 
 
-def _unpack(packed: bytes, count: int) -> np.ndarray:
-    raw = pa.decompress(packed, decompressed_size=8 * count, codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+def numbered_blocks(blocks: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Blocks with the numbers and training counts of their words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                arrays = [pa.array([x], pa.list_(pa.int64())) for x in gather(row["parts"][0].as_py(), number="i8", times="i8")]
+                yield pa.record_batch([*row.columns[:4], *arrays], [*row.schema.names[:4], "number", "times"])
+
+    parts = numbered.groupBy("block").agg(F.collect_list(F.struct("size", "positions", "number", "times")).alias("parts"))
+    return blocks.join(parts, "block").select("block", "doc_ids", "counts", "refs", "parts").mapInArrow(run, NUMBERED)
 
 
 class BlockPairs:
@@ -143,8 +173,8 @@ def bigrams(blocks: DataFrame, shards: int, folds: int, fold: int) -> DataFrame:
                 for s, mine in zip(pairs.found.tolist(), np.split(pairs.order, pairs.cuts)):
                     word = pairs.word[mine]
                     yield pa.RecordBatch.from_pylist([{
-                        "shard": s, "block": block.as_py(), "size": len(mine), "word": _pack(np.diff(number[word], prepend=0)),
-                        "before": _pack(number[pairs.before[mine]]), "times": _pack(times[word]), "n": _pack(n[mine])}])
+                        "shard": s, "block": block.as_py(), "size": len(mine), "word": pack(np.diff(number[word], prepend=0)),
+                        "before": pack(number[pairs.before[mine]]), "times": pack(times[word]), "n": pack(n[mine])}])
 
     return blocks.select("block", "doc_ids", "counts", "refs", "number", "times").mapInArrow(
         emit, "shard long, block long, size long, word binary, before binary, times binary, n binary")
@@ -161,7 +191,7 @@ def count_shards(pairs: DataFrame, total: int) -> DataFrame:
 
     def count(table: pa.Table) -> pa.Table:
         sizes = table["size"].to_numpy()
-        column = lambda name: [_unpack(x.as_py(), n) for x, n in zip(table[name], sizes)]
+        column = lambda name: [unpack(x.as_py(), n) for x, n in zip(table[name], sizes)]
         word = np.concatenate([np.cumsum(x) for x in column("word")])
         before, times, n = (np.concatenate(column(c)) for c in ("before", "times", "n"))
         order = np.lexsort((word, before))
@@ -180,7 +210,7 @@ def count_shards(pairs: DataFrame, total: int) -> DataFrame:
         blank = [None] * (len(sizes) - 1)
         return pa.table({
             "block": table["block"], "shard": table["shard"], "size": table["size"],
-            "counts": pa.array([_pack(x) for x in np.split(back, np.cumsum(sizes)[:-1])], pa.binary()),
+            "counts": pa.array([pack(x) for x in np.split(back, np.cumsum(sizes)[:-1])], pa.binary()),
             "histories": pa.array([histories, *blank], pa.list_(pa.int64())), "few": pa.array([few.ravel(), *blank], pa.list_(pa.float64())),
             "lower": pa.array([lower, *blank], pa.list_(pa.float64())), "of_counts": pa.array([of_counts, *blank], pa.list_(pa.int64()))})
 
@@ -200,7 +230,7 @@ def good_turing(of_counts: list[int]) -> np.ndarray:
 
 
 def backoff_weights(counted: DataFrame, words: DataFrame, factors: np.ndarray) -> DataFrame:
-    """``number``, ``uses`` and ``weight`` (log10) of every history.
+    """``number`` and ``weight`` (log10) of every history, and what to add to its uses (``more``).
 
     The discounts free a share of a history's uses for the words not seen after
     it.  Where no count is small enough to be discounted, one more use is assumed
@@ -217,9 +247,31 @@ def backoff_weights(counted: DataFrame, words: DataFrame, factors: np.ndarray) -
     parts = counted.where("histories is not null").select("histories", "few", "lower").mapInArrow(shares, "number long, free double, lower double")
     whole = parts.groupBy("number").agg(F.sum("free").alias("free"), F.sum("lower").alias("lower"))
     one_more = F.when(F.col("free") > 0, 0).otherwise(1)
-    return (whole.join(words.select("number", "times"), "number")
-            .select("number", (F.col("times") + one_more).alias("uses"), (F.col("free") + one_more).alias("free"), "lower")
-            .select("number", "uses", F.log10(F.col("free") / F.col("uses") / F.greatest(1 - F.col("lower"), F.lit(1e-300))).alias("weight")))
+    weighed = (whole.join(words, "number")
+               .select("number", one_more.cast("long").alias("more"), (F.col("times") + one_more).alias("uses"), (F.col("free") + one_more).alias("free"), "lower"))
+    return weighed.select("number", "more", F.log10(F.col("free") / F.col("uses") / F.greatest(1 - F.col("lower"), F.lit(1e-300))).alias("weight"))
+
+
+def weights_of_blocks(numbered: DataFrame, weights: DataFrame, shards: int) -> DataFrame:
+    """``block`` and ``weights``: what its words add to their uses, and their backoff weights, from every shard."""
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("number")
+        numbers, *values = (known[c].to_numpy() for c in ("number", "more", "weight"))
+        values = [np.append(x, 0) for x in values]
+        more, weight = [], []
+        for packed, size in zip(asked["number"], asked["size"].to_pylist()):
+            wanted = unpack(packed.as_py(), size)
+            at = np.searchsorted(numbers, wanted)
+            at[np.append(numbers, -1)[at] != wanted] = len(numbers)  # no history of the training text
+            more.append(pack(values[0][at]))
+            weight.append(pack(values[1][at].view("i8")))
+        return pa.table({"block": asked["block"], "size": asked["size"], "positions": asked["positions"], "more": pa.array(more, pa.binary()), "weight": pa.array(weight, pa.binary())})
+
+    asked = numbered.select("shard", "block", "size", "positions", "number").groupBy("shard")
+    known = weights.withColumn("shard", F.col("number") % shards).groupBy("shard")
+    answers = asked.cogroup(known).applyInArrow(answer, "block long, size long, positions binary, more binary, weight binary")
+    return answers.groupBy("block").agg(F.collect_list(F.struct("size", "positions", "more", "weight")).alias("weights"))
 
 
 def evaluate(blocks: DataFrame, shards: int, total: int, factors: np.ndarray) -> DataFrame:
@@ -235,11 +287,9 @@ def evaluate(blocks: DataFrame, shards: int, total: int, factors: np.ndarray) ->
                 pairs = BlockPairs(refs, number, times, shards)
                 r = np.zeros(len(pairs.word), np.int64)
                 if parts := parts.as_py():
-                    r[pairs.order] = np.concatenate([_unpack(p["counts"], p["size"]) for p in sorted(parts, key=lambda p: p["shard"])])
-                uses, weight = np.ones(len(number)), np.zeros(len(number))
-                if weights.is_valid:
-                    position, *values = (weights.values.field(k).to_numpy() for k in range(3))
-                    uses[position], weight[position] = values
+                    r[pairs.order] = np.concatenate([unpack(p["counts"], p["size"]) for p in sorted(parts, key=lambda p: p["shard"])])
+                more, weight = gather(weights.as_py(), more="i8", weight="f8")
+                uses = np.maximum(times + more, 1)
                 unigram = np.log10((times + 1) / total)
                 seen = np.log10(np.maximum(r, 1) * discount[np.minimum(r, DISCOUNTED + 1)] / uses[pairs.before])
                 of_pair = np.where(r > 0, seen, weight[pairs.before] + unigram[pairs.word])
@@ -260,27 +310,21 @@ def score(docs: DataFrame, folds: int = 7, fold: int = 2, id_col: str = "doc_id"
     path, numbered_path = work_path(spark, "token-blocks"), work_path(spark, "numbered-blocks")
     token_blocks(docs, folds, fold, id_col, text_col).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    pairs = (blocks.select("block", F.posexplode(F.arrays_zip("words", "train")).alias("position", "x"))
-             .select("block", "position", F.col("x.words").alias("word"), F.col("x.train").alias("n")))
-    words = pin(word_counts(pairs))
-    learned, distinct = words.where("times > 0").select(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    size = blocks.select(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    shards, total = size // SHARD_TOKENS + 11, learned + distinct + 1
-
-    known = (pairs.join(words, "word").groupBy("block")
-             .agg(F.array_sort(F.collect_list(F.struct("position", "number", "times"))).alias("known")))
-    (blocks.drop("words", "train").join(known, "block")
-     .select("block", "doc_ids", "counts", "refs", F.col("known.number").alias("number"), F.col("known.times").alias("times"))
-     .write.option("compression", "zstd").parquet(numbered_path))
+    words, size = blocks.select(F.sum(F.size("words")), F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b))).first()
+    word_shards, shards = (words or 0) // SHARD_WORDS + 1, (size or 0) // SHARD_TOKENS + 11
+    named = pin(number_words(deal(blocks.select("block", "words", F.col("train").alias("counts")), word_shards), word_shards))
+    totals = named.where("totals IS NOT NULL").select("shard", F.posexplode("totals").alias("rank", "times"))
+    learned, distinct = totals.select(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    total = learned + distinct + 1
+    numbered_blocks(blocks, named).write.option("compression", "zstd").parquet(numbered_path)
     numbered = spark.read.schema(NUMBERED).parquet(numbered_path)
 
     counted = pin(count_shards(bigrams(numbered, shards, folds, fold), total))
     factors = good_turing([n or 0 for n in counted.select(*[F.sum(F.col("of_counts")[i]) for i in range(DISCOUNTED + 1)]).first()])
     parts = counted.groupBy("block").agg(F.collect_list(F.struct("shard", "size", "counts")).alias("parts"))
-    weights = (numbered.select("block", F.posexplode("number").alias("position", "number"))
-               .join(backoff_weights(counted, words, factors), "number")
-               .groupBy("block").agg(F.collect_list(F.struct("position", F.col("uses").cast("double").alias("uses"), "weight")).alias("weights")))
+    numbers = totals.select((F.col("shard") + F.col("rank").cast("long") * word_shards).alias("number"), "times")
+    weights = weights_of_blocks(named, backoff_weights(counted, numbers, factors), word_shards)
     held = F.coalesce(F.crc32(F.col("id").cast("string")) % folds == fold, F.lit(False))
-    return evaluate(numbered.join(parts, "block", "left").join(weights, "block", "left"), shards, total, factors).select(
+    return evaluate(numbered.join(parts, "block", "left").join(weights, "block"), shards, total, factors).select(
         F.col("id").alias(id_col), held.alias("held_out"), "n_tokens", "n_known",
         F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")
