@@ -34,6 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LEAF_CHARS = 2048
 SEGMENT_CHARS = 1 << 20  # texts beyond this length are encoded by several tasks
 OUT_IDS = 1_000_000  # ids per batch returned to Spark
+OUT_ROWS = 1000  # documents decoded at a time
 NEAR_TOKENS = 24  # tokens searched for a cut before an edge within a match will do
 KINDS = {"letter": r"\p{L}", "number": r"\p{N}", "space": r"\s"}
 
@@ -160,7 +161,7 @@ def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "ids", out_col: s
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(load(ranks_path).pieces, pa.large_binary())
-        for batch in batches:
+        for batch in (whole.slice(i, OUT_ROWS) for whole in batches for i in range(0, len(whole), OUT_ROWS)):
             lists = batch[ids_col]
             sizes = np.array(lists.value_lengths().fill_null(0))
             found = known.take(lists.flatten())
