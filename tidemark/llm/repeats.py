@@ -89,13 +89,32 @@ def _bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _squeeze(values: np.ndarray) -> bytes:
-    """The values' bytes, compressed for the way between tasks, after their number."""
-    return values.nbytes.to_bytes(8, "little") + pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
+    """The values, compressed for the way between tasks, after their size in bytes.
 
+    Numbers travel as steps from one to the next, the first bytes of all steps first.
+    """
+    size = values.nbytes
+    if values.itemsize > 1:
+        steps = np.diff(values, prepend=values.dtype.type(0))
+        values = steps.view(np.uint8).reshape(-1, values.itemsize).T
+    return size.to_bytes(8, "little") + pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _release(packed: bytes, kind: type = np.uint8) -> np.ndarray:
+    """What :func:`_squeeze` compressed."""
+    size, kind = int.from_bytes(packed[:8], "little"), np.dtype(kind)
+    data = np.frombuffer(pa.decompress(packed[8:], decompressed_size=size, codec="zstd", asbytes=True) if size else b"", np.uint8)
+    if kind.itemsize == 1:
+        return data
+    return np.cumsum(np.ascontiguousarray(data.reshape(kind.itemsize, -1).T).view(kind).ravel(), dtype=kind)
 
-def _release(packed: bytes) -> bytes:
-    size = int.from_bytes(packed[:8], "little")
-    return pa.decompress(packed[8:], decompressed_size=size, codec="zstd", asbytes=True) if size else b""
+
+def _marks(anchors: np.ndarray) -> np.ndarray:
+    """Half of each fingerprint, enough to tell the anchors of one shard apart.
+
+    Two that fall together only cause a needless comparison of their texts.
+    """
+    return (tx.mix(anchors) >> np.uint64(32)).astype(np.uint32)
 
 
 def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -136,7 +155,7 @@ def shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
                 same = pd.Series(doc).groupby(anchors)
                 between = (doc != same.transform("min").to_numpy()) & (doc != same.transform("max").to_numpy())
                 ask, known = np.flatnonzero(~between), np.flatnonzero(between)
-                parts = [(s, anchors[ask[i]].tobytes(), ask[i]) for s, i in _deal(anchors[ask], shards)]
+                parts = [(s, _marks(anchors[ask[i]]).tobytes(), ask[i]) for s, i in _deal(anchors[ask], shards)]
                 if len(known):
                     parts.append((shards + int(keys[a]) % shards, b"", known))
                 out = [(s, sent, *map(_squeeze, (doc[i], key[i], places[i].astype(np.int32)))) for s, sent, i in parts]
@@ -147,7 +166,7 @@ def shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
         parts = []
         for row in table.to_batches(max_chunksize=64):
             for _, anchors, docs, keys, places in zip(*(c.to_pylist() for c in row.columns)):
-                parts.append((np.frombuffer(anchors, np.uint64), *(np.frombuffer(_release(x), kind) for x, kind in ((docs, np.int64), (keys, np.int64), (places, np.int32)))))
+                parts.append((np.frombuffer(anchors, np.uint32), _release(docs, np.int64), _release(keys, np.int64), _release(places, np.int32)))
         anchors, docs, keys, places = (np.concatenate(c) for c in zip(*parts))
         keep = np.ones(len(docs), bool)
         if table["shard"][0].as_py() < shards:
@@ -209,7 +228,7 @@ def maximal_repeats(texts: list[bytes], first_docs: np.ndarray) -> Iterator[tupl
             stack.append([length, left, doc, byte])
 
 
-def repeat_groups(rows: DataFrame, anchors: DataFrame, shards: int) -> DataFrame:
+def repeat_groups(keyed: DataFrame, text_col: str, anchors: DataFrame, shards: int) -> DataFrame:
     """Document, start and length of all text that an earlier document has.
 
     A stretch that an earlier document of the same slice has as well is settled there;
@@ -232,28 +251,28 @@ def repeat_groups(rows: DataFrame, anchors: DataFrame, shards: int) -> DataFrame
                     codes, _, first_docs = _equal_texts(data[tx.ragged(first[i], sizes[i])].tobytes(), sizes[i], doc[i])
                     settled[i] = doc[i] > first_docs[codes]
                     i = i[~settled[i]]
-                    out.append((s, *map(_squeeze, (found[i], doc[i], key[i], starts[i], sizes[i], reach[i], data[tx.ragged(first[i], sizes[i])]))))
+                    out.append((s, *map(_squeeze, (_marks(found[i]), doc[i], key[i], starts[i], sizes[i], reach[i], data[tx.ragged(first[i], sizes[i])]))))
                 if settled.any():
                     i = np.flatnonzero(settled)
                     stop = starts[i] + sizes[i] + reach[i]
                     new = np.append(True, (owner[i[1:]] != owner[i[:-1]]) | (starts[i[1:]] > stop[:-1]))
                     stop, i = stop[np.append(np.flatnonzero(new)[1:], len(i)) - 1], i[new]
                     none = np.zeros(0, np.int64)
-                    out.append((shards + int(keys[a]) % shards, *map(_squeeze, (none, doc[i], key[i], starts[i], stop - starts[i], none, none))))
+                    out.append((shards + int(keys[a]) % shards, *map(_squeeze, (none.astype(np.uint32), doc[i], key[i], starts[i], stop - starts[i], none, none))))
                 if out:
                     yield pa.record_batch([pa.array(c) for c in zip(*out)], ["shard", "anchors", "docs", "keys", "starts", "sizes", "reach", "texts"])
 
     def scan(table: pa.Table) -> pa.Table:
         parts, texts = [], []
         for row in table.to_batches(max_chunksize=64):
-            for _, *numbers, text in zip(*(c.to_pylist() for c in row.columns)):
-                parts.append([np.frombuffer(_release(n), np.int64) for n in numbers])
-                texts.append(_release(text))
+            for _, marks, *numbers, text in zip(*(c.to_pylist() for c in row.columns)):
+                parts.append([_release(marks, np.uint32), *(_release(n, np.int64) for n in numbers)])
+                texts.append(_release(text).tobytes())
         anchors, docs, keys, starts, sizes, reach = (np.concatenate(c) for c in zip(*parts))
         if table["shard"][0].as_py() >= shards:
             return pa.table({"doc": docs, "text_key": keys, "start": starts, "length": sizes})
         codes, distinct, first_docs = _equal_texts(b"".join(texts), sizes, docs)
-        anchor_of = np.zeros(len(distinct), np.int64)
+        anchor_of = np.zeros(len(distinct), np.uint32)
         anchor_of[codes] = anchors
         later = docs > first_docs[codes]  # a whole stretch that an earlier document has as well
         out = [(docs[later], keys[later], starts[later], (sizes + reach)[later])]
@@ -271,8 +290,10 @@ def repeat_groups(rows: DataFrame, anchors: DataFrame, shards: int) -> DataFrame
             out.append((docs[rows_of], keys[rows_of], starts[rows_of] + np.repeat(offsets, times), length + reach[rows_of]))
         return pa.table(dict(zip(("doc", "text_key", "start", "length"), (np.concatenate(c) for c in zip(*out)))))
 
-    chosen = rows.join(anchors.groupBy("doc", "text_key").agg(F.collect_list("places").alias("places")), ["doc", "text_key"])
-    packed = chosen.mapInArrow(emit, "shard long, anchors binary, docs binary, keys binary, starts binary, sizes binary, reach binary, texts binary")
+    chosen = keyed.join(anchors.groupBy("doc", "text_key").agg(F.collect_list("places").alias("places")), ["doc", "text_key"])
+    # Every column is looked at, so that this join and the last one of all share one shuffle of the documents.
+    columns = F.array(*[F.col(c).isNull() for c in keyed.columns])
+    packed = chosen.select("doc", "text_key", F.coalesce(text_col, F.lit("")), "places", columns).mapInArrow(emit, "shard long, anchors binary, docs binary, keys binary, starts binary, sizes binary, reach binary, texts binary")
     return packed.groupBy("shard").applyInArrow(scan, "doc long, text_key long, start long, length long")
 
 
@@ -308,12 +329,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     With ``whole_characters``, characters covered in part stay, so ``kept`` is valid UTF-8.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    doc = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))
-    rows = docs.select(doc.alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     total = docs.select(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
     shards = ceil(total / SHARD_BYTES) + 11
-    found = repeat_groups(rows, shared_anchors(rows, shards), shards)
+    names = [f"column{i}" for i in range(len(docs.columns))]
+    id_name, text_name = (names[docs.columns.index(c)] for c in (id_col, text_col))
+    text = F.coalesce(text_name, F.lit(""))
+    keyed = docs.toDF(*names).select("*", F.coalesce(F.col(id_name).cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(text).alias("text_key"))
+    found = repeat_groups(keyed, text_name, shared_anchors(keyed.select("doc", "text_key", text.alias("text")), shards), shards)
     spans = found.groupBy("doc", "text_key").agg(F.collect_list(F.array("start", "length")).alias("spans"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
@@ -328,9 +350,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out.append((kept, len(data), len(data) - len(kept), len(merged)))
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    keyed = docs.select(F.struct("*").alias("row"), doc.alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    joined = keyed.join(spans, ["doc", "text_key"], "left")
-    return joined.select("row", cut("text", "spans").alias("cut")).select("row.*", "cut.*")
+    joined = keyed.join(spans, ["doc", "text_key"], "left").select(*names, cut(text, "spans").alias("cut"))
+    return joined.select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns)], "cut.*")
 
 
 def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
