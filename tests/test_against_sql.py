@@ -21,6 +21,7 @@ CASES = [
     (analytics.new_user_retention_7d, analytics.NEW_USER_RETENTION_7D_SQL),
     (analytics.late_arrivals_per_day, analytics.LATE_ARRIVALS_PER_DAY_SQL),
     (analytics.weekly_active_users, analytics.WEEKLY_ACTIVE_USERS_SQL),
+    (analytics.cohort_spending, analytics.COHORT_SPENDING_SQL),
     (analytics.rolling_active_users, analytics.ROLLING_ACTIVE_USERS_SQL),
     (audit.pair_versions, audit.PAIR_VERSIONS_SQL),
     (audit.field_changes, audit.FIELD_CHANGES_SQL),
@@ -33,6 +34,7 @@ CASES = [
     (audit.current_users, audit.CURRENT_USERS_SQL),
     (audit.audit_user_history, audit.AUDIT_USER_HISTORY_SQL),
     (audit.undo_account_changes, audit.UNDO_ACCOUNT_CHANGES_SQL),
+    (audit.role_holders_per_day, audit.ROLE_HOLDERS_PER_DAY_SQL),
     (audit.daily_field_change_counts, audit.DAILY_FIELD_CHANGE_COUNTS_SQL),
     (archive.read_activity_docs, archive.READ_ACTIVITY_DOCS_SQL),
     (archive.registered_before, archive.REGISTERED_BEFORE_SQL),

@@ -100,3 +100,19 @@ def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Seque
     if drop_repeats:
         out = out.where(~F.col(f"{name}.{order_col}").eqNullSafe(F.col(order_col)))
     return out
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order_col: str, col: str, bounds: list[float] | None = None,
+                name: str = "running_max") -> DataFrame:
+    """Add ``name``: the greatest ``col`` among the row and those of the same key with a lower ``order_col``.
+
+    NULL until the first value.  Rows equal in ``order_col`` count for each other.
+    ``bounds`` is as in :func:`number_rows`.
+    """
+    keys = list(keys)
+    same = _texts(keys)
+    b = _with_bucket(df, keys, order_col, bounds)
+    local = b.withColumn("_local", F.max(col).over(Window.partitionBy(*same, "_bucket").orderBy(order_col)))
+    before = Window.partitionBy(*same).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = b.groupBy(*same, "_bucket").agg(F.max(col).alias("_max")).select(*same, "_bucket", F.max("_max").over(before).alias("_carry"))
+    return _join_buckets(local, carry, keys).withColumn(name, F.greatest("_local", "_carry")).drop("_local", "_carry")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import as_datetime, utc_date, utc_instant, whole_seconds
-from tidemark.operators import expiry, presence, retention as ret, rollup
+from tidemark.operators import cohorts, expiry, presence, retention as ret, rollup
 from tidemark.session import list_dir, work_path
 from tidemark.sources import partitions, versioned
 from tidemark.sources.tables import USER_EVENTS, read_table
@@ -292,6 +292,11 @@ def new_user_retention_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.new_user_retention(_events(spark, data_dir, ["user_id", "event_time"]), 7, 0)
 
 
+def cohort_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the users of each start week spend in every later week, and how many are still active."""
+    return cohorts.cohort_spending(_events(spark, data_dir, ["user_id", "points_spent", "event_time"]))
+
+
 def late_arrivals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date, how many rows arrived on later dates and how late the latest was."""
     return rollup.late_arrivals(_events(spark, data_dir, ["event_time", "inserted_at"]))
@@ -381,6 +386,19 @@ SELECT t.first_day, t.total AS new_users, CAST(coalesce(n.returned, 0) AS BIGINT
 FROM t LEFT JOIN n ON n.first_day = t.first_day ORDER BY 1
 """
 
+COHORT_SPENDING_SQL = f"""
+WITH e AS (SELECT user_id, points_spent, CAST(date_trunc('week', {_UTC_DATE}) AS DATE) AS week FROM user_events),
+s AS (SELECT user_id, min(week) AS start_week FROM e GROUP BY user_id),
+n AS (SELECT start_week, count(*) AS cohort_users FROM s GROUP BY start_week),
+grid AS (SELECT start_week, cohort_users, CAST(unnest(generate_series(start_week, (SELECT max(week) FROM e), INTERVAL 7 DAY)) AS DATE) AS week FROM n)
+SELECT g.start_week, CAST((g.week - g.start_week) // 7 AS INTEGER) AS weeks_since, g.cohort_users,
+       count(DISTINCT e.user_id) FILTER (WHERE e.week = g.week) AS active_users,
+       CAST(coalesce(sum(e.points_spent) FILTER (WHERE e.week = g.week), 0) AS BIGINT) AS points_spent,
+       CAST(sum(e.points_spent) AS DOUBLE) / g.cohort_users AS points_per_user
+FROM grid g JOIN s USING (start_week) JOIN e ON e.user_id = s.user_id AND e.week <= g.week
+GROUP BY g.start_week, g.week, g.cohort_users
+"""
+
 LATE_ARRIVALS_PER_DAY_SQL = f"""
 SELECT {_UTC_DATE} AS event_date, count(*) AS "rows",
        count(*) FILTER (WHERE CAST(timezone('UTC', inserted_at) AS DATE) > {_UTC_DATE}) AS late_rows,

@@ -127,6 +127,36 @@ def archive_inactive_users(spark: SparkSession, data_dir: str, as_of=AS_OF) -> D
     return versioned.read_current_or(spark, archive_root, archived)
 
 
+def run_restore(spark: SparkSession, live_root: str, archive_root: str, users: DataFrame,
+                initial_live: DataFrame | None = None, initial_archive: DataFrame | None = None) -> int:
+    """Move all archived documents of ``users`` (column ``user_id``, NULL for those without) back; returns their number.
+
+    The inverse of :func:`run_archival`, with the same upsert rules: an archived document
+    replaces the live one of its ``_id``.  The live table is published before the
+    archive, so a document is in at least one of them at any time, and a retry after a
+    crash in between converges.  With no document to return nothing is written.
+    """
+    archived = (versioned.read_current(spark, archive_root) if initial_archive is None
+                else versioned.read_current_or(spark, archive_root, initial_archive))
+    returned = pin(archive.documents_of_users(archived, users))
+    n_returned = returned.count()
+    if n_returned:
+        live = (versioned.read_current(spark, live_root) if initial_live is None
+                else versioned.read_current_or(spark, live_root, initial_live))
+        versioned.publish(archive.upsert_by_key(live, returned, "_id"), live_root)
+        versioned.publish(archive.delete_by_key(archived, returned, "_id"), archive_root)
+    return n_returned
+
+
+def restore_users(live: DataFrame, archived: DataFrame, users: DataFrame) -> DataFrame:
+    """Restore ``users`` on new versions of the two tables; returns the new live table with the archive's columns."""
+    spark = live.sparkSession
+    live_root, archive_root = work_path(spark, "live_docs"), work_path(spark, "archived_docs")
+    live = live.unionByName(archived.limit(0), allowMissingColumns=True)
+    run_restore(spark, live_root, archive_root, users, initial_live=live, initial_archive=archived)
+    return versioned.read_current_or(spark, live_root, live)
+
+
 def run_keyed_archival(spark: SparkSession, live: KeyedTable, archived: KeyedTable, report_dir: str, as_of) -> int:
     """One daily archival run that rewrites only the buckets its users and documents fall in; returns the users moved.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import dated_name
 from tidemark.functions.time import as_date
-from tidemark.operators import audit
+from tidemark.operators import audit, cohorts
 from tidemark.operators.numbering import bucket_bounds
 from tidemark.session import list_dir, pin, rename_many, set_aside, work_path
 from tidemark.sources import exports
@@ -164,6 +164,11 @@ def daily_field_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.daily_field_change_counts(audit.audit_rows(_versions(spark, data_dir)))
 
 
+def role_holders_per_day(spark: SparkSession, data_dir: str, first="2024-01-01", last="2024-06-30") -> DataFrame:
+    """Access review: how many users held, gained or lost each role at the end of every date."""
+    return cohorts.role_holders(_versions(spark, data_dir), first, last)
+
+
 def audit_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed through the audit stream job and read the audit table back."""
     stream = (spark.readStream.schema(USER_VERSIONS)
@@ -261,6 +266,19 @@ SELECT id, seq, name, email, role, updated_at, changed_by FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM user_versions) WHERE rn = 1
 """
 
+ROLE_HOLDERS_PER_DAY_SQL = """
+WITH e AS (SELECT id, seq, role, coalesce(CAST(max(updated_at) OVER (PARTITION BY id ORDER BY seq) AS DATE), DATE '2024-01-01') AS day
+           FROM user_versions),
+days AS (SELECT CAST(unnest(generate_series(DATE '2023-12-31', DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS d),
+held AS (SELECT d, id, arg_max(struct_pack(r := role), seq).r AS role FROM days JOIN e ON e.day <= d GROUP BY d, id),
+moves AS (SELECT d, role, 1 AS users, CASE WHEN EXISTS (SELECT 1 FROM held b WHERE b.id = h.id AND b.d = h.d - 1
+                                                        AND b.role IS NOT DISTINCT FROM h.role) THEN 0 ELSE 1 END AS gained, 0 AS lost FROM held h
+          UNION ALL
+          SELECT b.d + 1, b.role, 0, 0, 1 FROM held b JOIN held h ON h.id = b.id AND h.d = b.d + 1 AND h.role IS DISTINCT FROM b.role)
+SELECT d AS role_date, role, sum(users) AS users, sum(gained) AS gained, sum(lost) AS lost
+FROM moves WHERE d >= DATE '2024-01-01' GROUP BY d, role
+"""
+
 DAILY_FIELD_CHANGE_COUNTS_SQL = f"""WITH {_CHANGES}
 SELECT CAST(changed_at AS DATE) AS change_date, field_changed, count(*) AS changes,
        count(DISTINCT user_id) AS users FROM a GROUP BY 1, 2"""
